@@ -73,6 +73,13 @@ def next_response_table(spark: SparkSession, tables_dir: str) -> DataFrame:
     return th.upsert_responses(t.responses, th.thread_response_times(t.emails))
 
 
+def daily_next_response_table(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The response table after a daily run: load every landing, then refresh over the new table."""
+    t = MailTables(spark, tables_dir)
+    emails = ld.next_email_table(t.emails, ld.append_new_emails(_flat(t), t.emails))
+    return th.upsert_responses(t.responses, th.thread_response_times(emails))
+
+
 def scan_emails(spark: SparkSession, tables_dir: str, folder: str | None = None) -> DataFrame:
     """The stored email table, one folder by exact name (None or '' for all)."""
     return src.scan_emails(MailTables(spark, tables_dir).emails, folder)

@@ -124,15 +124,15 @@ FLATTEN_MESSAGES_SQL = LANDED_CTES + "SELECT * FROM flat"
 
 APPEND_NEW_EMAILS_SQL = LANDED_CTES + f"SELECT {EMAIL_COLS} FROM appended"
 
-LOAD_LANDED_MAIL_SQL = LANDED_CTES + "SELECT * FROM next_emails"
+NEXT_EMAIL_TABLE_SQL = LANDED_CTES + "SELECT * FROM next_emails"
 
 THREAD_RESPONSE_TIMES_SQL = fresh_times("email_store")
 
-REFRESH_RESPONSE_TIMES_SQL = (
+NEXT_RESPONSE_TABLE_SQL = (
     f"WITH fresh AS ({fresh_times('email_store')})\n" + upserted("fresh")
 )
 
-DAILY_MAIL_ETL_SQL = LANDED_CTES + f", fresh AS ({fresh_times('next_emails')})\n" + upserted("fresh")
+DAILY_NEXT_RESPONSE_TABLE_SQL = LANDED_CTES + f", fresh AS ({fresh_times('next_emails')})\n" + upserted("fresh")
 
 UPSERT_RESPONSES_SQL = f"""
 WITH fresh AS ({fresh_times('email_store')})

@@ -156,7 +156,7 @@ FROM labelled l JOIN sheet_index s ON upper(l.pattern_entity) = s.id_key
 
 ROUTE_MESSAGES_SQL = UNREAD_CTES + f"SELECT {DECISION_COLS} FROM decisions"
 
-TRIAGE_UNREAD_SQL = UNREAD_CTES + f"SELECT {DECISION_COLS} FROM new_decisions"
+NEW_DECISIONS_SQL = UNREAD_CTES + f"SELECT {DECISION_COLS} FROM new_decisions"
 
 BUILD_OUTBOX_SQL = UNREAD_CTES + "SELECT * FROM outbox"
 
@@ -273,3 +273,29 @@ SELECT CAST(row_number() OVER (ORDER BY inst DESC NULLS LAST, id) AS INTEGER) AS
        subject, "from".emailAddress.address AS "from"
 FROM ranked ORDER BY inst DESC NULLS LAST, id LIMIT 10
 """
+
+# Continuous triage decides each id once, from its first unread Inbox landing.
+FIRST_CANDIDATE_CTES = UNREAD_CTES.replace(
+    """unread_raw AS (
+    SELECT * EXCLUDE (rn) FROM (
+        SELECT m.*, row_number() OVER (PARTITION BY m.id ORDER BY m.page_no, m.pos) AS rn
+        FROM mail_messages m JOIN latest l ON m.id = l.id AND m.fetched_at = l.last_fetched
+        WHERE m.folder_id = (SELECT root_id FROM root) AND m.isRead = false)
+    WHERE rn = 1
+),
+""",
+    """unread_raw AS (
+    SELECT * EXCLUDE (rn) FROM (
+        SELECT m.*, row_number() OVER (PARTITION BY m.id ORDER BY m.fetched_at, m.page_no, m.pos) AS rn
+        FROM mail_messages m
+        WHERE m.id IS NOT NULL AND m.folder_id = (SELECT root_id FROM root) AND m.isRead = false)
+    WHERE rn = 1
+),
+""",
+)
+
+STREAM_DECISIONS_SQL = FIRST_CANDIDATE_CTES + f"SELECT {DECISION_COLS} FROM new_decisions"
+
+DOMAIN_ACTION_COUNTS_SQL = (
+    "SELECT domain, action, count(*) AS email_count FROM triage_log GROUP BY domain, action"
+)

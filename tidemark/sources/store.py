@@ -157,3 +157,16 @@ def stage(df: DataFrame, path: str) -> DataFrame:
     target = f"{path}/attempt={time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
     df.write.mode("errorifexists").parquet(target)
     return spark.read.schema(df.schema).parquet(target)
+
+
+def stream_source_path(spark: SparkSession, path: str) -> str:
+    """A path a file stream can read: folders and globs as given, a single file as a glob.
+
+    File streams list a folder (or glob) for new files; a plain file path is
+    rewritten to a glob that matches exactly that file.
+    """
+    fs, p = _jvm_fs(spark, path)
+    if any(ch in path for ch in "*?[{") or not fs.exists(p) or fs.getFileStatus(p).isDirectory():
+        return path
+    parent, name = path.rstrip("/").rsplit("/", 1)
+    return f"{parent}/[{name[0]}]{name[1:]}"
