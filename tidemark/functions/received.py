@@ -38,10 +38,10 @@ def received_instant(text: Column | str) -> Column:
 def received_date(text: Column | str) -> Column:
     """Calendar date written in the text (its own offset, not UTC)."""
     t = _col(text)
-    return F.when(t.rlike(ISO_RECEIVED), F.try_to_date(F.substring(t, 1, 10)))
+    return F.when(received_instant(t).isNotNull(), F.try_to_date(F.substring(t, 1, 10)))
 
 
 def received_time(text: Column | str) -> Column:
     """Clock time ``HH:mm:ss`` written in the text (its own offset)."""
     t = _col(text)
-    return F.when(t.rlike(ISO_RECEIVED), F.substring(t, 12, 8))
+    return F.when(received_instant(t).isNotNull(), F.substring(t, 12, 8))

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, Row, Window
 from pyspark.sql import functions as F
 
 from tidemark.functions.numeric import seconds_between
-from tidemark.functions.received import received_date, received_instant, received_time
+from tidemark.functions.received import received_instant
 from tidemark.operators.folders import folder_map_frame
 from tidemark.schemas import EMAIL_COLUMNS
 
@@ -94,8 +94,9 @@ def flatten_messages(validated: DataFrame) -> DataFrame:
         F.col("from.emailAddress.name").alias("from_name"),
         F.col("from.emailAddress.address").alias("from_email"),
         "subject",
-        received_date(F.col("receivedDateTime")).alias("received_date"),
-        received_time(F.col("receivedDateTime")).alias("received_time"),
+        # accepted rows hold a valid received text, so date and clock are plain slices
+        F.try_to_date(F.substring(F.col("receivedDateTime"), 1, 10)).alias("received_date"),
+        F.substring(F.col("receivedDateTime"), 12, 8).alias("received_time"),
         F.col("_instant").alias("full_received_datetime"),
         "folder",
         "folder_rank",

@@ -14,7 +14,9 @@ from pyspark.sql import functions as F
 from tidemark.functions.numeric import seconds_between
 from tidemark.schemas import RESPONSE_COLUMNS
 
-THREAD_ORDER = [F.col("full_received_datetime").asc_nulls_last(), F.col("email_id").asc()]
+def thread_order() -> list[Column]:
+    """Order of messages inside a thread: received instant (unknown last), then email_id."""
+    return [F.col("full_received_datetime").asc_nulls_last(), F.col("email_id").asc()]
 
 
 def _threaded(emails: DataFrame) -> DataFrame:
@@ -27,7 +29,7 @@ def first_two_messages(emails: DataFrame) -> DataFrame:
     ``row_number() <= 2`` plans a partial group limit before the shuffle, so a
     hot thread sends at most two rows per map task across the network.
     """
-    w = Window.partitionBy("thread_id").orderBy(*THREAD_ORDER)
+    w = Window.partitionBy("thread_id").orderBy(*thread_order())
     return (
         _threaded(emails)
         .select("thread_id", "email_id", "full_received_datetime", "from_email", "folder")

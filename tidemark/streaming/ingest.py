@@ -52,7 +52,7 @@ def senders_at_addition(emails: DataFrame, new_rows: DataFrame, touches: DataFra
     present = msgs.join(added_at, "thread_id").where(
         F.col("_arrival").isNull() | (F.col("_arrival") <= F.col("_added_at"))
     )
-    w_first = Window.partitionBy("thread_id").orderBy(*th.THREAD_ORDER)
+    w_first = Window.partitionBy("thread_id").orderBy(*th.thread_order())
     return (
         present.withColumn("_n", F.row_number().over(w_first))
         .where(F.col("_n") == 1)
