@@ -23,7 +23,7 @@ from tidemark.operators.folders import require_resolved, resolve_folders, root_f
 from tidemark.operators.model import Model
 from tidemark.schemas import DECISION, DECISION_COLUMNS, DEFAULT_ALLOWED_DOMAINS, EMAIL_COLUMNS
 from tidemark.session import use_utc
-from tidemark.sources.store import MailStore, stage
+from tidemark.sources.store import MailStore, stage, stage_once
 from tidemark.sources.tables import read_reference_sheet
 
 
@@ -71,9 +71,13 @@ def load_validated(
     new_rows = ld.new_first_landings(ld.flatten_messages(validated), stored).select(
         *EMAIL_COLUMNS, "fetched_at"
     )
-    staged = stage(new_rows, store.run_path("loads", run_id))
-    unpublished = staged.join(store.read_emails(spark).select("email_id"), "email_id", "left_anti")
-    store.append_emails(unpublished)
+    staged, retried = stage_once(new_rows, store.run_path("loads", run_id))
+    if retried:
+        # an earlier attempt may have published part of it already
+        staged_new = staged.join(store.read_emails(spark).select("email_id"), "email_id", "left_anti")
+    else:
+        staged_new = staged
+    store.append_emails(staged_new)
     return rejected, staged
 
 

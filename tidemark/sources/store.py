@@ -96,7 +96,19 @@ class MailStore:
         return spark.read.schema(EMAIL).parquet(self.emails).select(*EMAIL_COLUMNS)
 
     def append_emails(self, rows: DataFrame) -> None:
-        rows.select(*EMAIL_COLUMNS).write.mode("append").partitionBy("received_date").parquet(self.emails)
+        """Append rows, partitioned by ``received_date``.
+
+        The rebalance hint lets adaptive execution write few files per date:
+        small dates are coalesced and a date hot with mail is split, so
+        neither tiny files nor one oversized task appear.
+        """
+        (
+            rows.select(*EMAIL_COLUMNS)
+            .hint("rebalance", "received_date")
+            .write.mode("append")
+            .partitionBy("received_date")
+            .parquet(self.emails)
+        )
 
     # -- snapshot tables ---------------------------------------------------
 
@@ -142,21 +154,27 @@ class MailStore:
         return spark.read.schema(OUTBOX).parquet(self.outbox)
 
 
-def stage(df: DataFrame, path: str) -> DataFrame:
+def stage_once(df: DataFrame, path: str) -> tuple[DataFrame, bool]:
     """Write ``df`` once under ``path`` and return it read back (a lineage cut).
 
     Each attempt writes its own ``attempt=...`` folder; if an earlier attempt
     already committed one, its rows are reused, so a retried step sees the
-    same change set and nothing is ever deleted.
+    same change set and nothing is ever deleted.  The flag tells whether an
+    earlier attempt was reused.
     """
     spark = df.sparkSession
     for name in sorted(list_children(spark, path)):
         candidate = f"{path}/{name}"
         if name.startswith("attempt=") and committed(spark, candidate):
-            return spark.read.schema(df.schema).parquet(candidate)
+            return spark.read.schema(df.schema).parquet(candidate), True
     target = f"{path}/attempt={time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
     df.write.mode("errorifexists").parquet(target)
-    return spark.read.schema(df.schema).parquet(target)
+    return spark.read.schema(df.schema).parquet(target), False
+
+
+def stage(df: DataFrame, path: str) -> DataFrame:
+    """``stage_once`` without the reuse flag."""
+    return stage_once(df, path)[0]
 
 
 def stream_source_path(spark: SparkSession, path: str) -> str:
