@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import ArrayType, StructType
 
 from tidemark.schemas import BODY, EMAIL, EMAIL_COLUMNS, LANDED, RESPONSE, SENDER
 
@@ -38,7 +38,7 @@ def read_message_page_files(spark: SparkSession, path: str, fetched_at=None) ->
     message = StructType(
         [f for f in LANDED.fields if f.name not in ("folder_id", "page_no", "pos", "fetched_at")]
     )
-    page = StructType().add("value", "array<" + message.simpleString() + ">")
+    page = StructType().add("value", ArrayType(message))
     raw = (
         spark.read.option("multiLine", "true")
         .option("recursiveFileLookup", "false")
