@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-ISO_RECEIVED = r"^(\d{4}-\d{2}-\d{2})T(\d{2}:\d{2}:\d{2})(?:\.(\d+))?(Z|[+-]\d{2}:\d{2})$"
+ISO_RECEIVED = r"^\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}(\.\d+)?(Z|[+-]\d{2}:\d{2})$"
 
 _NORMALISED_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"
 
@@ -21,17 +21,21 @@ def _col(c: Column | str) -> Column:
 
 
 def received_instant(text: Column | str) -> Column:
-    """UTC instant of a received text, or NULL when the text is not accepted."""
+    """UTC instant of a received text, or NULL when the text is not accepted.
+
+    One regular-expression test validates the shape; the clock, the fraction
+    and the offset then sit at known positions and are cut out directly.
+    """
     t = _col(text)
-    fraction = F.rpad(F.substring(F.regexp_extract(t, ISO_RECEIVED, 3), 1, 6), 6, "0")
-    normalised = F.concat(
-        F.regexp_extract(t, ISO_RECEIVED, 1),
-        F.lit("T"),
-        F.regexp_extract(t, ISO_RECEIVED, 2),
-        F.lit("."),
-        fraction,
-        F.regexp_extract(t, ISO_RECEIVED, 4),
-    )
+    total = F.length(t)
+    offset_len = F.when(t.endswith("Z"), F.lit(1)).otherwise(F.lit(6))
+    offset = t.substr(total - offset_len + F.lit(1), offset_len)
+    # characters after "yyyy-MM-ddTHH:mm:ss." and before the offset
+    fraction_len = total - offset_len - F.lit(20)
+    fraction = F.when(
+        fraction_len > 0, t.substr(F.lit(21), F.least(fraction_len, F.lit(6)))
+    ).otherwise(F.lit(""))
+    normalised = F.concat(t.substr(F.lit(1), F.lit(19)), F.lit("."), F.rpad(fraction, 6, "0"), offset)
     return F.when(t.rlike(ISO_RECEIVED), F.try_to_timestamp(normalised, F.lit(_NORMALISED_FORMAT)))
 
 

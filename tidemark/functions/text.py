@@ -27,8 +27,10 @@ FALLBACK_DOMAIN = "Other"
 
 # Shipment entities: a container id (3-4 letters and 3-7 digits, any case) or,
 # failing that, an upper-case vessel name followed by a space and a number.
-CONTAINER_PATTERN = r"(?:^|[^A-Za-z0-9])([A-Za-z]{3,4}[0-9]{3,7})(?:[^A-Za-z0-9]|$)"
-VESSEL_PATTERN = r"(?:^|[^A-Za-z0-9])([A-Z]{3,} [0-9]{1,4})(?:[^A-Za-z0-9]|$)"
+# Each must stand between non-alphanumeric characters or the ends of the text;
+# the boundaries are lookarounds, so only the entity is matched.
+CONTAINER_PATTERN = r"(?<![A-Za-z0-9])([A-Za-z]{3,4}[0-9]{3,7})(?![A-Za-z0-9])"
+VESSEL_PATTERN = r"(?<![A-Za-z0-9])([A-Z]{3,} [0-9]{1,4})(?![A-Za-z0-9])"
 
 REPLY_PREFIX = "Latest details - "
 
@@ -57,8 +59,8 @@ def domain_by_keywords(body: Column) -> Column:
 
 
 def _first_group(text: Column, pattern: str) -> Column:
-    found = F.regexp_extract(text, pattern, 1)
-    return F.when(found != "", found)
+    # regexp_extract gives '' when nothing matches; an entity is never empty
+    return F.nullif(F.regexp_extract(text, pattern, 1), F.lit(""))
 
 
 def entity_by_patterns(body: Column) -> Column:
