@@ -79,6 +79,10 @@ CASES = {
     "decided_still_unread": (triage.decided_still_unread, triage_sql.DECIDED_STILL_UNREAD_SQL),
     "sheet_coverage_by_domain": (triage.sheet_coverage_by_domain, triage_sql.SHEET_COVERAGE_BY_DOMAIN_SQL),
     "entity_mentions_top": (triage.entity_mentions_top, triage_sql.ENTITY_MENTIONS_TOP_SQL),
+    "response_sla_by_week": (report.response_sla_by_week, report_sql.RESPONSE_SLA_BY_WEEK_SQL),
+    "thread_concentration": (report.thread_concentration, report_sql.THREAD_CONCENTRATION_SQL),
+    "folder_moves": (ingest.folder_moves, ingest_sql.FOLDER_MOVES_SQL),
+    "unread_age_buckets": (triage.unread_age_buckets, triage_sql.UNREAD_AGE_BUCKETS_SQL),
 }
 
 

@@ -246,3 +246,19 @@ def unknown_folder_landings(landed: DataFrame, directory: DataFrame) -> DataFram
             F.max("fetched_at").alias("last_fetched_at"),
         )
     )
+
+
+def folder_moves(flat: DataFrame) -> DataFrame:
+    """Messages whose first and latest accepted landings sit in different watched folders.
+
+    One row per (first folder, latest folder) pair with the number of such
+    messages: how mail moves between folders after it arrives.
+    """
+    first = first_landings(flat).select("email_id", F.col("folder").alias("first_folder"))
+    latest = latest_landings(flat).select("email_id", F.col("folder").alias("latest_folder"))
+    return (
+        first.join(latest, "email_id")
+        .where(~F.col("first_folder").eqNullSafe(F.col("latest_folder")))
+        .groupBy("first_folder", "latest_folder")
+        .agg(F.count(F.lit(1)).alias("messages"))
+    )

@@ -130,3 +130,30 @@ def project_triage_input(unread: DataFrame) -> DataFrame:
         F.col("body.content").alias("body"),
         F.col("body.contentType").alias("contentType"),
     )
+
+
+# Age buckets of unread mail, by whole days between receipt and the latest fetch.
+AGE_BUCKETS = [(1, "under_1d"), (3, "1d_to_3d"), (7, "3d_to_7d")]
+OLDEST_BUCKET = "7d_or_more"
+UNKNOWN_BUCKET = "unknown"
+
+
+def unread_age_buckets(landed: DataFrame, root_id: str) -> DataFrame:
+    """Unread Inbox messages by age at the latest fetch of the whole landing table.
+
+    Age is the latest ``fetched_at`` minus the received instant; messages
+    whose received text cannot be read fall in ``unknown``.  The latest fetch
+    is one value, planned as a scalar subquery.
+    """
+    as_of = landed.select(F.max("fetched_at")).scalar()
+    age_days = (F.unix_micros(as_of) - F.unix_micros(received_instant(F.col("receivedDateTime")))) / F.lit(86400e6)
+    bucket = None
+    for limit, name in AGE_BUCKETS:
+        cond = age_days < F.lit(float(limit))
+        bucket = F.when(cond, F.lit(name)) if bucket is None else bucket.when(cond, F.lit(name))
+    bucket = F.when(age_days.isNull(), F.lit(UNKNOWN_BUCKET)).otherwise(bucket.otherwise(F.lit(OLDEST_BUCKET)))
+    return (
+        unread_inbox(landed, root_id)
+        .groupBy(bucket.alias("age_bucket"))
+        .agg(F.count(F.lit(1)).alias("messages"), F.min("receivedDateTime").alias("oldest_received_text"))
+    )

@@ -363,3 +363,28 @@ def email_store_profile(emails: DataFrame) -> DataFrame:
         F.count_if(F.col("received_date") != F.to_date(ts)).alias("offset_dated"),
         F.countDistinct("folder").alias("folder_spellings"),
     )
+
+
+# Response-time service levels, in seconds.
+SLA_LIMITS = {"within_1h": 3600.0, "within_24h": 86400.0}
+
+
+def response_sla_by_week(flagged: DataFrame) -> DataFrame:
+    """Per folder and week: responded messages and the share answered within 1 and 24 hours.
+
+    Messages count once each (as in the report); only messages whose thread
+    has a known response time are considered.
+    """
+    week = F.to_date(F.date_trunc("week", F.col("received_date")))
+    known = flagged.where(F.col(RESPONDED) & F.col(SECONDS).isNotNull() & F.col("received_date").isNotNull())
+    g = known.groupBy("folder", week.alias("week_start")).agg(
+        F.count(F.lit(1)).alias("responded"),
+        *[F.count_if(F.col(SECONDS) <= F.lit(limit)).alias(name) for name, limit in SLA_LIMITS.items()],
+    )
+    return g.select(
+        "folder",
+        "week_start",
+        "responded",
+        *SLA_LIMITS,
+        *[percent(F.col(name), F.col("responded")).alias(f"pct_{name}") for name in SLA_LIMITS],
+    )

@@ -218,3 +218,38 @@ def touched_thread_times(emails: DataFrame, touched: DataFrame) -> DataFrame:
 
 def response_columns(df: DataFrame) -> DataFrame:
     return df.select(*RESPONSE_COLUMNS)
+
+
+def thread_concentration(emails: DataFrame, n: int = 20) -> DataFrame:
+    """The ``n`` largest threads with the share of their messages sent by their top sender.
+
+    Automated alert threads show up as large threads with a share near 1; they
+    weigh heavily on message-weighted response metrics.  Both steps are
+    partial aggregates, so a thread holding a large share of all rows is
+    summed map-side.
+    """
+    from tidemark.operators.report import ranked_top
+
+    per_sender = (
+        _threaded(emails)
+        .groupBy("thread_id", F.lower("from_email").alias("sender"))
+        .agg(F.count(F.lit(1)).alias("_k"))
+    )
+    per_thread = per_sender.groupBy("thread_id").agg(
+        F.sum("_k").alias("messages"),
+        F.count("sender").alias("senders"),
+        # top sender: most messages, a known address before NULL, then the smallest address
+        F.min(
+            F.struct((-F.col("_k")).alias("_neg_k"), F.col("sender").isNull().alias("_unknown"), "sender")
+        ).alias("_top"),
+    )
+    shaped = per_thread.select(
+        "thread_id",
+        "messages",
+        "senders",
+        F.col("_top.sender").alias("top_sender"),
+        ((-F.col("_top._neg_k")).cast("double") / F.col("messages").cast("double")).alias("top_sender_share"),
+    )
+    return ranked_top(shaped, [F.col("messages").desc(), F.col("thread_id").asc()], n).select(
+        "rank", "thread_id", "messages", "senders", "top_sender", "top_sender_share"
+    )

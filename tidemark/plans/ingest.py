@@ -133,6 +133,11 @@ def unknown_folder_landings(spark: SparkSession, tables_dir: str) -> DataFrame:
     return ld.unknown_folder_landings(t.landed, t.directory)
 
 
+def folder_moves(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Messages whose latest landing sits in another watched folder than their first."""
+    return ld.folder_moves(_flat(MailTables(spark, tables_dir)))
+
+
 def touched_thread_refresh(spark: SparkSession, tables_dir: str, fetch: str = "2025-03-03 02:00:00") -> DataFrame:
     """One ingest batch's refresh: fresh times of the threads one fetch's accepted rows name.
 

@@ -244,3 +244,19 @@ TOUCHED_THREAD_REFRESH_SQL = (
 SELECT f.* FROM fresh f JOIN touched t ON f.thread_id = t.thread_id
 """
 )
+
+FOLDER_MOVES_SQL = (
+    LANDED_CTES
+    + """
+, latest AS (
+    SELECT * FROM (
+        SELECT *, row_number() OVER (PARTITION BY email_id
+                                     ORDER BY fetched_at DESC, folder_rank, page_no, pos) AS rn
+        FROM flat) WHERE rn = 1
+)
+SELECT f.folder AS first_folder, l.folder AS latest_folder, count(*) AS messages
+FROM firsts f JOIN latest l ON f.email_id = l.email_id
+WHERE f.folder IS DISTINCT FROM l.folder
+GROUP BY 1, 2
+"""
+)

@@ -149,3 +149,13 @@ def stale_responses(spark: SparkSession, tables_dir: str) -> DataFrame:
 def daily_new_threads(spark: SparkSession, tables_dir: str) -> DataFrame:
     t = MailTables(spark, tables_dir)
     return th.daily_new_threads(t.emails, t.responses)
+
+
+def response_sla_by_week(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per folder and week, the share of responded messages answered within 1 and 24 hours."""
+    return rep.response_sla_by_week(_all_flagged(MailTables(spark, tables_dir)))
+
+
+def thread_concentration(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The largest threads and how much of each comes from its top sender."""
+    return th.thread_concentration(MailTables(spark, tables_dir).emails)

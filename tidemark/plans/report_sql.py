@@ -234,3 +234,33 @@ FROM response_store s LEFT JOIN fresh f ON s.thread_id = f.thread_id
 WHERE f.thread_id IS NULL
    OR CAST(s.response_time_seconds AS DOUBLE) IS DISTINCT FROM f.response_time_seconds
 """
+
+RESPONSE_SLA_BY_WEEK_SQL = (
+    ALL_CTES
+    + """
+SELECT folder, CAST(date_trunc('week', received_date) AS DATE) AS week_start, count(*) AS responded,
+       count(*) FILTER (WHERE secs <= 3600) AS within_1h,
+       count(*) FILTER (WHERE secs <= 86400) AS within_24h,
+       CAST(count(*) FILTER (WHERE secs <= 3600) AS DOUBLE) / count(*) * 100 AS pct_within_1h,
+       CAST(count(*) FILTER (WHERE secs <= 86400) AS DOUBLE) / count(*) * 100 AS pct_within_24h
+FROM flagged WHERE responded AND secs IS NOT NULL AND received_date IS NOT NULL GROUP BY 1, 2
+"""
+)
+
+THREAD_CONCENTRATION_SQL = """
+WITH per_sender AS (
+    SELECT thread_id, lower(from_email) AS sender, count(*) AS k
+    FROM email_store WHERE thread_id IS NOT NULL GROUP BY 1, 2
+), ranked AS (
+    SELECT *, row_number() OVER (PARTITION BY thread_id ORDER BY k DESC, sender IS NULL, sender) AS rn
+    FROM per_sender
+), per_thread AS (
+    SELECT thread_id, sum(k) AS messages, count(sender) AS senders,
+           max(CASE WHEN rn = 1 THEN sender END) AS top_sender, max(CASE WHEN rn = 1 THEN k END) AS top_k
+    FROM ranked GROUP BY thread_id
+)
+SELECT CAST(row_number() OVER (ORDER BY messages DESC, thread_id) AS INTEGER) AS rank, thread_id,
+       CAST(messages AS BIGINT) AS messages, senders, top_sender,
+       CAST(top_k AS DOUBLE) / messages AS top_sender_share
+FROM per_thread ORDER BY messages DESC, thread_id LIMIT 20
+"""

@@ -155,3 +155,9 @@ def sheet_coverage_by_domain(spark: SparkSession, tables_dir: str) -> DataFrame:
 def entity_mentions_top(spark: SparkSession, tables_dir: str) -> DataFrame:
     t = MailTables(spark, tables_dir)
     return tr.entity_mentions_top(t.landed, _read_sheet(t.sheet))
+
+
+def unread_age_buckets(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Unread Inbox messages by age at the latest fetch."""
+    t = MailTables(spark, tables_dir)
+    return mb.unread_age_buckets(t.landed, t.root_id)

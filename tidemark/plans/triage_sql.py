@@ -299,3 +299,20 @@ STREAM_DECISIONS_SQL = FIRST_CANDIDATE_CTES + f"SELECT {DECISION_COLS} FROM new_
 DOMAIN_ACTION_COUNTS_SQL = (
     "SELECT domain, action, count(*) AS email_count FROM triage_log GROUP BY domain, action"
 )
+
+_RANKED_UNREAD = SCAN_UNREAD_CAPPED_SQL[: SCAN_UNREAD_CAPPED_SQL.index("\nSELECT CAST(row_number()")]
+
+UNREAD_AGE_BUCKETS_SQL = (
+    _RANKED_UNREAD
+    + """
+, aged AS (
+    SELECT receivedDateTime,
+           (epoch_us((SELECT max(fetched_at) FROM mail_messages)) - epoch_us(inst)) / 86400e6 AS age
+    FROM ranked
+)
+SELECT CASE WHEN age IS NULL THEN 'unknown' WHEN age < 1 THEN 'under_1d' WHEN age < 3 THEN '1d_to_3d'
+            WHEN age < 7 THEN '3d_to_7d' ELSE '7d_or_more' END AS age_bucket,
+       count(*) AS messages, min(receivedDateTime) AS oldest_received_text
+FROM aged GROUP BY 1
+"""
+)
