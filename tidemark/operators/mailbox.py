@@ -48,19 +48,16 @@ def read_flags(landed: DataFrame) -> DataFrame:
     )
 
 
-def _latest_rows(landed: DataFrame) -> DataFrame:
-    w = Window.partitionBy("id")
-    return (
-        landed.where(F.col("id").isNotNull())
-        .withColumn("_last", F.max("fetched_at").over(w))
-        .where(F.col("fetched_at") == F.col("_last"))
-        .drop("_last")
-    )
+def _latest_fetch(landed: DataFrame) -> DataFrame:
+    """(id, fetched_at) of each message's latest fetch: a partial aggregate on two narrow columns."""
+    return landed.where(F.col("id").isNotNull()).groupBy("id").agg(F.max("fetched_at").alias("fetched_at"))
 
 
 def backlog_unread_by_folder(landed: DataFrame, directory: DataFrame) -> DataFrame:
     """Per folder holding unread latest landings: unread messages and the oldest received text."""
-    unread = _latest_rows(landed).where(F.col("isRead") == F.lit(False))
+    unread = landed.where(F.col("id").isNotNull() & (F.col("isRead") == F.lit(False))).join(
+        _latest_fetch(landed), ["id", "fetched_at"], "left_semi"
+    )
     per_folder = unread.groupBy("folder_id").agg(
         F.countDistinct("id").alias("unread_messages"),
         F.min("receivedDateTime").alias("oldest_received_text"),
@@ -78,11 +75,7 @@ def unread_inbox(landed: DataFrame, root_id: str) -> DataFrame:
     landings (a literal filter that reaches the scan) carry their bodies to
     the join, and the lowest (page_no, pos) wins among them.
     """
-    latest = (
-        landed.where(F.col("id").isNotNull())
-        .groupBy("id")
-        .agg(F.max("fetched_at").alias("fetched_at"))
-    )
+    latest = _latest_fetch(landed)
     candidates = landed.where(
         F.col("id").isNotNull()
         & (F.col("folder_id") == F.lit(root_id))
