@@ -21,6 +21,7 @@ from tidemark.schemas import EMAIL_COLUMNS, REPORT_WINDOW_DAYS
 
 RESPONDED = "_responded"
 SECONDS = "response_time_seconds"
+COUNT = "_n"
 
 
 @dataclass(frozen=True)
@@ -84,14 +85,35 @@ def filter_window(
     return out
 
 
-def with_responses(windowed: DataFrame, responses: DataFrame) -> DataFrame:
-    """``F`` with the thread's response time and a ``responded`` flag (one left join)."""
+def with_responses(
+    windowed: DataFrame, responses: DataFrame, keys: Sequence[str] = ("folder", "received_date")
+) -> DataFrame:
+    """Message counts per (thread, keys) with the thread's response time and a ``responded`` flag.
+
+    Messages are counted per thread and group key before the join, so the
+    join never sees more than one row per thread and key: a thread holding a
+    large share of all mail is reduced map-side instead of landing in one
+    join task.  Aggregates weight each row by its count ``_n``.
+    """
+    counted = windowed.groupBy("thread_id", *keys).agg(F.count(F.lit(1)).alias(COUNT))
     r = responses.select(
         "thread_id",
         F.col(SECONDS).cast("double").alias(SECONDS),
         F.lit(True).alias(RESPONDED),
     )
-    return windowed.join(r, "thread_id", "left").withColumn(
+    return counted.join(r, "thread_id", "left").withColumn(
+        RESPONDED, F.coalesce(F.col(RESPONDED), F.lit(False))
+    )
+
+
+def with_responses_per_message(emails: DataFrame, responses: DataFrame) -> DataFrame:
+    """Every message with its thread's response time and a ``responded`` flag (for rank statistics)."""
+    r = responses.select(
+        "thread_id",
+        F.col(SECONDS).cast("double").alias(SECONDS),
+        F.lit(True).alias(RESPONDED),
+    )
+    return emails.join(r, "thread_id", "left").withColumn(
         RESPONDED, F.coalesce(F.col(RESPONDED), F.lit(False))
     )
 
@@ -113,14 +135,20 @@ def join_responses(windowed: DataFrame, responses: DataFrame) -> DataFrame:
     )
 
 
+def _total() -> Column:
+    return F.sum(F.col(COUNT))
+
+
 def _responded_count() -> Column:
-    return F.count_if(F.col(RESPONDED))
+    return F.coalesce(F.sum(F.when(F.col(RESPONDED), F.col(COUNT))), F.lit(0)).cast("bigint")
 
 
 def _mean_minutes() -> Column:
     # Mean over responded messages (each message once); NULL seconds skipped.
-    secs = F.when(F.col(RESPONDED), F.col(SECONDS))
-    return F.try_divide(F.sum(secs), F.count(secs).cast("double")) / F.lit(60.0)
+    known = F.col(RESPONDED) & F.col(SECONDS).isNotNull()
+    secs_sum = F.sum(F.when(known, F.col(SECONDS) * F.col(COUNT)))
+    secs_cnt = F.sum(F.when(known, F.col(COUNT)))
+    return F.try_divide(secs_sum, secs_cnt.cast("double")) / F.lit(60.0)
 
 
 def distinct_folders(emails: DataFrame) -> DataFrame:
@@ -128,12 +156,12 @@ def distinct_folders(emails: DataFrame) -> DataFrame:
     return emails.select("folder").distinct()
 
 
-def volume_by_date_folder(flagged: DataFrame) -> DataFrame:
-    return flagged.groupBy("received_date", "folder").agg(F.count(F.lit(1)).alias("email_count"))
+def volume_by_date_folder(windowed: DataFrame) -> DataFrame:
+    return windowed.groupBy("received_date", "folder").agg(F.count(F.lit(1)).alias("email_count"))
 
 
-def volume_by_date(flagged: DataFrame) -> DataFrame:
-    return flagged.groupBy("received_date").agg(F.count(F.lit(1)).alias("email_count"))
+def volume_by_date(windowed: DataFrame) -> DataFrame:
+    return windowed.groupBy("received_date").agg(F.count(F.lit(1)).alias("email_count"))
 
 
 def overall_response_rate(flagged: DataFrame) -> DataFrame:
@@ -142,7 +170,7 @@ def overall_response_rate(flagged: DataFrame) -> DataFrame:
     ``email_id`` is the table key, so row counts are distinct-id counts.
     """
     return (
-        flagged.agg(F.count(F.lit(1)).alias("_t"), _responded_count().alias("_r"))
+        flagged.agg(_total().alias("_t"), _responded_count().alias("_r"))
         .where(F.col("_t") > 0)
         .select(percent(F.col("_r"), F.col("_t")).alias("response_rate_pct"))
     )
@@ -160,7 +188,7 @@ def avg_response_time(flagged: DataFrame) -> DataFrame:
 def response_rate_by_folder(flagged: DataFrame) -> DataFrame:
     """Per folder: 100 x responded / total; NULL (not 0) when nothing responded."""
     return flagged.groupBy("folder").agg(
-        percent(F.nullif(_responded_count(), F.lit(0)), F.count(F.lit(1))).alias("response_rate_pct")
+        percent(F.nullif(_responded_count(), F.lit(0)), _total()).alias("response_rate_pct")
     )
 
 
@@ -169,7 +197,7 @@ def response_rate_by_folder_date(flagged: DataFrame) -> DataFrame:
     return (
         flagged.groupBy("folder", "received_date")
         .agg(
-            F.count(F.lit(1)).alias("total_emails"),
+            _total().alias("total_emails"),
             _responded_count().alias("responded_emails"),
         )
         .withColumn(
@@ -204,7 +232,7 @@ def folder_summary(flagged: DataFrame) -> DataFrame:
     rate are 0.0; minutes round half-even to 1 decimal, the rate to 2.
     """
     g = flagged.groupBy("folder").agg(
-        F.count(F.lit(1)).alias("total_emails"),
+        _total().alias("total_emails"),
         F.nullif(_responded_count(), F.lit(0)).alias("responded_emails"),
         _mean_minutes().alias("_mean"),
     )
@@ -224,10 +252,10 @@ def folder_date_rollup(flagged: DataFrame) -> DataFrame:
 
     ``grouping_id`` is 0, 1, 2, 3 for those levels; rolled-up columns are NULL.
     """
-    secs = F.when(F.col(RESPONDED), F.col(SECONDS))
+    secs = F.when(F.col(RESPONDED), F.col(SECONDS) * F.col(COUNT))
     return flagged.cube("folder", "received_date").agg(
         F.grouping_id().cast("int").alias("grouping_id"),
-        F.count(F.lit(1)).alias("total_emails"),
+        _total().alias("total_emails"),
         _responded_count().alias("responded_emails"),
         F.sum(secs).alias("sum_response_seconds"),
     )
@@ -272,14 +300,21 @@ def approx_distinct_senders_by_date(emails: DataFrame, rsd: float = 0.01) -> Dat
     )
 
 
-def weekly_response_trend(flagged: DataFrame) -> DataFrame:
+def week_start(date: Column) -> Column:
+    """The Monday on or before a date."""
+    return F.to_date(F.date_trunc("week", date))
+
+
+def weekly_response_trend(emails: DataFrame, responses: DataFrame) -> DataFrame:
     """Per week (Monday start): volume, responded, rate and mean minutes."""
-    week = F.to_date(F.date_trunc("week", F.col("received_date")))
+    weekly = emails.where(F.col("received_date").isNotNull()).withColumn(
+        "week_start", week_start(F.col("received_date"))
+    )
+    flagged = with_responses(weekly, responses, ["week_start"])
     return (
-        flagged.where(F.col("received_date").isNotNull())
-        .groupBy(week.alias("week_start"))
+        flagged.groupBy("week_start")
         .agg(
-            F.count(F.lit(1)).alias("total_emails"),
+            _total().alias("total_emails"),
             _responded_count().alias("responded_emails"),
             _mean_minutes().alias("avg_response_min"),
         )
@@ -336,15 +371,17 @@ def ranked_top(df: DataFrame, order: list[Column], n: int) -> DataFrame:
     return top.withColumn("rank", F.row_number().over(Window.orderBy(*order)).cast("int"))
 
 
-def sender_domain_volume(flagged: DataFrame) -> DataFrame:
+def sender_domain_volume(emails: DataFrame, responses: DataFrame) -> DataFrame:
     """Volume, senders and response rate per sender mail domain."""
-    addr = F.lower(F.col("from_email"))
+    addressed = emails.where(F.col("from_email").contains("@")).withColumn(
+        "sender", F.lower(F.col("from_email"))
+    ).withColumn("domain", F.substring_index(F.col("sender"), "@", -1))
+    flagged = with_responses(addressed, responses, ["domain", "sender"])
     return (
-        flagged.where(F.col("from_email").contains("@"))
-        .groupBy(F.substring_index(addr, "@", -1).alias("domain"))
+        flagged.groupBy("domain")
         .agg(
-            F.count(F.lit(1)).alias("messages"),
-            F.countDistinct(addr).alias("senders"),
+            _total().alias("messages"),
+            F.countDistinct("sender").alias("senders"),
             _responded_count().alias("responded_emails"),
         )
         .withColumn("response_rate_pct", percent(F.col("responded_emails"), F.col("messages")))
@@ -369,17 +406,25 @@ def email_store_profile(emails: DataFrame) -> DataFrame:
 SLA_LIMITS = {"within_1h": 3600.0, "within_24h": 86400.0}
 
 
-def response_sla_by_week(flagged: DataFrame) -> DataFrame:
+def response_sla_by_week(emails: DataFrame, responses: DataFrame) -> DataFrame:
     """Per folder and week: responded messages and the share answered within 1 and 24 hours.
 
     Messages count once each (as in the report); only messages whose thread
     has a known response time are considered.
     """
-    week = F.to_date(F.date_trunc("week", F.col("received_date")))
-    known = flagged.where(F.col(RESPONDED) & F.col(SECONDS).isNotNull() & F.col("received_date").isNotNull())
-    g = known.groupBy("folder", week.alias("week_start")).agg(
-        F.count(F.lit(1)).alias("responded"),
-        *[F.count_if(F.col(SECONDS) <= F.lit(limit)).alias(name) for name, limit in SLA_LIMITS.items()],
+    weekly = emails.where(F.col("received_date").isNotNull()).withColumn(
+        "week_start", week_start(F.col("received_date"))
+    )
+    flagged = with_responses(weekly, responses, ["folder", "week_start"])
+    known = flagged.where(F.col(RESPONDED) & F.col(SECONDS).isNotNull())
+    g = known.groupBy("folder", "week_start").agg(
+        _total().alias("responded"),
+        *[
+            F.coalesce(F.sum(F.when(F.col(SECONDS) <= F.lit(limit), F.col(COUNT))), F.lit(0))
+            .cast("bigint")
+            .alias(name)
+            for name, limit in SLA_LIMITS.items()
+        ],
     )
     return g.select(
         "folder",

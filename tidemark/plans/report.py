@@ -26,8 +26,8 @@ def _flagged(t: MailTables, start=None, end=None, folders=None) -> DataFrame:
     return rep.with_responses(_windowed(t, start, end, folders), t.responses)
 
 
-def _all_flagged(t: MailTables) -> DataFrame:
-    return rep.with_responses(t.emails, t.responses)
+def _all_per_message(t: MailTables) -> DataFrame:
+    return rep.with_responses_per_message(t.emails, t.responses)
 
 
 def default_window(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -105,7 +105,7 @@ def folder_date_rollup(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def response_time_quantiles_by_folder(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return rep.response_time_quantiles_by_folder(_all_flagged(MailTables(spark, tables_dir)))
+    return rep.response_time_quantiles_by_folder(_all_per_message(MailTables(spark, tables_dir)))
 
 
 def approx_distinct_senders_by_date(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -113,7 +113,8 @@ def approx_distinct_senders_by_date(spark: SparkSession, tables_dir: str) -> Dat
 
 
 def weekly_response_trend(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return rep.weekly_response_trend(_all_flagged(MailTables(spark, tables_dir)))
+    t = MailTables(spark, tables_dir)
+    return rep.weekly_response_trend(t.emails, t.responses)
 
 
 def hourly_volume(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -125,7 +126,8 @@ def top_senders(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def sender_domain_volume(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return rep.sender_domain_volume(_all_flagged(MailTables(spark, tables_dir)))
+    t = MailTables(spark, tables_dir)
+    return rep.sender_domain_volume(t.emails, t.responses)
 
 
 def email_store_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -153,7 +155,8 @@ def daily_new_threads(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def response_sla_by_week(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per folder and week, the share of responded messages answered within 1 and 24 hours."""
-    return rep.response_sla_by_week(_all_flagged(MailTables(spark, tables_dir)))
+    t = MailTables(spark, tables_dir)
+    return rep.response_sla_by_week(t.emails, t.responses)
 
 
 def thread_concentration(spark: SparkSession, tables_dir: str) -> DataFrame:
