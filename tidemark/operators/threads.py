@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tidemark.functions.numeric import seconds_between
+from tidemark.operators.keys import BROADCAST_KEY_LIMIT, distinct_keys, key_count_within
 from tidemark.schemas import RESPONSE_COLUMNS
 
 def thread_order() -> list[Column]:
@@ -207,13 +208,19 @@ def daily_new_threads(emails: DataFrame, responses: DataFrame) -> DataFrame:
     )
 
 
-def touched_thread_times(emails: DataFrame, touched: DataFrame) -> DataFrame:
+def touched_thread_times(emails: DataFrame, touched: DataFrame, limit: int = BROADCAST_KEY_LIMIT) -> DataFrame:
     """Fresh response times of the threads named in ``touched`` (a ``thread_id`` column).
 
-    Only the touched threads' messages are read and shuffled (left semi join).
+    A touched set of proven small size is broadcast: only those threads'
+    messages are read past the scan, and the first-two limit still runs
+    map-side before the shuffle.  Beyond the bound every thread's time is
+    computed (skew-safe), checkpointed to cut the plan, then filtered.
     """
-    threads = touched.select("thread_id").where(F.col("thread_id").isNotNull()).distinct()
-    return thread_response_times(emails.join(threads, "thread_id", "left_semi"))
+    threads = distinct_keys(touched, "thread_id")
+    if key_count_within(threads, limit):
+        return thread_response_times(emails.join(F.broadcast(threads), "thread_id", "left_semi"))
+    every = thread_response_times(emails).checkpoint()
+    return every.join(threads, "thread_id", "left_semi")
 
 
 def response_columns(df: DataFrame) -> DataFrame:

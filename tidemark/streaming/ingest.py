@@ -21,6 +21,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tidemark.operators import landing as ld
 from tidemark.operators import threads as th
+from tidemark.operators.keys import keep_keys
 from tidemark.plans.jobs import load_validated, watched_folder_rows
 from tidemark.schemas import LANDED
 from tidemark.session import use_utc
@@ -35,7 +36,7 @@ def senders_at_addition(emails: DataFrame, new_rows: DataFrame, touches: DataFra
     ``touches`` holds (thread_id, fetched_at) of the batch's accepted rows.
     """
     first_touch = touches.groupBy("thread_id").agg(F.min("fetched_at").alias("_t_min"))
-    msgs = emails.join(first_touch.select("thread_id"), "thread_id", "left_semi").join(
+    msgs = keep_keys(emails, first_touch, "thread_id").join(
         new_rows.select("email_id", F.col("fetched_at").alias("_arrival")), "email_id", "left"
     )
     # Second arrival per thread; messages stored before the batch (NULL) come first.
