@@ -87,10 +87,14 @@ def ingest_batch(
     spark = batch.sparkSession
     use_utc(spark)
     run_id = f"batch-{batch_id:010d}"
-    validated = ld.validate(ld.read_message_pages(batch, rows))
-    _, new_rows = load_validated(spark, validated, store, run_id)
-    if refresh_responses:
-        refresh_touched(spark, store, ld.flatten_messages(validated), new_rows)
+    # several actions read the batch; keep its validated rows (no bodies) for the batch's duration
+    validated = ld.validate(ld.read_message_pages(batch, rows)).drop("body").persist()
+    try:
+        _, new_rows = load_validated(spark, validated, store, run_id)
+        if refresh_responses:
+            refresh_touched(spark, store, ld.flatten_messages(validated), new_rows)
+    finally:
+        validated.unpersist()
 
 
 def start_mail_ingest(

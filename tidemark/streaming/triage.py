@@ -39,7 +39,7 @@ def triage_batch(
     """
     spark = batch.sparkSession
     use_utc(spark)
-    candidates = mb.project_triage_input(tr.first_candidate_landings(batch, root_id))
+    candidates = mb.project_triage_input(tr.first_candidate_landings(batch, root_id)).persist()
     decided = log.select(F.col("message_id").alias("id")).unionByName(store.read_decisions(spark).select("id"))
     todo = tr.not_yet_decided(candidates, decided)
     sheet = read_reference_sheet(spark.read.parquet(sheet_path))
@@ -50,6 +50,7 @@ def triage_batch(
     publish_decisions(spark, staged, store)
     queued = queue_outbox(spark, store, forward_to)
     queued.select("id", F.lit(True).alias("is_read")).write.mode("append").parquet(store.read_flags + "_updates")
+    candidates.unpersist()
 
 
 def start_triage_stream(
