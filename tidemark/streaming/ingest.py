@@ -21,14 +21,16 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tidemark.operators import landing as ld
 from tidemark.operators import threads as th
-from tidemark.operators.keys import keep_keys
+from tidemark.operators.keys import BROADCAST_KEY_LIMIT, key_count_within
 from tidemark.plans.jobs import load_validated, watched_folder_rows
 from tidemark.schemas import LANDED
 from tidemark.session import use_utc
 from tidemark.sources.store import MailStore, stream_source_path
 
 
-def senders_at_addition(emails: DataFrame, new_rows: DataFrame, touches: DataFrame) -> DataFrame:
+def senders_at_addition(
+    emails: DataFrame, new_rows: DataFrame, touches: DataFrame, limit: int = BROADCAST_KEY_LIMIT
+) -> DataFrame:
     """Sender and folder of each touched thread's first message when the thread was added.
 
     ``new_rows`` are this batch's new messages with the ``fetched_at`` they
@@ -36,7 +38,10 @@ def senders_at_addition(emails: DataFrame, new_rows: DataFrame, touches: DataFra
     ``touches`` holds (thread_id, fetched_at) of the batch's accepted rows.
     """
     first_touch = touches.groupBy("thread_id").agg(F.min("fetched_at").alias("_t_min"))
-    msgs = keep_keys(emails, first_touch, "thread_id").join(
+    # One size check covers every per-thread table below (one row per touched thread at most).
+    small = key_count_within(first_touch.select("thread_id"), limit)
+    per_thread = F.broadcast if small else (lambda df: df)
+    msgs = emails.join(per_thread(first_touch.select("thread_id")), "thread_id", "left_semi").join(
         new_rows.select("email_id", F.col("fetched_at").alias("_arrival")), "email_id", "left"
     )
     # Second arrival per thread; messages stored before the batch (NULL) come first.
@@ -50,7 +55,7 @@ def senders_at_addition(emails: DataFrame, new_rows: DataFrame, touches: DataFra
     added_at = second.join(first_touch, "thread_id").select(
         "thread_id", F.coalesce(F.col("_a2"), F.col("_t_min")).alias("_added_at")
     )
-    present = msgs.join(added_at, "thread_id").where(
+    present = msgs.join(per_thread(added_at), "thread_id").where(
         F.col("_arrival").isNull() | (F.col("_arrival") <= F.col("_added_at"))
     )
     w_first = Window.partitionBy("thread_id").orderBy(*th.thread_order())
