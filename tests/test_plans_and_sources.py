@@ -78,3 +78,36 @@ def test_json_page_files_load_as_landings(spark, scratch):
     validated = ld.validate(ld.read_message_pages(landed, folder_rows))
     reasons = {r.id: r.reject_reason for r in validated.collect()}
     assert reasons == {"e1": None, "e2": "missing_sender", "e3": "bad_received"}
+
+
+def test_sheet_csv_keeps_ids_as_text_and_numbers_rows_in_order(spark, scratch):
+    from tidemark.sources.tables import read_sheet_csv
+
+    # a made-up sheet export: digits-only and padded IDs, a quoted multi-line note
+    with open(f"{scratch}/sheet.csv", "w") as fh:
+        fh.write('ID,status,notes\n00123,Delivered,\nABCU1234567 ,In transit,"two\nlines"\n,Empty id,x\n')
+    sheet = read_sheet_csv(spark, f"{scratch}/sheet.csv")
+    rows = [tuple(r) for r in sheet.orderBy("row_no").collect()]
+    assert rows == [
+        (1, "00123", "Delivered", None),
+        (2, "ABCU1234567 ", "In transit", "two\nlines"),
+        (3, None, "Empty id", "x"),
+    ]
+    assert dict(sheet.dtypes)["ID"] == "string"
+
+
+def test_sheet_csv_numbering_spans_splits(spark, scratch):
+    from tidemark.sources.tables import read_sheet_csv
+
+    with open(f"{scratch}/big.csv", "w") as fh:
+        fh.write("ID,status\n")
+        for i in range(3000):
+            fh.write(f"C{i:07d},s{i}\n")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "8192")
+    try:
+        sheet = read_sheet_csv(spark, f"{scratch}/big.csv", multi_line=False)
+        assert sheet.rdd.getNumPartitions() > 1
+        rows = sheet.collect()
+    finally:
+        spark.conf.unset("spark.sql.files.maxPartitionBytes")
+    assert sorted((r.row_no, r.ID) for r in rows) == [(i + 1, f"C{i:07d}") for i in range(3000)]

@@ -96,6 +96,45 @@ def read_reference_sheet(sheet: DataFrame) -> DataFrame:
     )
 
 
+def read_sheet_csv(
+    spark: SparkSession, path: str, first_row_no: int = 1, multi_line: bool = True
+) -> DataFrame:
+    """Read a spreadsheet exported as CSV: header row for names, every value as text.
+
+    ``row_no`` numbers the data rows consecutively in file order, starting at
+    ``first_row_no``.  ``monotonically_increasing_id`` holds the input split
+    in its upper bits and the row's index inside the split in its lower 33
+    bits; adding the row counts of the earlier splits (one small aggregate,
+    one row per split) gives the global position without moving any row.
+    IDs are never parsed as numbers.  ``multi_line`` allows quoted values
+    with line breaks (each file is then read whole); without it large files
+    are split across tasks.
+    """
+    raw = (
+        spark.read.option("header", "true")
+        .option("multiLine", "true" if multi_line else "false")
+        .option("inferSchema", "false")
+        .csv(path)
+    )
+    names = raw.columns
+    tagged = raw.select(
+        F.spark_partition_id().alias("_split"),
+        F.monotonically_increasing_id().alias("_mid"),
+        *[F.col(f"`{c}`") for c in names],
+    )
+    counts = sorted((r._split, r.n) for r in tagged.groupBy("_split").agg(F.count(F.lit(1)).alias("n")).collect())
+    offsets, running = [], first_row_no
+    for split, n in counts:
+        offsets.append((split, running))
+        running += n
+    starts = spark.createDataFrame(offsets, "_split int, _start bigint")
+    index_in_split = F.col("_mid") - F.shiftleft(F.col("_split").cast("bigint"), 33)
+    return tagged.join(F.broadcast(starts), "_split").select(
+        (F.col("_start") + index_in_split).alias("row_no"),
+        *[F.col(f"`{c}`").cast("string").alias(c) for c in names],
+    )
+
+
 __all__ = [
     "BODY",
     "EMAIL",
@@ -104,6 +143,7 @@ __all__ = [
     "read_landed",
     "read_message_page_files",
     "read_reference_sheet",
+    "read_sheet_csv",
     "read_table",
     "scan_emails",
     "scan_responses",
