@@ -93,8 +93,12 @@ def load_landed_mail(
     use_utc(spark)
     rows = watched_folder_rows(directory, watched)
     run_id = run_id or new_run_id()
-    validated = ld.validate(ld.read_message_pages(landed, rows))
-    rejected, staged = load_validated(spark, validated, store, run_id)
+    # read twice (quarantine, new rows); bodies are not loaded, so they are not kept
+    validated = ld.validate(ld.read_message_pages(landed, rows)).drop("body").persist()
+    try:
+        rejected, staged = load_validated(spark, validated, store, run_id)
+    finally:
+        validated.unpersist()
     return LoadResult(
         appended=staged.select(*EMAIL_COLUMNS), rejected=rejected, emails=store.read_emails(spark)
     )
