@@ -54,3 +54,24 @@ def test_distinct_senders_within_five_percent(spark, tables):
     for r in got:
         assert r.messages == messages[r.received_date]
         assert abs(r.senders - exact[r.received_date]) <= 0.05 * exact[r.received_date]
+
+
+def test_sender_domain_quantiles_within_one_percent_of_the_exact_rank(spark, tables):
+    d, con = tables
+    exact = dict(
+        con.execute(
+            """SELECT string_split(lower(e.from_email), '@')[-1],
+                      list(CAST(r.response_time_seconds AS DOUBLE) / 60 ORDER BY r.response_time_seconds)
+               FROM email_store e JOIN response_store r ON e.thread_id = r.thread_id
+               WHERE r.response_time_seconds IS NOT NULL AND e.from_email LIKE '%@%' GROUP BY 1"""
+        ).fetchall()
+    )
+    got = report.response_time_quantiles_by_sender_domain(spark, d).collect()
+    assert {r.domain for r in got} == set(exact)
+    for r in got:
+        values = exact[r.domain]
+        n = len(values)
+        assert r.responded == n
+        for q, v in ((0.5, r.p50_min), (0.9, r.p90_min)):
+            ranks = [i + 1 for i, x in enumerate(values) if abs(x - v) <= 1e-9 * max(1.0, abs(x))]
+            assert ranks and min(abs(k - math.ceil(q * n)) for k in ranks) <= 0.01 * n

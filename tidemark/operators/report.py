@@ -433,3 +433,21 @@ def response_sla_by_week(emails: DataFrame, responses: DataFrame) -> DataFrame:
         *SLA_LIMITS,
         *[percent(F.col(name), F.col("responded")).alias(f"pct_{name}") for name in SLA_LIMITS],
     )
+
+
+def response_time_quantiles_by_sender_domain(per_message: DataFrame, accuracy: int = 10000) -> DataFrame:
+    """Approximate median and 90th percentile response minutes per sender mail domain.
+
+    Each responded message with a known time counts once; the domain is the
+    lower-cased text after the last '@' of the sender address.
+    """
+    minutes = F.col(SECONDS) / F.lit(60.0)
+    g = (
+        per_message.where(F.col(RESPONDED) & F.col(SECONDS).isNotNull() & F.col("from_email").contains("@"))
+        .groupBy(F.substring_index(F.lower("from_email"), "@", -1).alias("domain"))
+        .agg(
+            F.count(F.lit(1)).alias("responded"),
+            F.percentile_approx(minutes, [0.5, 0.9], accuracy).alias("_q"),
+        )
+    )
+    return g.select("domain", "responded", F.col("_q")[0].alias("p50_min"), F.col("_q")[1].alias("p90_min"))

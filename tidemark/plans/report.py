@@ -162,3 +162,8 @@ def response_sla_by_week(spark: SparkSession, tables_dir: str) -> DataFrame:
 def thread_concentration(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The largest threads and how much of each comes from its top sender."""
     return th.thread_concentration(MailTables(spark, tables_dir).emails)
+
+
+def response_time_quantiles_by_sender_domain(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Approximate median and 90th percentile response minutes per sender mail domain."""
+    return rep.response_time_quantiles_by_sender_domain(_all_per_message(MailTables(spark, tables_dir)))
