@@ -189,9 +189,10 @@ def test_triage_rerun_sends_nothing_twice(spark, scratch):
         ("m2", "domain_not_allowed"),
     ]
     assert first.outbox.count() == 2
-    flags = {r.id: r.is_read for r in first.flags.collect()}
-    assert flags == {"m1": True, "m2": True, "m3": True}
+    # m3 was decided earlier but is still unread: it is marked too
+    assert sorted(r.id for r in first.flags.collect()) == ["m1", "m2", "m3"]
     second = jobs.run_triage(spark, landed, directory_df(spark), sheet, log, store, "desk@example.com")
-    assert second.decisions.count() == 0 and second.outbox.count() == 0
+    assert second.decisions.count() == 0 and second.outbox.count() == 0 and second.flags.count() == 0
+    assert store.read_flag_updates(spark).count() == 3
     assert store.read_outbox(spark).count() == 2
     assert store.read_decisions(spark).groupBy("id").count().where(F.col("count") > 1).count() == 0

@@ -20,6 +20,7 @@ from tidemark.operators import mailbox as mb
 from tidemark.operators import threads as th
 from tidemark.operators import triage as tr
 from tidemark.operators.folders import require_resolved, resolve_folders, root_folder_id
+from tidemark.operators.keys import keep_keys
 from tidemark.operators.model import Model
 from tidemark.schemas import DECISION, DECISION_COLUMNS, DEFAULT_ALLOWED_DOMAINS, EMAIL_COLUMNS
 from tidemark.session import use_utc
@@ -182,9 +183,29 @@ def run_triage(
     handled = store.read_decisions(spark).select("id").unionByName(
         log.select(F.col("message_id").alias("id"))
     )
-    flags_path = store.write_snapshot(tr.next_read_flags(mb.read_flags(landed), handled), store.read_flags)
-    return TriageResult(
-        decisions=staged.select(*DECISION_COLUMNS),
-        outbox=outbox,
-        flags=spark.read.parquet(flags_path),
+    flags = mark_handled_read(spark, landed, handled, store, run_id)
+    return TriageResult(decisions=staged.select(*DECISION_COLUMNS), outbox=outbox, flags=flags)
+
+
+def mark_handled_read(
+    spark: SparkSession, landed: DataFrame, handled: DataFrame, store: MailStore, run_id: str
+) -> DataFrame:
+    """Append read-flag updates for handled messages whose latest landing is not read yet.
+
+    Only the handled messages' landings are aggregated (a semi join on their
+    ids), not the whole mailbox; the updates are what the mail service must
+    apply, and a rerun finds nothing left to mark.
+    """
+    current = mb.read_flags(keep_keys(landed, handled, "id"))
+    updates = current.where(~F.coalesce(F.col("is_read"), F.lit(False))).select(
+        "id", F.lit(True).alias("is_read"), F.current_timestamp().alias("marked_at")
     )
+    queued = store.read_flag_updates(spark).select("id")
+    staged, retried = stage_once(updates.join(queued, "id", "left_anti"), store.run_path("read_flags", run_id))
+    if retried:
+        # an earlier attempt may have published part of it already
+        staged_new = staged.join(store.read_flag_updates(spark).select("id"), "id", "left_anti")
+    else:
+        staged_new = staged
+    staged_new.write.mode("append").parquet(store.read_flags)
+    return staged

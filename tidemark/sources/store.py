@@ -3,9 +3,10 @@
 Plain Parquet has no MERGE and a job may not overwrite what it reads, so the
 store keeps two kinds of tables:
 
-* append-only tables (emails, quarantine, decisions, outbox), where each run
+* append-only tables (emails, quarantine, decisions, outbox, read-flag
+  updates), where each run
   appends files; the email table is partitioned by ``received_date``;
-* snapshot tables (responses, read flags), where each run writes a complete
+* snapshot tables (responses, counters), where each run writes a complete
   new snapshot folder and readers take the newest committed one.
 
 Every job stages its change set under ``runs/`` before publishing it, which
@@ -148,6 +149,12 @@ class MailStore:
             return spark.createDataFrame([], DECISION)
         return spark.read.schema(DECISION).parquet(self.decisions)
 
+    def read_flag_updates(self, spark: SparkSession) -> DataFrame:
+        """Read-flag updates queued for the mail service (id, is_read, marked_at)."""
+        if not path_exists(spark, self.read_flags):
+            return spark.createDataFrame([], "id string, is_read boolean, marked_at timestamp")
+        return spark.read.schema("id string, is_read boolean, marked_at timestamp").parquet(self.read_flags)
+
     def read_outbox(self, spark: SparkSession) -> DataFrame:
         if not path_exists(spark, self.outbox):
             return spark.createDataFrame([], OUTBOX)

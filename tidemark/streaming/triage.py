@@ -13,7 +13,7 @@ from tidemark.operators import mailbox as mb
 from tidemark.operators import triage as tr
 from tidemark.operators.folders import root_folder_id
 from tidemark.operators.model import Model
-from tidemark.plans.jobs import publish_decisions, queue_outbox
+from tidemark.plans.jobs import mark_handled_read, publish_decisions, queue_outbox
 from tidemark.schemas import DEFAULT_ALLOWED_DOMAINS, LANDED
 from tidemark.session import use_utc
 from tidemark.sources.store import MailStore, stage, stream_source_path
@@ -48,8 +48,8 @@ def triage_batch(
     )
     staged = stage(decisions, store.run_path("decisions", f"batch-{batch_id:010d}"))
     publish_decisions(spark, staged, store)
-    queued = queue_outbox(spark, store, forward_to)
-    queued.select("id", F.lit(True).alias("is_read")).write.mode("append").parquet(store.read_flags + "_updates")
+    queue_outbox(spark, store, forward_to)
+    mark_handled_read(spark, batch, staged.select("id"), store, f"batch-{batch_id:010d}")
     candidates.unpersist()
 
 
