@@ -31,51 +31,63 @@ def _all_per_message(t: MailTables) -> DataFrame:
 
 
 def default_window(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Earliest and latest stored date and the 14-day window ending at the latest."""
     return rep.default_window(MailTables(spark, tables_dir).emails)
 
 
 def filter_window(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Stored messages inside the default window, all folders."""
     return _windowed(MailTables(spark, tables_dir))
 
 
 def join_responses(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Windowed messages whose thread has a stored response time, with minutes attached."""
     t = MailTables(spark, tables_dir)
     return rep.join_responses(_windowed(t), t.responses)
 
 
 def distinct_folders(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Folder values present in the stored email table (exact text)."""
     return rep.distinct_folders(MailTables(spark, tables_dir).emails)
 
 
 def volume_by_date_folder(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Windowed message volume per day and folder."""
     return rep.volume_by_date_folder(_windowed(MailTables(spark, tables_dir)))
 
 
 def volume_by_date(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Windowed message volume per day."""
     return rep.volume_by_date(_windowed(MailTables(spark, tables_dir)))
 
 
 def overall_response_rate(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Share of windowed messages whose thread has a stored response time."""
     return rep.overall_response_rate(_flagged(MailTables(spark, tables_dir)))
 
 
 def avg_response_time(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Mean response minutes over windowed responded messages, weighted by message."""
     return rep.avg_response_time(_flagged(MailTables(spark, tables_dir)))
 
 
 def response_rate_by_folder(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Windowed response rate per folder; NULL where nothing responded."""
     return rep.response_rate_by_folder(_flagged(MailTables(spark, tables_dir)))
 
 
 def response_rate_by_folder_date(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Windowed total, responded and rate per folder and day; 0 where nothing responded."""
     return rep.response_rate_by_folder_date(_flagged(MailTables(spark, tables_dir)))
 
 
 def avg_response_time_by_folder_date(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Windowed mean response minutes per folder and day; groups without responses absent."""
     return rep.avg_response_time_by_folder_date(_flagged(MailTables(spark, tables_dir)))
 
 
 def responded_by_date_folder(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Windowed responded messages per day and folder; groups without responses absent."""
     return rep.responded_by_date_folder(_flagged(MailTables(spark, tables_dir)))
 
 
@@ -101,54 +113,66 @@ def folder_summary_custom(
 
 
 def folder_date_rollup(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Windowed totals per folder and day with folder, day and grand subtotals (a cube)."""
     return rep.folder_date_rollup(_flagged(MailTables(spark, tables_dir)))
 
 
 def response_time_quantiles_by_folder(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Approximate median, 90th and 99th percentile response minutes per folder, all mail."""
     return rep.response_time_quantiles_by_folder(_all_per_message(MailTables(spark, tables_dir)))
 
 
 def approx_distinct_senders_by_date(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Messages and approximate distinct senders per day, all mail."""
     return rep.approx_distinct_senders_by_date(MailTables(spark, tables_dir).emails)
 
 
 def weekly_response_trend(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Weekly volume, response rate and mean response minutes, all mail."""
     t = MailTables(spark, tables_dir)
     return rep.weekly_response_trend(t.emails, t.responses)
 
 
 def hourly_volume(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Message volume by weekday and UTC hour, all mail."""
     return rep.hourly_volume(MailTables(spark, tables_dir).emails)
 
 
 def top_senders(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The 20 sender addresses with the most stored messages."""
     return rep.top_senders(MailTables(spark, tables_dir).emails)
 
 
 def sender_domain_volume(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Volume, senders and response rate per sender mail domain."""
     t = MailTables(spark, tables_dir)
     return rep.sender_domain_volume(t.emails, t.responses)
 
 
 def email_store_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Data-quality counts over the stored email table."""
     return rep.email_store_profile(MailTables(spark, tables_dir).emails)
 
 
 def thread_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per thread: messages, senders, folders, first and last arrival and span."""
     return th.thread_stats(MailTables(spark, tables_dir).emails)
 
 
 def unanswered_threads(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Single-message threads without a response time and how long they have waited."""
     t = MailTables(spark, tables_dir)
     return th.unanswered_threads(t.emails, t.responses)
 
 
 def stale_responses(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Stored response times that disagree with a recomputation from the stored messages."""
     t = MailTables(spark, tables_dir)
     return th.stale_responses(t.responses, th.thread_response_times(t.emails))
 
 
 def daily_new_threads(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Threads opened per day, with how many have a response time or a single message."""
     t = MailTables(spark, tables_dir)
     return th.daily_new_threads(t.emails, t.responses)
 

@@ -28,50 +28,61 @@ def _decisions(t: MailTables, exclude_logged: bool) -> DataFrame:
 
 
 def latest_message_state(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per landed message: landings, last fetch, read flag and Inbox location from its latest fetch."""
     t = MailTables(spark, tables_dir)
     return mb.latest_message_state(t.landed, t.root_id)
 
 
 def backlog_unread_by_folder(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Unread messages per folder by latest landing, with the oldest received text."""
     t = MailTables(spark, tables_dir)
     return mb.backlog_unread_by_folder(t.landed, t.directory)
 
 
 def scan_unread(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Unread Inbox messages as raw rows, from each message's latest landing."""
     t = MailTables(spark, tables_dir)
     return mb.scan_unread(t.landed, t.root_id)
 
 
 def scan_unread_capped(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The ten newest unread Inbox messages, ranked."""
     t = MailTables(spark, tables_dir)
     return mb.scan_unread_capped(t.landed, t.root_id, 10)
 
 
 def project_triage_input(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Unread Inbox messages flattened to id, sender, subject, body and content type."""
     return _input(MailTables(spark, tables_dir))
 
 
 def classify_domain_rules(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Support domain of each unread Inbox message by keyword rules."""
     return tr.classify_domain(_input(MailTables(spark, tables_dir))).select("id", "domain")
 
 
 def extract_entity_rules(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Container id or vessel name of each unread Inbox message by patterns."""
     return tr.extract_entity(_input(MailTables(spark, tables_dir))).select("id", "entity_id")
 
 
 def read_reference_sheet(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The shipment reference sheet with text values, in row order."""
     return _read_sheet(MailTables(spark, tables_dir).sheet)
 
 
 def sheet_lookup_index(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One sheet row per upper-cased ID, the first row winning."""
     return sh.sheet_lookup_index(_read_sheet(MailTables(spark, tables_dir).sheet))
 
 
 def sheet_duplicate_ids(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Sheet IDs (case ignored) that occur on more than one row."""
     return sh.sheet_duplicate_ids(_read_sheet(MailTables(spark, tables_dir).sheet))
 
 
 def lookup_entities(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The first matching sheet row for each unread message's extracted entity."""
     t = MailTables(spark, tables_dir)
     with_entity = tr.extract_entity(_input(t)).where(F.col("entity_id").isNotNull())
     return tr.lookup_entities(with_entity, _read_sheet(t.sheet)).select(
@@ -80,6 +91,7 @@ def lookup_entities(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def generate_reply_template(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Reply text for each matched unread message, written from its sheet row."""
     t = MailTables(spark, tables_dir)
     sheet = _read_sheet(t.sheet)
     with_entity = tr.extract_entity(_input(t)).where(F.col("entity_id").isNotNull())
@@ -100,10 +112,12 @@ def new_decisions(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def build_outbox(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One outgoing message per new decision: a reply to the sender or a forward to the desk."""
     return tr.build_outbox(_decisions(MailTables(spark, tables_dir), exclude_logged=True), FORWARD_TO)
 
 
 def outbox_payloads(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each outgoing message as the mail service's JSON send request."""
     outbox = tr.build_outbox(_decisions(MailTables(spark, tables_dir), exclude_logged=True), FORWARD_TO)
     return tr.outbox_payloads(outbox)
 
@@ -124,35 +138,43 @@ def mark_read(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def automation_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Automated and forwarded counts over the stored decisions."""
     return tr.automation_totals(MailTables(spark, tables_dir).log)
 
 
 def domain_breakdown(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Handled messages per domain over the stored decisions."""
     return tr.domain_breakdown(MailTables(spark, tables_dir).log)
 
 
 def automation_rate_by_day(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Daily automation rate over the stored decisions."""
     return tr.automation_rate_by_day(MailTables(spark, tables_dir).log)
 
 
 def reason_breakdown_by_week(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Weekly decisions and messages per triage reason."""
     return tr.reason_breakdown_by_week(MailTables(spark, tables_dir).log)
 
 
 def repeat_decisions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Messages decided more than once (each extra decision sent mail twice)."""
     return tr.repeat_decisions(MailTables(spark, tables_dir).log)
 
 
 def decided_still_unread(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Decided messages whose latest landing is still unread."""
     t = MailTables(spark, tables_dir)
     return tr.decided_still_unread(t.log, mb.read_flags(t.landed))
 
 
 def sheet_coverage_by_domain(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per domain of the unread Inbox: messages, entities found and sheet matches."""
     return tr.sheet_coverage_by_domain(_decisions(MailTables(spark, tables_dir), exclude_logged=False))
 
 
 def entity_mentions_top(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The 20 entities mentioned by the most messages, and whether the sheet knows them."""
     t = MailTables(spark, tables_dir)
     return tr.entity_mentions_top(t.landed, _read_sheet(t.sheet))
 
