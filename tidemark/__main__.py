@@ -12,6 +12,7 @@ from __future__ import annotations
 
 import argparse
 import importlib
+import inspect
 
 from pyspark.sql import SparkSession
 
@@ -28,13 +29,32 @@ def resolve(name: str):
     return fn
 
 
+def available() -> list[tuple[str, str]]:
+    """Every query as (name, first docstring line)."""
+    out = []
+    for module in MODULES:
+        mod = importlib.import_module(f"tidemark.plans.{module}")
+        for name, fn in inspect.getmembers(mod, inspect.isfunction):
+            params = list(inspect.signature(fn).parameters)
+            if fn.__module__ == mod.__name__ and not name.startswith("_") and params[:2] == ["spark", "tables_dir"]:
+                out.append((f"{module}.{name}", (inspect.getdoc(fn) or "").split("\n")[0]))
+    return out
+
+
 def main(argv: list[str] | None = None) -> None:
     parser = argparse.ArgumentParser(prog="python -m tidemark", description=__doc__.split("\n\n")[0])
-    parser.add_argument("query", help="<module>.<function>, e.g. report.folder_summary")
-    parser.add_argument("tables_dir", help="folder holding the mailbox tables")
+    parser.add_argument("query", nargs="?", help="<module>.<function>, e.g. report.folder_summary")
+    parser.add_argument("tables_dir", nargs="?", help="folder holding the mailbox tables")
+    parser.add_argument("--list", action="store_true", help="list the queries and exit")
     parser.add_argument("--out", help="write the result as Parquet to this path")
     parser.add_argument("--show", type=int, default=20, help="rows to show when not writing")
     args = parser.parse_args(argv)
+    if args.list:
+        for name, doc in available():
+            print(f"{name:48s} {doc}")
+        return
+    if not args.query or not args.tables_dir:
+        parser.error("a query and a tables folder are required")
     fn = resolve(args.query)
     spark = SparkSession.builder.appName(f"tidemark {args.query}").getOrCreate()
     result = fn(spark, args.tables_dir)
