@@ -96,15 +96,18 @@ def test_model_backend_cleans_answers_and_skips_gated_rows(spark):
         if prompt.startswith("You sort"):
             return "  Track and Trace\n" if "ABCD" in prompt else "invoice"
         if prompt.startswith("Find the shipment"):
-            return " abcd1234567 " if "ABCD" in prompt else "none"
+            # only messages of allowed domains may be asked; others would get this made-up id
+            return " abcd1234567 " if "ABCD" in prompt else "ASKED0001"
         return "  Your box ships soon.  "
 
     decisions = tr.triage_decisions(unread_messages(spark), sheet_df(spark), model=ScriptedModel(answer))
     got = {r.id: r for r in decisions.collect()}
     assert (got["m1"].domain, got["m1"].entity_id, got["m1"].reason) == ("Track and Trace", "abcd1234567", "matched")
     assert got["m1"].reply == "Your box ships soon."
-    # a lower-case label is not one of the five, so it becomes Other
+    # a lower-case label is not one of the five, so it becomes Other, and Other is never asked
     assert (got["m3"].domain, got["m3"].entity_id) == ("Other", None)
+    assert all(r.entity_id != "ASKED0001" for r in got.values())
+    assert got["m3"].reply is None
 
 
 def test_latest_landing_decides_unread_and_flags(spark):
