@@ -70,6 +70,7 @@ CASES = {
     "route_messages": (triage.route_messages, triage_sql.ROUTE_MESSAGES_SQL),
     "new_decisions": (triage.new_decisions, triage_sql.NEW_DECISIONS_SQL),
     "build_outbox": (triage.build_outbox, triage_sql.BUILD_OUTBOX_SQL),
+    "outbox_payloads": (triage.outbox_payloads, triage_sql.OUTBOX_PAYLOADS_SQL),
     "mark_read": (triage.mark_read, triage_sql.MARK_READ_SQL),
     "automation_totals": (triage.automation_totals, triage_sql.AUTOMATION_TOTALS_SQL),
     "domain_breakdown": (triage.domain_breakdown, triage_sql.DOMAIN_BREAKDOWN_SQL),

@@ -316,3 +316,16 @@ SELECT CASE WHEN age IS NULL THEN 'unknown' WHEN age < 1 THEN 'under_1d' WHEN ag
 FROM aged GROUP BY 1
 """
 )
+
+OUTBOX_PAYLOADS_SQL = (
+    UNREAD_CTES
+    + """
+SELECT id,
+       CAST(json_object('message', json_object(
+           'subject', subject,
+           'body', json_object('contentType', content_type, 'content', content),
+           'toRecipients', json_array(json_object('emailAddress', json_object('address', to_address)))
+       )) AS VARCHAR) AS payload
+FROM outbox
+"""
+)
