@@ -4,7 +4,10 @@
 folders; ``M`` is ``F`` inner-joined to the response table on ``thread_id``,
 so every message of a thread with a stored time counts as responded, the reply
 included.  All panels are computed from one left join of ``F`` to the response
-table with a ``responded`` flag, never from a second join.
+table, never from a second join: ``with_responses`` first counts messages per
+(thread, folder, day) into ``_n`` and the panels weight each row by that count,
+so the join and the aggregates stay small however many messages a thread has.
+Rank statistics (quantiles) use ``with_responses_per_message`` instead.
 """
 
 from __future__ import annotations
