@@ -196,3 +196,39 @@ def test_triage_rerun_sends_nothing_twice(spark, scratch):
     assert store.read_flag_updates(spark).count() == 3
     assert store.read_outbox(spark).count() == 2
     assert store.read_decisions(spark).groupBy("id").count().where(F.col("count") > 1).count() == 0
+
+
+def write_pages(root, rows):
+    """Write landing tuples as the mail service's JSON page documents (made-up mail)."""
+    import json
+    import os
+    import urllib.parse
+
+    pages = {}
+    for folder_id, page_no, pos, fetched, mid, conv, _, subject, received, is_read, frm, body in rows:
+        msg = {"id": mid, "conversationId": conv, "subject": subject, "receivedDateTime": received, "isRead": is_read}
+        msg["from"] = {"emailAddress": {"name": frm[0][0], "address": frm[0][1]}} if frm else None
+        msg["body"] = {"contentType": body[0], "content": body[1]} if body else None
+        pages.setdefault((fetched, folder_id, page_no), []).append((pos, msg))
+    for (fetched, folder_id, page_no), msgs in pages.items():
+        stamp = urllib.parse.quote(fetched.strftime("%Y-%m-%d %H:%M:%S"), safe=" ")
+        d = f"{root}/fetched_at={stamp}/folder_id={folder_id}/page_no={page_no}"
+        os.makedirs(d, exist_ok=True)
+        ordered = [m for _, m in sorted(msgs, key=lambda x: x[0])]
+        with open(f"{d}/page.json", "w") as fh:
+            json.dump({"value": ordered}, fh)
+
+
+def test_stream_reads_json_page_exports(spark, scratch):
+    items = sorted(fetches().items())
+    pages_dir = f"{scratch}/pages"
+    write_pages(pages_dir, items[0][1])
+    store = seeded(spark, f"{scratch}/store")
+    args = (directory_df(spark), watched_df(spark, WATCHED), store, f"{scratch}/ckpt")
+    start_mail_ingest(spark, pages_dir, *args, page_files=True).awaitTermination()
+    for _, rows in items[1:]:
+        write_pages(pages_dir, rows)
+    start_mail_ingest(spark, pages_dir, *args, page_files=True).awaitTermination()
+    assert as_dict(store.read_responses(spark)) == expected(spark)
+    loaded = {r.email_id: (r.folder, r.received_time) for r in store.read_emails(spark).collect()}
+    assert loaded["x0"] == (" support ", "04:30:00") and "bad" not in loaded

@@ -8,7 +8,14 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, StructType
+from pyspark.sql.types import (
+    ArrayType,
+    IntegerType,
+    StringType,
+    StructField,
+    StructType,
+    TimestampType,
+)
 
 from tidemark.schemas import BODY, EMAIL, EMAIL_COLUMNS, LANDED, RESPONSE, SENDER
 
@@ -27,41 +34,48 @@ def read_landed(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.schema(LANDED).parquet(path)
 
 
-def read_message_page_files(spark: SparkSession, path: str, fetched_at=None) -> DataFrame:
-    """Read mailbox page documents as exported by the mail service.
+# One message inside a page document, as the mail service exports it.
+PAGE_MESSAGE = StructType(
+    [f for f in LANDED.fields if f.name not in ("folder_id", "page_no", "pos", "fetched_at")]
+)
 
-    Each file holds one JSON page ``{"value": [message, ...], "@odata.nextLink": ...}``
-    and lives under ``folder_id=<id>/page_no=<n>/``.  The result has the landing
-    schema, with ``pos`` the position on the page; ``fetched_at`` is taken from a
-    ``fetched_at=<ts>`` directory level when present, else from the argument.
-    """
-    message = StructType(
-        [f for f in LANDED.fields if f.name not in ("folder_id", "page_no", "pos", "fetched_at")]
-    )
-    page = StructType().add("value", ArrayType(message))
-    raw = (
-        spark.read.option("multiLine", "true")
-        .option("recursiveFileLookup", "false")
-        .schema(page)
-        .json(path)
-    )
-    cols = set(raw.columns)
-    fetched = F.col("fetched_at").cast("timestamp") if "fetched_at" in cols else F.lit(fetched_at).cast("timestamp")
-    exploded = raw.select(
-        F.col("folder_id").cast("string").alias("folder_id"),
-        F.col("page_no").cast("int").alias("page_no"),
-        fetched.alias("fetched_at"),
-        F.posexplode("value").alias("pos", "m"),
+# A page document plus the partition directories it lives under:
+# fetched_at=<ts>/folder_id=<id>/page_no=<n>/page.json
+PAGE_FILE = StructType(
+    [
+        StructField("value", ArrayType(PAGE_MESSAGE)),
+        StructField("fetched_at", TimestampType()),
+        StructField("folder_id", StringType()),
+        StructField("page_no", IntegerType()),
+    ]
+)
+
+
+def explode_pages(pages: DataFrame) -> DataFrame:
+    """Page documents to landings: one row per message with its position on the page."""
+    exploded = pages.select(
+        "folder_id", "page_no", "fetched_at", F.posexplode("value").alias("pos", "m")
     )
     return exploded.select(
         "folder_id",
         "page_no",
         F.col("pos").cast("int").alias("pos"),
         "fetched_at",
-        *[F.col("m")[f.name].alias(f.name) for f in message.fields],
+        *[F.col("m")[f.name].alias(f.name) for f in PAGE_MESSAGE.fields],
     ).select(*[f.name for f in LANDED.fields])
 
 
+def read_message_page_files(spark: SparkSession, path: str) -> DataFrame:
+    """Read mailbox page documents as exported by the mail service.
+
+    Each file holds one JSON page ``{"value": [message, ...], "@odata.nextLink": ...}``
+    under ``fetched_at=<ts>/folder_id=<id>/page_no=<n>/``.  The result has the
+    landing schema, with ``pos`` the position on the page.
+    """
+    raw = spark.read.option("multiLine", "true").schema(PAGE_FILE).json(path)
+    return explode_pages(raw)
+
+
 def scan_emails(emails: DataFrame, folder: str | None = None) -> DataFrame:
     """The stored email table, optionally one folder by exact name.
 

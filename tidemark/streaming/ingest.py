@@ -26,6 +26,7 @@ from tidemark.plans.jobs import load_validated, watched_folder_rows
 from tidemark.schemas import LANDED
 from tidemark.session import use_utc
 from tidemark.sources.store import MailStore, stream_source_path
+from tidemark.sources.tables import PAGE_FILE, explode_pages
 
 
 def senders_at_addition(
@@ -112,8 +113,13 @@ def start_mail_ingest(
     refresh_responses: bool = True,
     available_now: bool = True,
     max_files_per_trigger: int | None = None,
+    page_files: bool = False,
 ) -> StreamingQuery:
-    """Start the ingest stream over landing files (Parquet with the landing schema).
+    """Start the ingest stream over landing files.
+
+    Landing files are Parquet with the landing schema, or, with
+    ``page_files``, the mail service's JSON page documents under
+    ``fetched_at=<ts>/folder_id=<id>/page_no=<n>/`` directories.
 
     Progress is kept in ``checkpoint``; a restart resumes after the last
     committed batch, and a batch retried after a failure finds its staged
@@ -121,10 +127,16 @@ def start_mail_ingest(
     """
     use_utc(spark)
     rows = watched_folder_rows(directory, watched)
-    reader = spark.readStream.schema(LANDED)
+    if page_files:
+        reader = spark.readStream.schema(PAGE_FILE).option("multiLine", "true")
+    else:
+        reader = spark.readStream.schema(LANDED)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    stream = reader.parquet(stream_source_path(spark, landing_path))
+    if page_files:
+        stream = explode_pages(reader.json(landing_path))
+    else:
+        stream = reader.parquet(stream_source_path(spark, landing_path))
 
     def per_batch(batch: DataFrame, batch_id: int) -> None:
         ingest_batch(batch, batch_id, rows, store, refresh_responses)
