@@ -232,3 +232,18 @@ def test_stream_reads_json_page_exports(spark, scratch):
     assert as_dict(store.read_responses(spark)) == expected(spark)
     loaded = {r.email_id: (r.folder, r.received_time) for r in store.read_emails(spark).collect()}
     assert loaded["x0"] == (" support ", "04:30:00") and "bad" not in loaded
+
+
+def test_retried_micro_batch_changes_nothing(spark, scratch):
+    from tidemark.plans.jobs import watched_folder_rows
+    from tidemark.streaming.ingest import ingest_batch
+
+    store = seeded(spark, f"{scratch}/store")
+    rows = watched_folder_rows(directory_df(spark), watched_df(spark, WATCHED))
+    batch = landed_df(spark, [r for rs in fetches().values() for r in rs])
+    ingest_batch(batch, 7, rows, store)
+    emails_once = sorted(tuple(r) for r in store.read_emails(spark).collect())
+    responses_once = as_dict(store.read_responses(spark))
+    ingest_batch(batch, 7, rows, store)
+    assert sorted(tuple(r) for r in store.read_emails(spark).collect()) == emails_once
+    assert as_dict(store.read_responses(spark)) == responses_once == expected(spark)
