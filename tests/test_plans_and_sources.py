@@ -57,8 +57,11 @@ def test_json_page_files_load_as_landings(spark, scratch):
             {"id": "e2", "conversationId": "A", "receivedDateTime": "2024-03-10T10:00:00+01:00",
              "from": None, "body": {"contentType": "html", "content": "<p>hi</p>"}},
         ],
-        ("F-ROOT", 1): [{"id": "e3", "receivedDateTime": "soon",
-                         "from": {"emailAddress": {"address": "bob@example.com"}}}],
+        ("F-ROOT", 1): [
+            {"id": "e3", "receivedDateTime": "soon", "from": {"emailAddress": {"address": "bob@example.com"}}},
+            {"id": "e4", "subject": None, "receivedDateTime": "2024-03-10T11:00:00Z",
+             "from": {"emailAddress": {"address": "cy@example.com"}}},
+        ],
     }
     base = f"{scratch}/pages/fetched_at=2024-03-11 02%3A00%3A00"
     for (folder, page), msgs in pages.items():
@@ -68,7 +71,9 @@ def test_json_page_files_load_as_landings(spark, scratch):
             json.dump({"value": msgs, "@odata.nextLink": None}, fh)
     landed = read_message_page_files(spark, f"{scratch}/pages")
     rows = {r.id: r for r in landed.collect()}
-    assert set(rows) == {"e1", "e2", "e3"}
+    assert set(rows) == {"e1", "e2", "e3", "e4"}
+    # an absent subject is empty text, an explicit null stays NULL
+    assert (rows["e2"].subject, rows["e4"].subject) == ("", None)
     assert (rows["e2"].page_no, rows["e2"].pos, rows["e2"].folder_id) == (0, 1, ROOT)
     assert rows["e1"]["from"].emailAddress.address == "ann@example.com"
     assert str(rows["e1"].fetched_at) == "2024-03-11 02:00:00"
@@ -77,7 +82,7 @@ def test_json_page_files_load_as_landings(spark, scratch):
     folder_rows = [Row(folder="Inbox", folder_id=ROOT, folder_rank=1)]
     validated = ld.validate(ld.read_message_pages(landed, folder_rows))
     reasons = {r.id: r.reject_reason for r in validated.collect()}
-    assert reasons == {"e1": None, "e2": "missing_sender", "e3": "bad_received"}
+    assert reasons == {"e1": None, "e2": "missing_sender", "e3": "bad_received", "e4": None}
 
 
 def test_sheet_csv_keeps_ids_as_text_and_numbers_rows_in_order(spark, scratch):

@@ -9,7 +9,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import (
-    ArrayType,
     IntegerType,
     StringType,
     StructField,
@@ -34,35 +33,54 @@ def read_landed(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.schema(LANDED).parquet(path)
 
 
-# One message inside a page document, as the mail service exports it.
-PAGE_MESSAGE = StructType(
-    [f for f in LANDED.fields if f.name not in ("folder_id", "page_no", "pos", "fetched_at")]
-)
-
-# A page document plus the partition directories it lives under:
+# A page document as text plus the partition directories it lives under:
 # fetched_at=<ts>/folder_id=<id>/page_no=<n>/page.json
-PAGE_FILE = StructType(
+PAGE_TEXT = StructType(
     [
-        StructField("value", ArrayType(PAGE_MESSAGE)),
+        StructField("value", StringType()),
         StructField("fetched_at", TimestampType()),
         StructField("folder_id", StringType()),
         StructField("page_no", IntegerType()),
     ]
 )
 
+SENDER_TYPE = "struct<emailAddress:struct<name:string,address:string>>"
+BODY_TYPE = "struct<contentType:string,content:string>"
+
 
 def explode_pages(pages: DataFrame) -> DataFrame:
-    """Page documents to landings: one row per message with its position on the page."""
+    """Page documents (text) to landings: one row per message with its position on the page.
+
+    Pages are parsed as Variant, which keeps an absent field apart from a
+    JSON ``null``: an absent ``subject`` becomes ``''`` while an explicit
+    null stays NULL.  A page that is not valid JSON yields no rows.
+    """
+    doc = F.try_parse_json(F.col("value"))
     exploded = pages.select(
-        "folder_id", "page_no", "fetched_at", F.posexplode("value").alias("pos", "m")
+        "folder_id",
+        "page_no",
+        "fetched_at",
+        F.posexplode(F.try_variant_get(doc, "$.value", "array<variant>")).alias("pos", "m"),
     )
+    m = F.col("m")
+    subject = F.try_variant_get(m, "$.subject", "variant")
     return exploded.select(
         "folder_id",
         "page_no",
         F.col("pos").cast("int").alias("pos"),
         "fetched_at",
-        *[F.col("m")[f.name].alias(f.name) for f in PAGE_MESSAGE.fields],
-    ).select(*[f.name for f in LANDED.fields])
+        F.try_variant_get(m, "$.id", "string").alias("id"),
+        F.try_variant_get(m, "$.conversationId", "string").alias("conversationId"),
+        F.try_variant_get(m, "$.internetMessageId", "string").alias("internetMessageId"),
+        F.when(subject.isNull(), F.lit(""))
+        .when(F.is_variant_null(subject), F.lit(None).cast("string"))
+        .otherwise(F.try_variant_get(m, "$.subject", "string"))
+        .alias("subject"),
+        F.try_variant_get(m, "$.receivedDateTime", "string").alias("receivedDateTime"),
+        F.try_variant_get(m, "$.isRead", "boolean").alias("isRead"),
+        F.try_variant_get(m, "$.from", SENDER_TYPE).alias("from"),
+        F.try_variant_get(m, "$.body", BODY_TYPE).alias("body"),
+    )
 
 
 def read_message_page_files(spark: SparkSession, path: str) -> DataFrame:
@@ -72,8 +90,7 @@ def read_message_page_files(spark: SparkSession, path: str) -> DataFrame:
     under ``fetched_at=<ts>/folder_id=<id>/page_no=<n>/``.  The result has the
     landing schema, with ``pos`` the position on the page.
     """
-    raw = spark.read.option("multiLine", "true").schema(PAGE_FILE).json(path)
-    return explode_pages(raw)
+    return explode_pages(spark.read.option("wholetext", "true").schema(PAGE_TEXT).text(path))
 
 
 def scan_emails(emails: DataFrame, folder: str | None = None) -> DataFrame:

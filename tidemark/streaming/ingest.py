@@ -26,7 +26,7 @@ from tidemark.plans.jobs import load_validated, watched_folder_rows
 from tidemark.schemas import LANDED
 from tidemark.session import use_utc
 from tidemark.sources.store import MailStore, stream_source_path
-from tidemark.sources.tables import PAGE_FILE, explode_pages
+from tidemark.sources.tables import PAGE_TEXT, explode_pages
 
 
 def senders_at_addition(
@@ -128,13 +128,13 @@ def start_mail_ingest(
     use_utc(spark)
     rows = watched_folder_rows(directory, watched)
     if page_files:
-        reader = spark.readStream.schema(PAGE_FILE).option("multiLine", "true")
+        reader = spark.readStream.schema(PAGE_TEXT).option("wholetext", "true")
     else:
         reader = spark.readStream.schema(LANDED)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     if page_files:
-        stream = explode_pages(reader.json(landing_path))
+        stream = explode_pages(reader.text(landing_path))
     else:
         stream = reader.parquet(stream_source_path(spark, landing_path))
 
