@@ -7,6 +7,8 @@ one by one, the behaviour the stream must equal whatever its batch sizes.
 import datetime as dt
 
 import pytest
+from hypothesis import HealthCheck, given, settings
+from hypothesis import strategies as st
 from pyspark.sql import functions as F
 from rows import ROOT, SUPPORT, directory_df, email, emails_df, landed_df, landing, responses_df, watched_df
 
@@ -247,3 +249,41 @@ def test_retried_micro_batch_changes_nothing(spark, scratch):
     ingest_batch(batch, 7, rows, store)
     assert sorted(tuple(r) for r in store.read_emails(spark).collect()) == emails_once
     assert as_dict(store.read_responses(spark)) == responses_once == expected(spark)
+
+
+@st.composite
+def fetch_plans(draw):
+    """Random fetches of made-up mail: late earlier messages, re-landings, moves and bad rows."""
+    days = ["2025-03-01T02:00:00", "2025-03-02T02:00:00", "2025-03-03T02:00:00", "2025-03-04T02:00:00"]
+    by_fetch, slot = {}, {}
+    for i in range(draw(st.integers(min_value=1, max_value=14))):
+        mid = f"g{i}"
+        minute = draw(st.integers(min_value=0, max_value=3 * 24 * 60))
+        at = dt.datetime(2025, 2, 27) + dt.timedelta(minutes=minute)
+        text = at.strftime("%Y-%m-%dT%H:%M:%SZ") if draw(st.integers(0, 9)) else "soon"
+        conv = draw(st.sampled_from(["X", "Y", "Z", "Q"]))
+        sender = draw(st.sampled_from(["a@example.com", "b@example.com", "c@example.com"]))
+        for fetched in draw(st.lists(st.sampled_from(days), min_size=1, max_size=3, unique=True)):
+            folder = draw(st.sampled_from([ROOT, SUPPORT]))
+            pos = slot.get((fetched, folder), 0)
+            slot[(fetched, folder)] = pos + 1
+            by_fetch.setdefault(fetched, []).append(
+                landing(mid, text, folder_id=folder, fetched=fetched, pos=pos, conv=conv, addr=sender)
+            )
+    return by_fetch
+
+
+@settings(max_examples=12, deadline=None, suppress_health_check=list(HealthCheck))
+@given(fetch_plans())
+def test_one_batch_of_many_fetches_equals_the_replay(spark, by_fetch):
+    import tempfile
+
+    from tidemark.plans.jobs import watched_folder_rows
+    from tidemark.streaming.ingest import ingest_batch
+
+    store = seeded(spark, tempfile.mkdtemp(prefix="run-", dir="/tmp") + "/store")
+    rows = watched_folder_rows(directory_df(spark), watched_df(spark, WATCHED))
+    ingest_batch(landed_df(spark, [r for rs in by_fetch.values() for r in rs]), 0, rows, store)
+    emails, responses = stored_tables(spark)
+    want = replay([tuple(r) for r in emails.collect()], [tuple(r) for r in responses.collect()], by_fetch)
+    assert as_dict(store.read_responses(spark)) == want
