@@ -208,16 +208,21 @@ def daily_new_threads(emails: DataFrame, responses: DataFrame) -> DataFrame:
     )
 
 
-def touched_thread_times(emails: DataFrame, touched: DataFrame, limit: int = BROADCAST_KEY_LIMIT) -> DataFrame:
+def touched_thread_times(
+    emails: DataFrame, touched: DataFrame, limit: int = BROADCAST_KEY_LIMIT, small: bool | None = None
+) -> DataFrame:
     """Fresh response times of the threads named in ``touched`` (a ``thread_id`` column).
 
     A touched set of proven small size is broadcast: only those threads'
     messages are read past the scan, and the first-two limit still runs
     map-side before the shuffle.  Beyond the bound every thread's time is
     computed (skew-safe), checkpointed to cut the plan, then filtered.
+    ``small`` passes an outcome of the size check already made by the caller.
     """
     threads = distinct_keys(touched, "thread_id")
-    if key_count_within(threads, limit):
+    if small is None:
+        small = key_count_within(threads, limit)
+    if small:
         return thread_response_times(emails.join(F.broadcast(threads), "thread_id", "left_semi"))
     every = thread_response_times(emails).checkpoint()
     return every.join(threads, "thread_id", "left_semi")

@@ -30,7 +30,11 @@ from tidemark.sources.tables import PAGE_TEXT, explode_pages
 
 
 def senders_at_addition(
-    emails: DataFrame, new_rows: DataFrame, touches: DataFrame, limit: int = BROADCAST_KEY_LIMIT
+    emails: DataFrame,
+    new_rows: DataFrame,
+    touches: DataFrame,
+    limit: int = BROADCAST_KEY_LIMIT,
+    small: bool | None = None,
 ) -> DataFrame:
     """Sender and folder of each touched thread's first message when the thread was added.
 
@@ -40,7 +44,8 @@ def senders_at_addition(
     """
     first_touch = touches.groupBy("thread_id").agg(F.min("fetched_at").alias("_t_min"))
     # One size check covers every per-thread table below (one row per touched thread at most).
-    small = key_count_within(first_touch.select("thread_id"), limit)
+    if small is None:
+        small = key_count_within(first_touch.select("thread_id"), limit)
     per_thread = F.broadcast if small else (lambda df: df)
     msgs = emails.join(per_thread(first_touch.select("thread_id")), "thread_id", "left_semi").join(
         new_rows.select("email_id", F.col("fetched_at").alias("_arrival")), "email_id", "left"
@@ -72,9 +77,11 @@ def refresh_touched(spark: SparkSession, store: MailStore, flat: DataFrame, new_
     touches = flat.where(F.col("thread_id").isNotNull()).select("thread_id", "fetched_at").distinct()
     emails = store.read_emails(spark)
     stored = store.read_responses(spark)
-    fresh = th.touched_thread_times(emails, touches)
+    # one size check for every per-thread table of this batch (the unstored ones are a subset)
+    small = key_count_within(touches.select("thread_id").distinct())
+    fresh = th.touched_thread_times(emails, touches, small=small)
     unstored = touches.join(stored.select("thread_id"), "thread_id", "left_anti")
-    at_add = senders_at_addition(emails, new_rows, unstored)
+    at_add = senders_at_addition(emails, new_rows, unstored, small=small)
     fresh_as_added = fresh.join(at_add.withColumn("_added", F.lit(True)), "thread_id", "left").fillna(
         {"_added": False}
     ).select(
