@@ -28,7 +28,7 @@ def test_keep_keys_matches_a_plain_semi_join(spark):
 def test_senders_at_addition_paths_agree(spark):
     import datetime as dt
 
-    from tidemark.streaming.ingest import senders_at_addition
+    from tidemark.operators.threads import senders_at_addition
 
     emails = emails_df(
         spark,

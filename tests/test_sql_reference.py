@@ -16,6 +16,10 @@ CASES = {
     "next_response_table": (ingest.next_response_table, ingest_sql.NEXT_RESPONSE_TABLE_SQL),
     "daily_next_response_table": (ingest.daily_next_response_table, ingest_sql.DAILY_NEXT_RESPONSE_TABLE_SQL),
     "upsert_responses": (ingest.upsert_responses, ingest_sql.UPSERT_RESPONSES_SQL),
+    "incremental_response_table": (
+        ingest.incremental_response_table,
+        ingest_sql.INCREMENTAL_RESPONSE_TABLE_SQL,
+    ),
     "scan_support_emails": (ingest.scan_support_emails, ingest_sql.SCAN_SUPPORT_EMAILS_SQL),
     "scan_responses": (ingest.scan_responses, ingest_sql.SCAN_RESPONSES_SQL),
     "reject_summary": (ingest.reject_summary, ingest_sql.REJECT_SUMMARY_SQL),

@@ -9,6 +9,7 @@ from tidemark.operators import threads as th
 from tidemark.operators.folders import resolve_folders as _resolve
 from tidemark.operators.folders import require_resolved
 from tidemark.plans.tables import MailTables
+from tidemark.schemas import EMAIL_COLUMNS
 from tidemark.sources import tables as src
 
 
@@ -80,6 +81,15 @@ def daily_next_response_table(spark: SparkSession, tables_dir: str) -> DataFrame
     return th.upsert_responses(t.responses, th.thread_response_times(emails))
 
 
+def incremental_response_table(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The response table after loading every landing fetch by fetch, refreshing touched threads."""
+    t = MailTables(spark, tables_dir)
+    flat = _flat(t)
+    new_rows = ld.new_first_landings(flat, t.emails).select(*EMAIL_COLUMNS, "fetched_at")
+    emails = ld.next_email_table(t.emails, new_rows)
+    return th.incremental_responses(emails, t.responses, flat, new_rows)
+
+
 def scan_emails(spark: SparkSession, tables_dir: str, folder: str | None = None) -> DataFrame:
     """The stored email table, one folder by exact name (None or '' for all)."""
     return src.scan_emails(MailTables(spark, tables_dir).emails, folder)

@@ -260,3 +260,54 @@ WHERE f.folder IS DISTINCT FROM l.folder
 GROUP BY 1, 2
 """
 )
+
+# The response table after loading the landings fetch by fetch, refreshing the threads each
+# fetch touches: seconds come from the final email table; a thread first added by a fetch keeps
+# the sender and folder of its first message as of that fetch (the arrival of its second
+# message, or its first touch if it already had two stored messages).
+INCREMENTAL_RESPONSE_TABLE_SQL = (
+    LANDED_CTES
+    + f"""
+, arrivals AS (SELECT email_id, fetched_at AS arrival FROM appended),
+touches AS (SELECT DISTINCT thread_id, fetched_at FROM flat WHERE thread_id IS NOT NULL),
+touched AS (SELECT DISTINCT thread_id FROM touches),
+unstored AS (
+    SELECT t.thread_id, min(t.fetched_at) AS t_min FROM touches t
+    WHERE NOT EXISTS (SELECT 1 FROM response_store r WHERE r.thread_id = t.thread_id)
+    GROUP BY t.thread_id
+),
+msgs AS (
+    SELECT e.*, a.arrival FROM next_emails e
+    JOIN unstored u ON e.thread_id = u.thread_id
+    LEFT JOIN arrivals a ON a.email_id = e.email_id
+),
+second_arrival AS (
+    SELECT thread_id, arrival AS a2 FROM (
+        SELECT thread_id, arrival,
+               row_number() OVER (PARTITION BY thread_id ORDER BY arrival ASC NULLS FIRST, email_id) AS rn
+        FROM msgs) WHERE rn = 2
+),
+added AS (
+    SELECT s.thread_id, coalesce(s.a2, u.t_min) AS added_at
+    FROM second_arrival s JOIN unstored u ON s.thread_id = u.thread_id
+),
+at_add AS (
+    SELECT thread_id, from_email, folder FROM (
+        SELECT m.thread_id, m.from_email, m.folder,
+               row_number() OVER (PARTITION BY m.thread_id
+                                  ORDER BY m.full_received_datetime ASC NULLS LAST, m.email_id) AS rn
+        FROM msgs m JOIN added a ON m.thread_id = a.thread_id
+        WHERE m.arrival IS NULL OR m.arrival <= a.added_at) WHERE rn = 1
+),
+fresh_all AS ({fresh_times('next_emails')}),
+fresh AS (
+    SELECT f.thread_id,
+           CASE WHEN aa.thread_id IS NOT NULL THEN aa.from_email ELSE f.from_email END AS from_email,
+           CASE WHEN aa.thread_id IS NOT NULL THEN aa.folder ELSE f.folder END AS folder,
+           f.response_time_seconds
+    FROM fresh_all f JOIN touched t ON f.thread_id = t.thread_id
+    LEFT JOIN at_add aa ON aa.thread_id = f.thread_id
+)
+"""
+    + upserted("fresh")
+)

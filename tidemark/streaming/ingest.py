@@ -15,13 +15,11 @@ message, or the batch's first touch of a thread that already had two.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Row, SparkSession, Window
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from tidemark.operators import landing as ld
 from tidemark.operators import threads as th
-from tidemark.operators.keys import BROADCAST_KEY_LIMIT, key_count_within
 from tidemark.plans.jobs import load_validated, watched_folder_rows
 from tidemark.schemas import LANDED
 from tidemark.session import use_utc
@@ -29,68 +27,10 @@ from tidemark.sources.store import MailStore, stream_source_path
 from tidemark.sources.tables import PAGE_TEXT, explode_pages
 
 
-def senders_at_addition(
-    emails: DataFrame,
-    new_rows: DataFrame,
-    touches: DataFrame,
-    limit: int = BROADCAST_KEY_LIMIT,
-    small: bool | None = None,
-) -> DataFrame:
-    """Sender and folder of each touched thread's first message when the thread was added.
-
-    ``new_rows`` are this batch's new messages with the ``fetched_at`` they
-    arrived in; every other message of ``emails`` was there before the batch.
-    ``touches`` holds (thread_id, fetched_at) of the batch's accepted rows.
-    """
-    first_touch = touches.groupBy("thread_id").agg(F.min("fetched_at").alias("_t_min"))
-    # One size check covers every per-thread table below (one row per touched thread at most).
-    if small is None:
-        small = key_count_within(first_touch.select("thread_id"), limit)
-    per_thread = F.broadcast if small else (lambda df: df)
-    msgs = emails.join(per_thread(first_touch.select("thread_id")), "thread_id", "left_semi").join(
-        new_rows.select("email_id", F.col("fetched_at").alias("_arrival")), "email_id", "left"
-    )
-    # Second arrival per thread; messages stored before the batch (NULL) come first.
-    w_arrival = Window.partitionBy("thread_id").orderBy(F.col("_arrival").asc_nulls_first(), "email_id")
-    second = (
-        msgs.select("thread_id", "email_id", "_arrival")
-        .withColumn("_n", F.row_number().over(w_arrival))
-        .where(F.col("_n") == 2)
-        .select("thread_id", F.col("_arrival").alias("_a2"))
-    )
-    added_at = second.join(first_touch, "thread_id").select(
-        "thread_id", F.coalesce(F.col("_a2"), F.col("_t_min")).alias("_added_at")
-    )
-    present = msgs.join(per_thread(added_at), "thread_id").where(
-        F.col("_arrival").isNull() | (F.col("_arrival") <= F.col("_added_at"))
-    )
-    w_first = Window.partitionBy("thread_id").orderBy(*th.thread_order())
-    return (
-        present.withColumn("_n", F.row_number().over(w_first))
-        .where(F.col("_n") == 1)
-        .select("thread_id", F.col("from_email").alias("_add_from"), F.col("folder").alias("_add_folder"))
-    )
-
-
 def refresh_touched(spark: SparkSession, store: MailStore, flat: DataFrame, new_rows: DataFrame) -> None:
     """Publish the next response table after one batch (see the module notes)."""
-    touches = flat.where(F.col("thread_id").isNotNull()).select("thread_id", "fetched_at").distinct()
-    emails = store.read_emails(spark)
-    stored = store.read_responses(spark)
-    # one size check for every per-thread table of this batch (the unstored ones are a subset)
-    small = key_count_within(touches.select("thread_id").distinct())
-    fresh = th.touched_thread_times(emails, touches, small=small)
-    unstored = touches.join(stored.select("thread_id"), "thread_id", "left_anti")
-    at_add = senders_at_addition(emails, new_rows, unstored, small=small)
-    fresh_as_added = fresh.join(at_add.withColumn("_added", F.lit(True)), "thread_id", "left").fillna(
-        {"_added": False}
-    ).select(
-        "thread_id",
-        F.when(F.col("_added"), F.col("_add_from")).otherwise(F.col("from_email")).alias("from_email"),
-        F.when(F.col("_added"), F.col("_add_folder")).otherwise(F.col("folder")).alias("folder"),
-        "response_time_seconds",
-    )
-    store.write_responses(th.upsert_responses(stored, fresh_as_added))
+    nxt = th.incremental_responses(store.read_emails(spark), store.read_responses(spark), flat, new_rows)
+    store.write_responses(nxt)
 
 
 def ingest_batch(
