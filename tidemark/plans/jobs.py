@@ -131,10 +131,15 @@ def daily_mail_etl(
     return loaded, refreshed
 
 
-def publish_decisions(spark: SparkSession, staged: DataFrame, store: MailStore) -> None:
-    """Append staged decisions whose id is not stored yet (exactly one decision per id)."""
-    unpublished = staged.join(store.read_decisions(spark).select("id"), "id", "left_anti")
-    unpublished.select(*[f.name for f in DECISION.fields]).write.mode("append").parquet(store.decisions)
+def publish_decisions(spark: SparkSession, staged: DataFrame, store: MailStore, retried: bool = True) -> None:
+    """Append staged decisions whose id is not stored yet (exactly one decision per id).
+
+    Freshly staged decisions were computed against the stored ones, so only a
+    retried stage (which may have been published in part) needs the anti join.
+    """
+    if retried:
+        staged = staged.join(store.read_decisions(spark).select("id"), "id", "left_anti")
+    staged.select(*[f.name for f in DECISION.fields]).write.mode("append").parquet(store.decisions)
 
 
 def queue_outbox(spark: SparkSession, store: MailStore, forward_to: str) -> DataFrame:
@@ -177,8 +182,8 @@ def run_triage(
     decisions = tr.triage_decisions(
         todo, read_reference_sheet(sheet), allowed_domains, model
     ).withColumn("decided_at", F.current_timestamp())
-    staged = stage(decisions, store.run_path("decisions", run_id))
-    publish_decisions(spark, staged, store)
+    staged, retried = stage_once(decisions, store.run_path("decisions", run_id))
+    publish_decisions(spark, staged, store, retried)
     outbox = queue_outbox(spark, store, forward_to)
     handled = store.read_decisions(spark).select("id").unionByName(
         log.select(F.col("message_id").alias("id"))

@@ -16,7 +16,7 @@ from tidemark.operators.model import Model
 from tidemark.plans.jobs import mark_handled_read, publish_decisions, queue_outbox
 from tidemark.schemas import DEFAULT_ALLOWED_DOMAINS, LANDED
 from tidemark.session import use_utc
-from tidemark.sources.store import MailStore, stage, stream_source_path
+from tidemark.sources.store import MailStore, stage_once, stream_source_path
 from tidemark.sources.tables import read_reference_sheet
 
 
@@ -46,8 +46,8 @@ def triage_batch(
     decisions = tr.triage_decisions(todo, sheet, allowed_domains, model).withColumn(
         "decided_at", F.current_timestamp()
     )
-    staged = stage(decisions, store.run_path("decisions", f"batch-{batch_id:010d}"))
-    publish_decisions(spark, staged, store)
+    staged, retried = stage_once(decisions, store.run_path("decisions", f"batch-{batch_id:010d}"))
+    publish_decisions(spark, staged, store, retried)
     queue_outbox(spark, store, forward_to)
     mark_handled_read(spark, batch, staged.select("id"), store, f"batch-{batch_id:010d}")
     candidates.unpersist()
