@@ -20,6 +20,7 @@ MODULES = ("ingest", "report", "triage")
 
 
 def resolve(name: str):
+    """The query function named ``<module>.<function>``; exits with a message if unknown."""
     module, _, function = name.partition(".")
     if module not in MODULES or not function or function.startswith("_"):
         raise SystemExit(f"query must be <{'|'.join(MODULES)}>.<function>, got {name!r}")
@@ -42,6 +43,7 @@ def available() -> list[tuple[str, str]]:
 
 
 def main(argv: list[str] | None = None) -> None:
+    """Parse the command line, run the query and show or write its result."""
     parser = argparse.ArgumentParser(prog="python -m tidemark", description=__doc__.split("\n\n")[0])
     parser.add_argument("query", nargs="?", help="<module>.<function>, e.g. report.folder_summary")
     parser.add_argument("tables_dir", nargs="?", help="folder holding the mailbox tables")

@@ -10,6 +10,7 @@ BROADCAST_KEY_LIMIT = 2_000_000
 
 
 def distinct_keys(keys: DataFrame, key: str) -> DataFrame:
+    """The distinct non-NULL values of ``key``."""
     return keys.select(key).where(F.col(key).isNotNull()).distinct()
 
 

@@ -58,12 +58,15 @@ REPLY_PROMPT = (
 
 
 def classify_prompt(body: Column) -> Column:
+    """The question asking a model for the support domain of a body."""
     return F.format_string(CLASSIFY_PROMPT, F.coalesce(body, F.lit("")))
 
 
 def extract_prompt(body: Column) -> Column:
+    """The question asking a model for the shipment entity of a body."""
     return F.format_string(EXTRACT_PROMPT, F.coalesce(body, F.lit("")))
 
 
 def reply_prompt(sheet_row: Column) -> Column:
+    """The request asking a model for a reply written from a sheet row."""
     return F.format_string(REPLY_PROMPT, F.to_json(sheet_row, {"ignoreNullFields": "false"}))

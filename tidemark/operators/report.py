@@ -160,10 +160,12 @@ def distinct_folders(emails: DataFrame) -> DataFrame:
 
 
 def volume_by_date_folder(windowed: DataFrame) -> DataFrame:
+    """Messages per day and folder of the windowed email rows."""
     return windowed.groupBy("received_date", "folder").agg(F.count(F.lit(1)).alias("email_count"))
 
 
 def volume_by_date(windowed: DataFrame) -> DataFrame:
+    """Messages per day of the windowed email rows."""
     return windowed.groupBy("received_date").agg(F.count(F.lit(1)).alias("email_count"))
 
 

@@ -303,6 +303,7 @@ def incremental_responses(
 
 
 def response_columns(df: DataFrame) -> DataFrame:
+    """The response-table columns, in table order."""
     return df.select(*RESPONSE_COLUMNS)
 
 

@@ -208,10 +208,12 @@ def automation_totals(decisions: DataFrame) -> DataFrame:
 
 
 def domain_breakdown(decisions: DataFrame) -> DataFrame:
+    """Handled messages per domain (every decision counts)."""
     return decisions.groupBy("domain").agg(F.count(F.lit(1)).alias("email_count"))
 
 
 def domain_action_counts(decisions: DataFrame) -> DataFrame:
+    """Handled messages per domain and action (every decision counts)."""
     return decisions.groupBy("domain", "action").agg(F.count(F.lit(1)).alias("email_count"))
 
 

@@ -29,6 +29,7 @@ from tidemark.sources.tables import read_reference_sheet
 
 
 def new_run_id() -> str:
+    """A unique id for one job run."""
     return uuid.uuid4().hex
 
 

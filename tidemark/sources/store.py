@@ -33,6 +33,7 @@ def _jvm_fs(spark: SparkSession, path: str):
 
 
 def path_exists(spark: SparkSession, path: str) -> bool:
+    """True when ``path`` exists on the cluster's file system."""
     fs, p = _jvm_fs(spark, path)
     return bool(fs.exists(p))
 
@@ -43,6 +44,7 @@ def committed(spark: SparkSession, path: str) -> bool:
 
 
 def list_children(spark: SparkSession, path: str) -> list[str]:
+    """Names of the entries directly under ``path`` (none if it is missing)."""
     fs, p = _jvm_fs(spark, path)
     if not fs.exists(p):
         return []

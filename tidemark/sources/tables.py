@@ -20,6 +20,7 @@ from tidemark.schemas import BODY, EMAIL, EMAIL_COLUMNS, LANDED, RESPONSE, SENDE
 
 
 def table_path(tables_dir: str, name: str) -> str:
+    """Path of the Parquet table ``name`` in a tables folder."""
     return f"{tables_dir.rstrip('/')}/{name}.parquet"
 
 
