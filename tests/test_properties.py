@@ -91,3 +91,43 @@ def test_refreshing_twice_equals_refreshing_once(spark, data):
     twice = th.upsert_responses(once, fresh)
     assert sorted(tuple(r) for r in once.collect()) == sorted(tuple(r) for r in twice.collect())
     assert th.response_changes(once, fresh).count() == 0
+
+
+@st.composite
+def decision_log(draw):
+    rows = []
+    for i in range(draw(st.integers(min_value=0, max_value=30))):
+        rows.append(
+            (
+                i,
+                f"m{draw(st.integers(0, 8))}",
+                BASE + dt.timedelta(hours=draw(st.integers(0, 24 * 20))),
+                draw(st.sampled_from(["Track and Trace", "Vessel Schedule", "Customs", "Invoice", "Other"])),
+                draw(st.sampled_from(["automated", "forwarded", "retried"])),
+                "matched",
+                None,
+                None,
+            )
+        )
+    return rows
+
+
+@SETTINGS
+@given(decision_log())
+def test_counters_agree_with_the_domain_breakdown(spark, rows):
+    from tidemark.operators import triage as tr
+
+    log = spark.createDataFrame(
+        rows,
+        "log_id bigint, message_id string, decided_at timestamp, domain string, action string, "
+        "reason string, entity_id string, sheet_row_no bigint",
+    )
+    totals = tr.automation_totals(log).first()
+    by_domain = sum(r.email_count for r in tr.domain_breakdown(log).collect())
+    known = sum(1 for r in rows if r[4] in ("automated", "forwarded"))
+    assert totals.automated + totals.forwarded == known
+    assert by_domain == len(rows)
+    daily = tr.automation_rate_by_day(log).collect()
+    assert sum(r.automated + r.forwarded for r in daily) == known
+    for r in daily:
+        assert r.automation_rate_pct is None or 0.0 <= r.automation_rate_pct <= 100.0
