@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidemark.llm import line_dedup, mixing
+from tidemark.llm import bloom_lm, decontamination, licenses, line_dedup, mixing, token_counts, toxicity
 from tidemark.sources.tables import read_table
 
 
@@ -23,3 +25,45 @@ def dedup_document_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     return line_dedup.dedup_lines(docs).select(
         "row.doc_id", "n_lines", "n_dropped", F.sha2(F.coalesce("row.text", F.lit("")), 256).alias("kept_sha256")
     )
+
+
+def _id_remainder(n: int):
+    """Remainder of a document's hashed id, by which rows are held out from training."""
+    return F.crc32(F.col("doc_id").cast("string")) % n
+
+
+def score_toxicity(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Toxicity of each whole document; a third of them, by hashed id, never trains the model."""
+    docs = read_table(spark, tables_dir, "documents").select("doc_id", "text")
+    labels = read_table(spark, tables_dir, "labels").where(_id_remainder(3) != 1)
+    model = toxicity.fit_toxicity(docs, labels)
+    scored = docs.select(
+        "doc_id", F.coalesce(_id_remainder(3) == 1, F.lit(False)).alias("held_out"), toxicity.toxicity_score(model, F.col("text")).alias("score")
+    )
+    return scored.withColumn("predicted", (F.col("score") >= 0.7).cast("int"))
+
+
+def score_language_model(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Log-probability of each whole document under a model of nine tenths of them."""
+    return bloom_lm.score_texts(read_table(spark, tables_dir, "documents"), _id_remainder(10) == 0)
+
+
+def find_benchmark_leaks(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Documents that hold a benchmark item, in order or rearranged."""
+    docs = read_table(spark, tables_dir, "documents").select("doc_id", "text")
+    return decontamination.find_leaks(docs, read_table(spark, tables_dir, "benchmark"))
+
+
+def count_document_tokens(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Tokens of each whole document under a public vocabulary of 32,000 pieces.
+
+    The environment variable TOKENIZER_DIR names the folder of the vocabulary.
+    """
+    counter = token_counts.UnigramCounter.from_sentencepiece(os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"))
+    docs = read_table(spark, tables_dir, "documents")
+    return docs.select("doc_id", token_counts.token_count(counter, F.col("text")).alias("n_tokens"))
+
+
+def scan_document_licenses(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Licence phrases and notices in each whole document."""
+    return licenses.scan_licenses(read_table(spark, tables_dir, "documents").select("doc_id", "text"))
