@@ -7,7 +7,17 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidemark.llm import bloom_lm, decontamination, licenses, line_dedup, mixing, token_counts, toxicity
+from tidemark.llm import (
+    bloom_lm,
+    chosen_path,
+    cover_tree,
+    decontamination,
+    licenses,
+    line_dedup,
+    mixing,
+    token_counts,
+    toxicity,
+)
 from tidemark.sources.tables import read_table
 
 
@@ -67,3 +77,13 @@ def count_document_tokens(spark: SparkSession, tables_dir: str) -> DataFrame:
 def scan_document_licenses(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Licence phrases and notices in each whole document."""
     return licenses.scan_licenses(read_table(spark, tables_dir, "documents").select("doc_id", "text"))
+
+
+def find_near_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Class of near-duplicate texts of each document, and how many documents it links with."""
+    return chosen_path.near_duplicates(read_table(spark, tables_dir, "documents"))
+
+
+def find_near_embeddings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Group of near-equal vectors of each embedding, whatever their labels."""
+    return cover_tree.near_vectors(read_table(spark, tables_dir, "embeddings"))
