@@ -86,10 +86,9 @@ def write_fetch(spark, landing_dir, name, rows):
     landed_df(spark, rows).coalesce(1).write.parquet(f"{landing_dir}/{name}")
 
 
-def run_ingest(spark, store, landing_dir, checkpoint, per_file=None):
+def run_ingest(spark, store, landing_dir, checkpoint):
     q = start_mail_ingest(
         spark, f"{landing_dir}/*", directory_df(spark), watched_df(spark, WATCHED), store, checkpoint,
-        max_files_per_trigger=per_file,
     )
     q.awaitTermination()
 
@@ -118,10 +117,10 @@ def test_stream_one_file_per_fetch_with_restart_equals_replay(spark, scratch):
     landing_dir, ckpt = f"{scratch}/landing", f"{scratch}/ckpt"
     items = sorted(fetches().items())
     write_fetch(spark, landing_dir, "b1", items[0][1])
-    run_ingest(spark, store, landing_dir, ckpt, per_file=1)
+    run_ingest(spark, store, landing_dir, ckpt)
     for i, (_, rows) in enumerate(items[1:], start=2):
         write_fetch(spark, landing_dir, f"b{i}", rows)
-    run_ingest(spark, store, landing_dir, ckpt, per_file=1)
+    run_ingest(spark, store, landing_dir, ckpt)
     got = as_dict(store.read_responses(spark))
     assert got == expected(spark)
     # thread X was added at the second fetch: sender and folder stay, seconds follow the late message
@@ -134,6 +133,38 @@ def test_stream_one_file_per_fetch_with_restart_equals_replay(spark, scratch):
     assert as_dict(store.read_responses(spark)) == got
 
 
+def test_new_checkpoint_on_the_same_store_loads_and_quarantines_new_mail(spark, scratch):
+    store = MailStore(f"{scratch}/store")
+    write_fetch(spark, f"{scratch}/first", "a", [landing("m1")])
+    run_ingest(spark, store, f"{scratch}/first", f"{scratch}/ckpt1")
+    write_fetch(spark, f"{scratch}/second", "a", [landing("m2"), landing("late", received="soon", pos=1)])
+    run_ingest(spark, store, f"{scratch}/second", f"{scratch}/ckpt2")
+    assert sorted(r.email_id for r in store.read_emails(spark).collect()) == ["m1", "m2"]
+    assert spark.read.parquet(store.quarantine).where("id = 'late'").count() == 1
+
+
+def test_one_fetch_in_two_files_equals_the_daily_load(spark, scratch):
+    rows = [landing("m1", folder_id="fs"), landing("m1", folder_id="root")]
+    store = MailStore(f"{scratch}/store")
+    for name, row in zip("ab", rows):
+        write_fetch(spark, f"{scratch}/landing", name, [row])
+    run_ingest(spark, store, f"{scratch}/landing", f"{scratch}/ckpt")
+    loaded = jobs.load_landed_mail(
+        spark, landed_df(spark, rows), directory_df(spark), watched_df(spark, WATCHED), MailStore(f"{scratch}/daily")
+    )
+    assert store.read_emails(spark).collect() == loaded.emails.collect()
+
+
+def test_reused_run_id_loads_what_the_first_run_lacked(spark, scratch):
+    store = MailStore(f"{scratch}/store")
+    args = (directory_df(spark), watched_df(spark, WATCHED), store, "monday")
+    jobs.daily_mail_etl(spark, landed_df(spark, [landing("m1")]), *args)
+    more = [landing("m1"), landing("m2", received="2025-03-01T11:00:00Z", pos=1)]
+    loaded, refreshed = jobs.daily_mail_etl(spark, landed_df(spark, more), *args)
+    assert sorted(r.email_id for r in loaded.emails.collect()) == ["m1", "m2"]
+    assert refreshed.responses.count() == 1
+
+
 def test_stream_all_fetches_in_one_batch_equals_replay(spark, scratch):
     store = seeded(spark, f"{scratch}/store")
     landing_dir = f"{scratch}/landing"
@@ -243,10 +274,10 @@ def test_retried_micro_batch_changes_nothing(spark, scratch):
     store = seeded(spark, f"{scratch}/store")
     rows = watched_folder_rows(directory_df(spark), watched_df(spark, WATCHED))
     batch = landed_df(spark, [r for rs in fetches().values() for r in rs])
-    ingest_batch(batch, 7, rows, store)
+    ingest_batch(batch, "batch-7", rows, store)
     emails_once = sorted(tuple(r) for r in store.read_emails(spark).collect())
     responses_once = as_dict(store.read_responses(spark))
-    ingest_batch(batch, 7, rows, store)
+    ingest_batch(batch, "batch-7", rows, store)
     assert sorted(tuple(r) for r in store.read_emails(spark).collect()) == emails_once
     assert as_dict(store.read_responses(spark)) == responses_once == expected(spark)
 
@@ -283,7 +314,7 @@ def test_one_batch_of_many_fetches_equals_the_replay(spark, by_fetch):
 
     store = seeded(spark, tempfile.mkdtemp(prefix="run-", dir="/tmp") + "/store")
     rows = watched_folder_rows(directory_df(spark), watched_df(spark, WATCHED))
-    ingest_batch(landed_df(spark, [r for rs in by_fetch.values() for r in rs]), 0, rows, store)
+    ingest_batch(landed_df(spark, [r for rs in by_fetch.values() for r in rs]), "batch-0", rows, store)
     emails, responses = stored_tables(spark)
     want = replay([tuple(r) for r in emails.collect()], [tuple(r) for r in responses.collect()], by_fetch)
     assert as_dict(store.read_responses(spark)) == want

@@ -5,27 +5,24 @@ from tidemark.operators import threads as th
 from tidemark.operators.keys import keep_keys
 
 
-def test_both_paths_of_the_touched_refresh_agree(spark):
+def test_touched_refresh_covers_the_named_threads(spark):
     emails = emails_df(
         spark,
         [email(f"m{i}", f"T{i % 3}", f"2025-03-01T10:{i:02d}:00") for i in range(12)]
         + [email("n", None, "2025-03-01T10:00:00")],
     )
     touched = spark.createDataFrame([("T0",), ("T2",), ("T2",), (None,)], "thread_id string")
-    small = th.touched_thread_times(emails, touched)
-    large = th.touched_thread_times(emails, touched, limit=1)
-    rows = lambda df: sorted(tuple(r) for r in df.collect())
-    assert rows(small) == rows(large)
-    assert {r.thread_id for r in small.collect()} == {"T0", "T2"}
+    times = th.touched_thread_times(emails, touched)
+    assert sorted((r.thread_id, r.response_time_seconds) for r in times.collect()) == [("T0", 180.0), ("T2", 180.0)]
 
 
 def test_keep_keys_matches_a_plain_semi_join(spark):
     df = spark.range(100).withColumn("k", (F.col("id") % 7).cast("string"))
     keys = spark.createDataFrame([("1",), ("3",), ("3",)], "k string")
-    assert keep_keys(df, keys, "k").count() == keep_keys(df, keys, "k", limit=0).count() == 29
+    assert keep_keys(df, keys, "k").count() == 29
 
 
-def test_senders_at_addition_paths_agree(spark):
+def test_senders_at_addition(spark):
     import datetime as dt
 
     from tidemark.operators.threads import senders_at_addition
@@ -47,7 +44,6 @@ def test_senders_at_addition_paths_agree(spark):
     touches = spark.createDataFrame(
         [("X", f1), ("X", f2), ("X", f3), ("Y", f1), ("Y", f2)], "thread_id string, fetched_at timestamp"
     )
-    small = sorted(tuple(r) for r in senders_at_addition(emails, new_rows, touches).collect())
-    large = sorted(tuple(r) for r in senders_at_addition(emails, new_rows, touches, limit=0).collect())
+    added = sorted(tuple(r) for r in senders_at_addition(emails, new_rows, touches).collect())
     # X was added at f2 from {a, b}: a is first; Y (d stored before) was added at f2 from {d, e}: e
-    assert small == large == [("X", "a@x", "Inbox"), ("Y", "e@x", "Inbox")]
+    assert added == [("X", "a@x", "Inbox"), ("Y", "e@x", "Inbox")]

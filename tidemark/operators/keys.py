@@ -1,32 +1,20 @@
-"""Filtering rows by a set of keys, broadcasting the set only when its size is known to be small."""
+"""Filtering rows by a set of keys."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# Key sets up to this many keys are broadcast (a few tens of MB of ids).
-BROADCAST_KEY_LIMIT = 2_000_000
-
 
 def distinct_keys(keys: DataFrame, key: str) -> DataFrame:
     """The distinct non-NULL values of ``key``."""
     return keys.select(key).where(F.col(key).isNotNull()).distinct()
 
 
-def key_count_within(keys: DataFrame, limit: int = BROADCAST_KEY_LIMIT) -> bool:
-    """True when ``keys`` has at most ``limit`` rows (counted, so the bound is proven)."""
-    return keys.limit(limit + 1).count() <= limit
-
-
-def keep_keys(df: DataFrame, keys: DataFrame, key: str, limit: int = BROADCAST_KEY_LIMIT) -> DataFrame:
+def keep_keys(df: DataFrame, keys: DataFrame, key: str) -> DataFrame:
     """Rows of ``df`` whose ``key`` occurs in ``keys``.
 
-    A small key set is broadcast, so the filter runs map-side and keeps the
-    input's partitioning free for the next shuffle; a large one is joined
-    normally.
+    The join carries no hint: adaptive execution broadcasts the keys when their
+    measured size allows it.
     """
-    wanted = distinct_keys(keys, key)
-    if key_count_within(wanted, limit):
-        return df.join(F.broadcast(wanted), key, "left_semi")
-    return df.join(wanted, key, "left_semi")
+    return df.join(distinct_keys(keys, key), key, "left_semi")

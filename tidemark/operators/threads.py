@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tidemark.functions.numeric import seconds_between
-from tidemark.operators.keys import BROADCAST_KEY_LIMIT, distinct_keys, key_count_within
+from tidemark.operators.keys import keep_keys
 from tidemark.schemas import RESPONSE_COLUMNS
 
 def thread_order() -> list[Column]:
@@ -208,33 +208,16 @@ def daily_new_threads(emails: DataFrame, responses: DataFrame) -> DataFrame:
     )
 
 
-def touched_thread_times(
-    emails: DataFrame, touched: DataFrame, limit: int = BROADCAST_KEY_LIMIT, small: bool | None = None
-) -> DataFrame:
+def touched_thread_times(emails: DataFrame, touched: DataFrame) -> DataFrame:
     """Fresh response times of the threads named in ``touched`` (a ``thread_id`` column).
 
-    A touched set of proven small size is broadcast: only those threads'
-    messages are read past the scan, and the first-two limit still runs
-    map-side before the shuffle.  Beyond the bound every thread's time is
-    computed (skew-safe), checkpointed to cut the plan, then filtered.
-    ``small`` passes an outcome of the size check already made by the caller.
+    Every thread is first cut to its two earliest messages, map-side, so no
+    thread is too large for the filter that follows.
     """
-    threads = distinct_keys(touched, "thread_id")
-    if small is None:
-        small = key_count_within(threads, limit)
-    if small:
-        return thread_response_times(emails.join(F.broadcast(threads), "thread_id", "left_semi"))
-    every = thread_response_times(emails).checkpoint()
-    return every.join(threads, "thread_id", "left_semi")
-
-
-def senders_at_addition(
-    emails: DataFrame,
-    new_rows: DataFrame,
-    touches: DataFrame,
-    limit: int = BROADCAST_KEY_LIMIT,
-    small: bool | None = None,
-) -> DataFrame:
+    return keep_keys(thread_response_times(emails), touched, "thread_id")
+
+
+def senders_at_addition(emails: DataFrame, new_rows: DataFrame, touches: DataFrame) -> DataFrame:
     """Sender and folder of each touched thread's first message when the thread was added.
 
     ``new_rows`` are this batch's new messages with the ``fetched_at`` they
@@ -242,11 +225,7 @@ def senders_at_addition(
     ``touches`` holds (thread_id, fetched_at) of the batch's accepted rows.
     """
     first_touch = touches.groupBy("thread_id").agg(F.min("fetched_at").alias("_t_min"))
-    # One size check covers every per-thread table below (one row per touched thread at most).
-    if small is None:
-        small = key_count_within(first_touch.select("thread_id"), limit)
-    per_thread = F.broadcast if small else (lambda df: df)
-    msgs = emails.join(per_thread(first_touch.select("thread_id")), "thread_id", "left_semi").join(
+    msgs = keep_keys(emails, first_touch, "thread_id").join(
         new_rows.select("email_id", F.col("fetched_at").alias("_arrival")), "email_id", "left"
     )
     # Second arrival per thread; messages stored before the batch (NULL) come first.
@@ -260,7 +239,7 @@ def senders_at_addition(
     added_at = second.join(first_touch, "thread_id").select(
         "thread_id", F.coalesce(F.col("_a2"), F.col("_t_min")).alias("_added_at")
     )
-    present = msgs.join(per_thread(added_at), "thread_id").where(
+    present = msgs.join(added_at, "thread_id").where(
         F.col("_arrival").isNull() | (F.col("_arrival") <= F.col("_added_at"))
     )
     w_first = Window.partitionBy("thread_id").orderBy(*thread_order())
@@ -284,11 +263,9 @@ def incremental_responses(
     their values.  The result equals applying the fetches one at a time.
     """
     touches = flat.where(F.col("thread_id").isNotNull()).select("thread_id", "fetched_at").distinct()
-    # one size check for every per-thread table (the unstored threads are a subset)
-    small = key_count_within(touches.select("thread_id").distinct())
-    fresh = touched_thread_times(emails, touches, small=small)
+    fresh = touched_thread_times(emails, touches)
     unstored = touches.join(stored.select("thread_id"), "thread_id", "left_anti")
-    at_add = senders_at_addition(emails, new_rows, unstored, small=small)
+    at_add = senders_at_addition(emails, new_rows, unstored)
     fresh_as_added = (
         fresh.join(at_add.withColumn("_added", F.lit(True)), "thread_id", "left")
         .fillna({"_added": False})
@@ -302,11 +279,6 @@ def incremental_responses(
     return upsert_responses(stored, fresh_as_added)
 
 
-def response_columns(df: DataFrame) -> DataFrame:
-    """The response-table columns, in table order."""
-    return df.select(*RESPONSE_COLUMNS)
-
-
 def thread_concentration(emails: DataFrame, n: int = 20) -> DataFrame:
     """The ``n`` largest threads with the share of their messages sent by their top sender.
 

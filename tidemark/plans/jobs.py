@@ -24,7 +24,7 @@ from tidemark.operators.keys import keep_keys
 from tidemark.operators.model import Model
 from tidemark.schemas import DECISION, DECISION_COLUMNS, DEFAULT_ALLOWED_DOMAINS, EMAIL_COLUMNS
 from tidemark.session import use_utc
-from tidemark.sources.store import MailStore, stage, stage_once
+from tidemark.sources.store import MailStore, stage
 from tidemark.sources.tables import read_reference_sheet
 
 
@@ -48,9 +48,12 @@ class RefreshResult:
 
 @dataclass
 class TriageResult:
+    """What a run decided, queued and marked; the counters cover all stored decisions."""
+
     decisions: DataFrame
     outbox: DataFrame
     flags: DataFrame
+    counters: DataFrame
 
 
 def watched_folder_rows(directory: DataFrame, watched: DataFrame) -> list[Row]:
@@ -73,13 +76,9 @@ def load_validated(
     new_rows = ld.new_first_landings(ld.flatten_messages(validated), stored).select(
         *EMAIL_COLUMNS, "fetched_at"
     )
-    staged, retried = stage_once(new_rows, store.run_path("loads", run_id))
-    if retried:
-        # an earlier attempt may have published part of it already
-        staged_new = staged.join(store.read_emails(spark).select("email_id"), "email_id", "left_anti")
-    else:
-        staged_new = staged
-    store.append_emails(staged_new)
+    staged = stage(new_rows, store.run_path("loads", run_id), "email_id")
+    # an earlier attempt may have published part of it already
+    store.append_emails(staged.join(store.read_emails(spark).select("email_id"), "email_id", "left_anti"))
     return rejected, staged
 
 
@@ -106,12 +105,11 @@ def load_landed_mail(
     )
 
 
-def refresh_response_times(spark: SparkSession, store: MailStore, run_id: str | None = None) -> RefreshResult:
+def refresh_response_times(spark: SparkSession, store: MailStore) -> RefreshResult:
     """Recompute every thread's response time and publish the next response table as a snapshot."""
     use_utc(spark)
-    run_id = run_id or new_run_id()
     stored = store.read_responses(spark)
-    fresh = stage(th.thread_response_times(store.read_emails(spark)), store.run_path("fresh", run_id))
+    fresh = stage(th.thread_response_times(store.read_emails(spark)), store.run_path("fresh", new_run_id()))
     changes = th.response_changes(stored, fresh)
     path = store.write_responses(th.upsert_responses(stored, fresh))
     return RefreshResult(changes=changes, responses=spark.read.parquet(path))
@@ -128,18 +126,13 @@ def daily_mail_etl(
     """The whole daily job: load, then (only after the load succeeded) refresh response times."""
     run_id = run_id or new_run_id()
     loaded = load_landed_mail(spark, landed, directory, watched, store, run_id)
-    refreshed = refresh_response_times(spark, store, run_id)
+    refreshed = refresh_response_times(spark, store)
     return loaded, refreshed
 
 
-def publish_decisions(spark: SparkSession, staged: DataFrame, store: MailStore, retried: bool = True) -> None:
-    """Append staged decisions whose id is not stored yet (exactly one decision per id).
-
-    Freshly staged decisions were computed against the stored ones, so only a
-    retried stage (which may have been published in part) needs the anti join.
-    """
-    if retried:
-        staged = staged.join(store.read_decisions(spark).select("id"), "id", "left_anti")
+def publish_decisions(spark: SparkSession, staged: DataFrame, store: MailStore) -> None:
+    """Append staged decisions whose id is not stored yet (exactly one decision per id)."""
+    staged = staged.join(store.read_decisions(spark).select("id"), "id", "left_anti")
     staged.select(*[f.name for f in DECISION.fields]).write.mode("append").parquet(store.decisions)
 
 
@@ -183,14 +176,15 @@ def run_triage(
     decisions = tr.triage_decisions(
         todo, read_reference_sheet(sheet), allowed_domains, model
     ).withColumn("decided_at", F.current_timestamp())
-    staged, retried = stage_once(decisions, store.run_path("decisions", run_id))
-    publish_decisions(spark, staged, store, retried)
+    staged = stage(decisions, store.run_path("decisions", run_id), "id")
+    publish_decisions(spark, staged, store)
     outbox = queue_outbox(spark, store, forward_to)
     handled = store.read_decisions(spark).select("id").unionByName(
         log.select(F.col("message_id").alias("id"))
     )
     flags = mark_handled_read(spark, landed, handled, store, run_id)
-    return TriageResult(decisions=staged.select(*DECISION_COLUMNS), outbox=outbox, flags=flags)
+    counters = tr.domain_action_counts(store.read_decisions(spark))
+    return TriageResult(decisions=staged.select(*DECISION_COLUMNS), outbox=outbox, flags=flags, counters=counters)
 
 
 def mark_handled_read(
@@ -207,11 +201,7 @@ def mark_handled_read(
         "id", F.lit(True).alias("is_read"), F.current_timestamp().alias("marked_at")
     )
     queued = store.read_flag_updates(spark).select("id")
-    staged, retried = stage_once(updates.join(queued, "id", "left_anti"), store.run_path("read_flags", run_id))
-    if retried:
-        # an earlier attempt may have published part of it already
-        staged_new = staged.join(store.read_flag_updates(spark).select("id"), "id", "left_anti")
-    else:
-        staged_new = staged
-    staged_new.write.mode("append").parquet(store.read_flags)
+    staged = stage(updates.join(queued, "id", "left_anti"), store.run_path("read_flags", run_id), "id")
+    # an earlier attempt may have published part of it already
+    staged.join(store.read_flag_updates(spark).select("id"), "id", "left_anti").write.mode("append").parquet(store.read_flags)
     return staged

@@ -16,6 +16,7 @@ a rerun after a failure find what was already done.
 
 from __future__ import annotations
 
+import json
 import time
 import uuid
 from dataclasses import dataclass
@@ -163,27 +164,29 @@ class MailStore:
         return spark.read.schema(OUTBOX).parquet(self.outbox)
 
 
-def stage_once(df: DataFrame, path: str) -> tuple[DataFrame, bool]:
-    """Write ``df`` once under ``path`` and return it read back (a lineage cut).
+def stage(df: DataFrame, path: str, key: str | None = None) -> DataFrame:
+    """Keep the rows of ``df`` under ``path`` and return all rows kept there (a lineage cut).
 
-    Each attempt writes its own ``attempt=...`` folder; if an earlier attempt
-    already committed one, its rows are reused, so a retried step sees the
-    same change set and nothing is ever deleted.  The flag tells whether an
-    earlier attempt was reused.
+    A step that runs again under the same path first recalls what earlier
+    attempts kept, then adds only rows they lack: those with a new ``key``, or
+    without a key those that differ.  A retried step thus sees the change set
+    it had, and a reused name never hides new rows.  Nothing is deleted.
     """
     spark = df.sparkSession
-    for name in sorted(list_children(spark, path)):
-        candidate = f"{path}/{name}"
-        if name.startswith("attempt=") and committed(spark, candidate):
-            return spark.read.schema(df.schema).parquet(candidate), True
+    attempts = [f"{path}/{name}" for name in sorted(list_children(spark, path)) if name.startswith("attempt=")]
+    attempts = [a for a in attempts if committed(spark, a)]
+    if attempts:
+        kept = spark.read.schema(df.schema).parquet(*attempts)
+        df = df.join(kept.select(key), key, "left_anti").select(*df.columns) if key else df.exceptAll(kept)
     target = f"{path}/attempt={time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
     df.write.mode("errorifexists").parquet(target)
-    return spark.read.schema(df.schema).parquet(target), False
+    return spark.read.schema(df.schema).parquet(*attempts, target)
 
 
-def stage(df: DataFrame, path: str) -> DataFrame:
-    """``stage_once`` without the reuse flag."""
-    return stage_once(df, path)[0]
+def stream_run_name(spark: SparkSession, checkpoint: str, batch_id: int) -> str:
+    """A name for one micro-batch that no stream with another checkpoint shares."""
+    query = json.loads(spark.read.text(f"{checkpoint.rstrip('/')}/metadata").first()[0])["id"]
+    return f"stream-{query}-{batch_id:010d}"
 
 
 def stream_source_path(spark: SparkSession, path: str) -> str:

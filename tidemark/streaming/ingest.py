@@ -23,7 +23,7 @@ from tidemark.operators import threads as th
 from tidemark.plans.jobs import load_validated, watched_folder_rows
 from tidemark.schemas import LANDED
 from tidemark.session import use_utc
-from tidemark.sources.store import MailStore, stream_source_path
+from tidemark.sources.store import MailStore, stream_run_name, stream_source_path
 from tidemark.sources.tables import PAGE_TEXT, explode_pages
 
 
@@ -34,12 +34,11 @@ def refresh_touched(spark: SparkSession, store: MailStore, flat: DataFrame, new_
 
 
 def ingest_batch(
-    batch: DataFrame, batch_id: int, rows: list[Row], store: MailStore, refresh_responses: bool = True
+    batch: DataFrame, run_id: str, rows: list[Row], store: MailStore, refresh_responses: bool = True
 ) -> None:
     """Load one micro-batch of landings and refresh the threads it touches."""
     spark = batch.sparkSession
     use_utc(spark)
-    run_id = f"batch-{batch_id:010d}"
     # several actions read the batch; keep its validated rows (no bodies) for the batch's duration
     validated = ld.validate(ld.read_message_pages(batch, rows)).drop("body").persist()
     try:
@@ -59,7 +58,6 @@ def start_mail_ingest(
     checkpoint: str,
     refresh_responses: bool = True,
     available_now: bool = True,
-    max_files_per_trigger: int | None = None,
     page_files: bool = False,
 ) -> StreamingQuery:
     """Start the ingest stream over landing files.
@@ -68,6 +66,9 @@ def start_mail_ingest(
     ``page_files``, the mail service's JSON page documents under
     ``fetched_at=<ts>/folder_id=<id>/page_no=<n>/`` directories.
 
+    A fetch must appear as a whole: write its files elsewhere and move them in
+    together.  A trigger takes every new file, so no fetch is ever split.
+
     Progress is kept in ``checkpoint``; a restart resumes after the last
     committed batch, and a batch retried after a failure finds its staged
     change set and publishes only what is missing.
@@ -78,15 +79,13 @@ def start_mail_ingest(
         reader = spark.readStream.schema(PAGE_TEXT).option("wholetext", "true")
     else:
         reader = spark.readStream.schema(LANDED)
-    if max_files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     if page_files:
         stream = explode_pages(reader.text(landing_path))
     else:
         stream = reader.parquet(stream_source_path(spark, landing_path))
 
     def per_batch(batch: DataFrame, batch_id: int) -> None:
-        ingest_batch(batch, batch_id, rows, store, refresh_responses)
+        ingest_batch(batch, stream_run_name(spark, checkpoint, batch_id), rows, store, refresh_responses)
 
     writer = stream.writeStream.foreachBatch(per_batch).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")

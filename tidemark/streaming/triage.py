@@ -16,13 +16,13 @@ from tidemark.operators.model import Model
 from tidemark.plans.jobs import mark_handled_read, publish_decisions, queue_outbox
 from tidemark.schemas import DEFAULT_ALLOWED_DOMAINS, LANDED
 from tidemark.session import use_utc
-from tidemark.sources.store import MailStore, stage_once, stream_source_path
+from tidemark.sources.store import MailStore, stage, stream_run_name, stream_source_path
 from tidemark.sources.tables import read_reference_sheet
 
 
 def triage_batch(
     batch: DataFrame,
-    batch_id: int,
+    run_id: str,
     root_id: str,
     sheet_path: str,
     log: DataFrame,
@@ -34,23 +34,22 @@ def triage_batch(
     """Decide the batch's new unread Inbox landings once, store, then queue mail and flags.
 
     The sheet is read again for every batch, so edits to it take effect at
-    the next batch.  Decisions are staged under the batch id before anything
+    the next batch.  Decisions are staged under the batch's run name before anything
     is sent; a retried batch reuses them.
     """
     spark = batch.sparkSession
     use_utc(spark)
-    candidates = mb.project_triage_input(tr.first_candidate_landings(batch, root_id)).persist()
+    candidates = mb.project_triage_input(tr.first_candidate_landings(batch, root_id))
     decided = log.select(F.col("message_id").alias("id")).unionByName(store.read_decisions(spark).select("id"))
     todo = tr.not_yet_decided(candidates, decided)
     sheet = read_reference_sheet(spark.read.parquet(sheet_path))
     decisions = tr.triage_decisions(todo, sheet, allowed_domains, model).withColumn(
         "decided_at", F.current_timestamp()
     )
-    staged, retried = stage_once(decisions, store.run_path("decisions", f"batch-{batch_id:010d}"))
-    publish_decisions(spark, staged, store, retried)
+    staged = stage(decisions, store.run_path("decisions", run_id), "id")
+    publish_decisions(spark, staged, store)
     queue_outbox(spark, store, forward_to)
-    mark_handled_read(spark, batch, staged.select("id"), store, f"batch-{batch_id:010d}")
-    candidates.unpersist()
+    mark_handled_read(spark, batch, staged.select("id"), store, run_id)
 
 
 def start_triage_stream(
@@ -72,7 +71,7 @@ def start_triage_stream(
     stream = spark.readStream.schema(LANDED).parquet(stream_source_path(spark, landing_path))
 
     def per_batch(batch: DataFrame, batch_id: int) -> None:
-        triage_batch(batch, batch_id, root, sheet_path, log, store, forward_to, allowed_domains, model)
+        triage_batch(batch, stream_run_name(spark, checkpoint, batch_id), root, sheet_path, log, store, forward_to, allowed_domains, model)
 
     writer = stream.writeStream.foreachBatch(per_batch).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
