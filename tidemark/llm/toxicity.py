@@ -33,7 +33,7 @@ def ngrams(words: list[bytes], buckets: int) -> tuple[np.ndarray, np.ndarray]:
     word = np.repeat(np.arange(len(words)), sizes)
     found = []
     for n in NGRAM_BYTES:
-        within = np.flatnonzero(word[: len(word) - n + 1] == word[n - 1 :])
+        within = np.flatnonzero(word[: max(0, len(word) - n + 1)] == word[n - 1 :])
         value = np.full(len(within), n, np.uint64)
         for k in range(n):
             value = value * np.uint64(0x100000001B3) + joined[within + k]
@@ -117,12 +117,18 @@ def fit_classifier(
     owner = np.array([i for i, _ in runs], int)
     toxic = [np.flatnonzero(labels[owner]), np.flatnonzero(~labels[owner])]
     toxic, clean = (random.permutation(x)[:most] for x in toxic)
-    grams = ngrams(list(vocabulary), buckets)
-    by_word = _Averages(*grams, len(vocabulary), buckets)
+    # only words of the chosen passages are trained; they are numbered anew
+    chosen = np.concatenate([toxic, clean])
+    used, ids = np.unique(np.concatenate([runs[i][1] for i in chosen]), return_inverse=True)
+    ids = np.split(ids, np.cumsum([len(runs[i][1]) for i in chosen])[:-1])
+    runs = dict(zip(chosen.tolist(), ids, strict=True))
+    names = list(vocabulary)
+    names = [names[u] for u in used.tolist()]
+    by_word = _Averages(*ngrams(names, buckets), len(names), buckets)
     for last in (False, True, True):
         chosen = np.concatenate([toxic, clean])
-        group = np.repeat(np.arange(len(chosen)), [len(runs[i][1]) for i in chosen])
-        by_passage = _Averages(group, np.concatenate([runs[i][1] for i in chosen]), len(chosen), len(vocabulary))
+        group = np.repeat(np.arange(len(chosen)), [len(runs[i]) for i in chosen.tolist()])
+        by_passage = _Averages(group, np.concatenate([runs[i] for i in chosen.tolist()]), len(chosen), len(names))
         pull = _fit(by_word, by_passage, np.arange(len(chosen)) < len(toxic), dim, random)
         odds = by_passage.forward(by_word.forward(pull[None]))[0][: len(toxic)]
         best = np.full(len(texts), -np.inf)
