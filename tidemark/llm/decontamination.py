@@ -62,14 +62,12 @@ def tile(doc: np.ndarray, item: np.ndarray, min_tile: int) -> tuple[int, int]:
             low, high = (middle, high) if shared(middle) else (low, middle - 1)
         if low < min_tile:
             break
-        top = low
+        top = low - 1  # unless a run was equal, not only its hash
         for i, j in shared(low):
             if not (a.marked[i : i + low].any() or b.marked[j : j + low].any()):
                 if (doc[i : i + low] == item[j : j + low]).all():
                     a.marked[i : i + low] = b.marked[j : j + low] = True
-                    tiles += 1
-        if not b.marked.any():
-            break
+                    tiles, top = tiles + 1, low
     return int(b.marked.sum()), tiles
 
 
