@@ -14,8 +14,9 @@ from rows import ROOT, SUPPORT, directory_df, email, emails_df, landed_df, landi
 
 from tidemark.operators.folders import UnknownFolderError
 from tidemark.plans import jobs
+from tidemark.schemas import DECISION
 from tidemark.sources.store import MailStore
-from tidemark.streaming import start_mail_ingest
+from tidemark.streaming import start_mail_ingest, start_triage_stream
 
 
 def fetches():
@@ -144,7 +145,7 @@ def test_new_checkpoint_on_the_same_store_loads_and_quarantines_new_mail(spark,
 
 
 def test_one_fetch_in_two_files_equals_the_daily_load(spark, scratch):
-    rows = [landing("m1", folder_id="fs"), landing("m1", folder_id="root")]
+    rows = [landing("m1", folder_id=SUPPORT), landing("m1", folder_id=ROOT)]
     store = MailStore(f"{scratch}/store")
     for name, row in zip("ab", rows):
         write_fetch(spark, f"{scratch}/landing", name, [row])
@@ -152,6 +153,7 @@ def test_one_fetch_in_two_files_equals_the_daily_load(spark, scratch):
     loaded = jobs.load_landed_mail(
         spark, landed_df(spark, rows), directory_df(spark), watched_df(spark, WATCHED), MailStore(f"{scratch}/daily")
     )
+    assert [r.folder for r in store.read_emails(spark).collect()] == ["Inbox"]
     assert store.read_emails(spark).collect() == loaded.emails.collect()
 
 
@@ -174,6 +176,40 @@ def test_stream_all_fetches_in_one_batch_equals_replay(spark, scratch):
     assert as_dict(store.read_responses(spark)) == expected(spark)
 
 
+def test_batch_stores_only_the_response_rows_it_changes(spark, scratch):
+    store = seeded(spark, f"{scratch}/store")
+    write_fetch(spark, f"{scratch}/landing", "a", [landing("w2", "2025-02-20T09:00:00Z", conv="W")])
+    run_ingest(spark, store, f"{scratch}/landing", f"{scratch}/ckpt")
+    assert [r.thread_id for r in spark.read.parquet(f"{store.responses}/changes=*").collect()] == ["W"]
+    want = {"Y": (None, "Inbox", 99.0), "W": ("w@x", "Inbox", 3600.0)}
+    assert as_dict(store.read_responses(spark)) == want
+    # the daily refresh folds the changes into its snapshot
+    assert as_dict(jobs.refresh_response_times(spark, store).responses) == as_dict(store.read_responses(spark)) == want
+
+
+def test_triage_stream_sends_what_a_stopped_run_had_decided(spark, scratch):
+    store = MailStore(f"{scratch}/store")
+    sheet = "row_no bigint, ID string, status string, eta string, port string, vessel string, last_update string, notes string"
+    spark.createDataFrame([(1, "ABCD1234567", "ok", None, None, None, None, None)], sheet).write.parquet(f"{scratch}/sheet")
+    log = spark.createDataFrame([], "message_id string")
+
+    def run(checkpoint):
+        args = (directory_df(spark), f"{scratch}/sheet", log, store, f"{scratch}/{checkpoint}", "desk@example.com")
+        start_triage_stream(spark, f"{scratch}/landing/*", *args).awaitTermination()
+        return sorted(r.id for r in store.read_outbox(spark).collect())
+
+    decided = spark.createDataFrame([("m0", "Other", "forwarded", "domain_not_allowed")], "id string, domain string, action string, reason string")
+    missing = [F.lit(None).cast(f.dataType).alias(f.name) for f in DECISION.fields if f.name not in decided.columns]
+    jobs.publish_decisions(spark, decided.select("*", *missing), store)
+    write_fetch(spark, f"{scratch}/landing", "a", [landing("m0"), landing("m1", pos=1)])
+    assert run("ckpt1") == ["m0", "m1"]
+    write_fetch(spark, f"{scratch}/landing", "b", [landing("m2", pos=2)])
+    assert run("ckpt1") == ["m0", "m1", "m2"]
+    write_fetch(spark, f"{scratch}/landing", "c", [landing("m3", pos=3)])
+    assert run("ckpt2") == ["m0", "m1", "m2", "m3"]
+    assert store.read_decisions(spark).count() == 4
+
+
 def test_daily_load_twice_adds_nothing_and_quarantines(spark, scratch):
     store = seeded(spark, f"{scratch}/store")
     landed = landed_df(spark, [r for rows in fetches().values() for r in rows])

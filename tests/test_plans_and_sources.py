@@ -36,6 +36,17 @@ def test_unread_filter_reaches_the_scan_and_rules_stay_in_the_jvm(spark, data_ro
         assert python_node not in text
 
 
+def test_bodies_cross_one_shuffle_without_broadcasts(spark, data_root):
+    limit = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        text = plan(triage.route_messages(spark, f"{data_root}/sf0.001"))
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", limit)
+    shuffles = [node for node in text.split("\n\n") if ") Exchange" in node.split("\n")[0]]
+    assert len(shuffles) > 1 and sum("_extract_content#" in node for node in shuffles) == 1
+
+
 def test_watched_folders_reach_the_scan(spark, data_root):
     text = plan(ingest.read_message_pages(spark, f"{data_root}/sf0.001"))
     assert "In(folder_id" in text

@@ -110,6 +110,19 @@ def test_model_backend_cleans_answers_and_skips_gated_rows(spark):
     assert got["m3"].reply is None
 
 
+def test_model_writes_one_reply_for_messages_about_the_same_row(spark, scratch):
+    def answer(prompt):
+        with open(f"{scratch}/asked", "a") as f:
+            f.write(prompt.split()[0] + "\n")
+        return "ok"
+
+    row = "sheet_row struct<row_no: bigint, ID: string>"
+    matched = spark.createDataFrame([("a", (1, "X")), ("b", (1, "X")), ("c", None)], f"id string, {row}").coalesce(1)
+    got = tr.generate_reply(matched, ["row_no", "ID"], ScriptedModel(answer)).collect()
+    assert {r.id: r.reply for r in got} == {"a": "ok", "b": "ok", "c": None}
+    assert len(open(f"{scratch}/asked").readlines()) == 1
+
+
 def test_latest_landing_decides_unread_and_flags(spark):
     rows = [
         landing("a", fetched="2025-03-01T02:00:00", is_read=False),

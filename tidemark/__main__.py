@@ -1,6 +1,7 @@
 """Run one query over a tables folder from the command line.
 
     python -m tidemark report.folder_summary /data/mailbox --show 20
+    python -m tidemark report.folder_summary /data/mailbox --start 2025-01-20 --end 2025-01-31 --folder Inbox
     python -m tidemark triage.route_messages /data/mailbox --out /data/out/decisions
 
 The query is ``<module>.<function>`` from ``tidemark.plans`` (``ingest``,
@@ -11,6 +12,7 @@ With ``--out`` the result is written as Parquet, otherwise rows are shown.
 from __future__ import annotations
 
 import argparse
+import datetime as dt
 import importlib
 import inspect
 
@@ -50,6 +52,11 @@ def main(argv: list[str] | None = None) -> None:
     parser.add_argument("--list", action="store_true", help="list the queries and exit")
     parser.add_argument("--out", help="write the result as Parquet to this path")
     parser.add_argument("--show", type=int, default=20, help="rows to show when not writing")
+    selection = parser.add_argument_group("report panels")
+    selection.add_argument("--start", type=dt.date.fromisoformat, help="first day, YYYY-MM-DD")
+    selection.add_argument("--end", type=dt.date.fromisoformat, help="last day, YYYY-MM-DD")
+    selection.add_argument("--folder", dest="folders", action="append", help="only this folder; may be repeated")
+    parser.add_argument("--max-messages", type=int, help="for triage.scan_unread: only the newest messages")
     args = parser.parse_args(argv)
     if args.list:
         for name, doc in available():
@@ -58,8 +65,14 @@ def main(argv: list[str] | None = None) -> None:
     if not args.query or not args.tables_dir:
         parser.error("a query and a tables folder are required")
     fn = resolve(args.query)
+    options = {k: v for k in ("start", "end", "folders", "max_messages") if (v := getattr(args, k)) is not None}
+    accepted = set(inspect.signature(fn).parameters)
+    if "selection" in accepted:
+        accepted |= {"start", "end", "folders"}
+    if refused := sorted(set(options) - accepted):
+        parser.error(f"{args.query} does not take {', '.join(refused)}")
     spark = SparkSession.builder.appName(f"tidemark {args.query}").getOrCreate()
-    result = fn(spark, args.tables_dir)
+    result = fn(spark, args.tables_dir, **options)
     if args.out:
         result.write.mode("errorifexists").parquet(args.out)
     else:

@@ -168,20 +168,28 @@ def duplicate_landings(landed: DataFrame) -> DataFrame:
     """Messages landed more than once, any folder.
 
     Rows that agree on (fetched_at, folder_id, page_no, pos) are copies of one
-    landing, so distinct whole rows are counted on those four narrow columns
-    instead of comparing bodies.
+    landing, so whole rows are counted on those four narrow columns instead of
+    comparing bodies.  A message has few folders and one fetch a day, so their
+    sets stay small.
     """
-    slot = F.struct("fetched_at", "folder_id", "page_no", "pos")
-    return (
+    slots = (
         landed.where(F.col("id").isNotNull())
-        .groupBy("id")
+        .groupBy("id", "fetched_at", "folder_id", "page_no", "pos")
+        .agg(
+            F.count(F.lit(1)).alias("_rows"),
+            F.bool_or(F.col("isRead")).alias("_read"),
+            F.bool_or(~F.col("isRead")).alias("_unread"),
+        )
+    )
+    return (
+        slots.groupBy("id")
         .agg(
-            F.count(F.lit(1)).alias("landings"),
-            F.countDistinct("folder_id").alias("folders"),
-            F.countDistinct("fetched_at").alias("fetches"),
-            F.countDistinct(slot).alias("_slots"),
-            F.bool_or(F.col("isRead")).alias("_any_read"),
-            F.bool_or(~F.col("isRead")).alias("_any_unread"),
+            F.sum("_rows").alias("landings"),
+            F.size(F.collect_set("folder_id")).cast("bigint").alias("folders"),
+            F.size(F.collect_set("fetched_at")).cast("bigint").alias("fetches"),
+            F.count(F.lit(1)).alias("_slots"),
+            F.bool_or("_read").alias("_any_read"),
+            F.bool_or("_unread").alias("_any_unread"),
         )
         .where(F.col("landings") >= 2)
         .select(
@@ -254,10 +262,11 @@ def folder_moves(flat: DataFrame) -> DataFrame:
     One row per (first folder, latest folder) pair with the number of such
     messages: how mail moves between folders after it arrives.
     """
-    first = first_landings(flat).select("email_id", F.col("folder").alias("first_folder"))
-    latest = latest_landings(flat).select("email_id", F.col("folder").alias("latest_folder"))
+    first = F.struct("fetched_at", "folder_rank", "page_no", "pos")
+    latest = F.struct("fetched_at", *[(-F.col(c)).alias(c) for c in ("folder_rank", "page_no", "pos")])
     return (
-        first.join(latest, "email_id")
+        flat.groupBy("email_id")
+        .agg(F.min_by("folder", first).alias("first_folder"), F.max_by("folder", latest).alias("latest_folder"))
         .where(~F.col("first_folder").eqNullSafe(F.col("latest_folder")))
         .groupBy("first_folder", "latest_folder")
         .agg(F.count(F.lit(1)).alias("messages"))

@@ -73,9 +73,11 @@ def unread_inbox(landed: DataFrame, root_id: str) -> DataFrame:
 
     The latest fetch per id is found on two narrow columns; only unread Inbox
     landings (a literal filter that reaches the scan) carry their bodies to
-    the join, and the lowest (page_no, pos) wins among them.
+    the join, and the lowest (page_no, pos) wins among them.  The join's only
+    key is the id (no landing is later than the latest fetch), so join and
+    window share one shuffle.
     """
-    latest = _latest_fetch(landed)
+    latest = _latest_fetch(landed).select(F.col("id").alias("_id"), F.col("fetched_at").alias("_latest"))
     candidates = landed.where(
         F.col("id").isNotNull()
         & (F.col("folder_id") == F.lit(root_id))
@@ -83,7 +85,7 @@ def unread_inbox(landed: DataFrame, root_id: str) -> DataFrame:
     )
     w = Window.partitionBy("id").orderBy("page_no", "pos")
     return (
-        candidates.join(latest, ["id", "fetched_at"], "left_semi")
+        candidates.join(latest, (F.col("id") == F.col("_id")) & (F.col("_latest") <= F.col("fetched_at")), "left_semi")
         .withColumn("_n", F.row_number().over(w))
         .where(F.col("_n") == 1)
         .select(*UNREAD_COLUMNS)

@@ -1,8 +1,8 @@
 """Running a language model over a column, batch by batch.
 
 A model is any picklable callable ``list[str] -> list[str]`` (one answer per
-prompt).  It runs inside ``mapInPandas``, so prompts travel to Python in Arrow
-batches and each task calls the model once per batch.  Rows whose prompt is
+prompt).  Only prompts travel to Python, in Arrow batches; each task calls the
+model once per batch, with equal prompts asked once.  Rows whose prompt is
 NULL are not sent, which is how callers skip costly calls for rows an earlier
 rule already decided.  Models may answer differently on a recomputation, so
 jobs stage model answers once and read them back.
@@ -10,36 +10,30 @@ jobs stage model answers once and read them back.
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 
 import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructField, StructType
 
 Model = Callable[[list[str]], list[str]]
 
 
 def ask_model(df: DataFrame, prompt: Column, model: Model, answer_col: str) -> DataFrame:
     """Add ``answer_col`` holding the model's answer to ``prompt`` (NULL prompt -> NULL answer)."""
-    staged = df.withColumn("_prompt", prompt)
-    schema = StructType(list(staged.schema.fields) + [StructField(answer_col, StringType())])
-
-    def run(batches):
-        for pdf in batches:
-            prompts = pdf["_prompt"]
-            mask = prompts.notna().to_numpy()
-            answers = pd.Series([None] * len(pdf), index=pdf.index, dtype=object)
-            if mask.any():
-                asked = prompts[mask].astype(str).tolist()
-                got = list(model(asked))
-                if len(got) != len(asked):
-                    raise ValueError(f"model returned {len(got)} answers for {len(asked)} prompts")
-                answers[mask] = got
-            pdf[answer_col] = answers
-            yield pdf
-
-    return staged.mapInPandas(run, schema).drop("_prompt")
+
+    @F.pandas_udf("string")
+    def answer(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
+        for prompts in batches:
+            asked = prompts.dropna().unique().tolist()
+            got = list(model(asked)) if asked else []
+            if len(got) != len(asked):
+                raise ValueError(f"model returned {len(got)} answers for {len(asked)} prompts")
+            answers = dict(zip(asked, got, strict=True))
+            yield prompts.map(answers.get).astype(object)
+
+    # not deterministic: Spark then never evaluates the column twice
+    return df.withColumn(answer_col, answer.asNondeterministic()(prompt))
 
 
 # Prompt wording for the three triage questions.

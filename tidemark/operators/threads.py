@@ -253,7 +253,12 @@ def senders_at_addition(emails: DataFrame, new_rows: DataFrame, touches: DataFra
 def incremental_responses(
     emails: DataFrame, stored: DataFrame, flat: DataFrame, new_rows: DataFrame
 ) -> DataFrame:
-    """The response table after loading landings fetch by fetch, refreshing touched threads.
+    """The response table after loading landings fetch by fetch (see ``incremental_times``)."""
+    return upsert_responses(stored, incremental_times(emails, stored, flat, new_rows))
+
+
+def incremental_times(emails: DataFrame, stored: DataFrame, flat: DataFrame, new_rows: DataFrame) -> DataFrame:
+    """Fresh response times of the threads that newly loaded landings touch.
 
     ``emails`` is the email table after the load, ``stored`` the response
     table before it, ``flat`` the accepted landings and ``new_rows`` the newly
@@ -266,7 +271,7 @@ def incremental_responses(
     fresh = touched_thread_times(emails, touches)
     unstored = touches.join(stored.select("thread_id"), "thread_id", "left_anti")
     at_add = senders_at_addition(emails, new_rows, unstored)
-    fresh_as_added = (
+    return (
         fresh.join(at_add.withColumn("_added", F.lit(True)), "thread_id", "left")
         .fillna({"_added": False})
         .select(
@@ -276,7 +281,6 @@ def incremental_responses(
             "response_time_seconds",
         )
     )
-    return upsert_responses(stored, fresh_as_added)
 
 
 def thread_concentration(emails: DataFrame, n: int = 20) -> DataFrame:

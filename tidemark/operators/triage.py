@@ -70,17 +70,16 @@ def lookup_entities(messages: DataFrame, sheet: DataFrame) -> DataFrame:
     """Add ``sheet_row`` (the first sheet row whose upper-cased ID equals the entity) or NULL.
 
     The sheet is reduced to one row per key first; the join then cannot
-    multiply messages.  Spark broadcasts the index when its size allows.
+    multiply messages.  Spark broadcasts the index when its size allows; when it
+    does not, messages without an entity are spread by their own id.
     """
     index = sheet_lookup_index(sheet)
     packed = index.select(
         "id_key", F.struct(*[F.col(f"`{c}`") for c in index.columns if c != "id_key"]).alias("sheet_row")
     )
-    return (
-        messages.withColumn("id_key", F.upper(F.col("entity_id")))
-        .join(packed, "id_key", "left")
-        .drop("id_key")
-    )
+    key = F.coalesce(F.upper("entity_id"), F.concat(F.lit("\0"), "id"))
+    found = (F.col("_key") == F.col("id_key")) & F.col("entity_id").isNotNull()
+    return messages.withColumn("_key", key).join(packed, found, "left").drop("_key", "id_key")
 
 
 def generate_reply(matched: DataFrame, sheet_columns: Sequence[str], model: Model | None = None) -> DataFrame:

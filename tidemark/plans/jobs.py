@@ -136,9 +136,9 @@ def publish_decisions(spark: SparkSession, staged: DataFrame, store: MailStore)
     staged.select(*[f.name for f in DECISION.fields]).write.mode("append").parquet(store.decisions)
 
 
-def queue_outbox(spark: SparkSession, store: MailStore, forward_to: str) -> DataFrame:
-    """Append one outbox message for every stored decision that has none yet; return the new ones."""
-    pending = store.read_decisions(spark).join(store.read_outbox(spark).select("id"), "id", "left_anti")
+def queue_outbox(spark: SparkSession, decisions: DataFrame, store: MailStore, forward_to: str) -> DataFrame:
+    """Append one outbox message for each of ``decisions`` that has none yet; return the new ones."""
+    pending = decisions.join(store.read_outbox(spark).select("id"), "id", "left_anti")
     queued = tr.build_outbox(pending, forward_to)
     run_id = new_run_id()
     staged = stage(queued, store.run_path("outbox", run_id))
@@ -178,7 +178,7 @@ def run_triage(
     ).withColumn("decided_at", F.current_timestamp())
     staged = stage(decisions, store.run_path("decisions", run_id), "id")
     publish_decisions(spark, staged, store)
-    outbox = queue_outbox(spark, store, forward_to)
+    outbox = queue_outbox(spark, store.read_decisions(spark), store, forward_to)
     handled = store.read_decisions(spark).select("id").unionByName(
         log.select(F.col("message_id").alias("id"))
     )

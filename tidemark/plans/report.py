@@ -1,8 +1,8 @@
 """Report queries over the stored email and response tables.
 
-The windowed panels use the report's default window: the 14 days ending at
-the latest stored date, all folders.  ``folder_summary_custom`` takes an
-explicit window and folder list.
+The windowed panels take a ``selection``: ``start`` and ``end`` (inclusive dates)
+and ``folders`` (exact names; an empty list selects nothing).  By default that is
+the 14 days ending at the latest stored date, in all folders.
 """
 
 from __future__ import annotations
@@ -17,13 +17,18 @@ from tidemark.operators import threads as th
 from tidemark.plans.tables import MailTables
 
 
-def _windowed(t: MailTables, start=None, end=None, folders=None) -> DataFrame:
+def _windowed(
+    t: MailTables,
+    start: dt.date | None = None,
+    end: dt.date | None = None,
+    folders: Sequence[str] | None = None,
+) -> DataFrame:
     window = rep.resolve_window(t.emails, start, end)
     return rep.filter_window(t.emails, window, folders)
 
 
-def _flagged(t: MailTables, start=None, end=None, folders=None) -> DataFrame:
-    return rep.with_responses(_windowed(t, start, end, folders), t.responses)
+def _flagged(t: MailTables, **selection) -> DataFrame:
+    return rep.with_responses(_windowed(t, **selection), t.responses)
 
 
 def _all_per_message(t: MailTables) -> DataFrame:
@@ -35,15 +40,15 @@ def default_window(spark: SparkSession, tables_dir: str) -> DataFrame:
     return rep.default_window(MailTables(spark, tables_dir).emails)
 
 
-def filter_window(spark: SparkSession, tables_dir: str) -> DataFrame:
+def filter_window(spark: SparkSession, tables_dir: str, **selection) -> DataFrame:
     """Stored messages inside the default window, all folders."""
-    return _windowed(MailTables(spark, tables_dir))
+    return _windowed(MailTables(spark, tables_dir), **selection)
 
 
-def join_responses(spark: SparkSession, tables_dir: str) -> DataFrame:
+def join_responses(spark: SparkSession, tables_dir: str, **selection) -> DataFrame:
     """Windowed messages whose thread has a stored response time, with minutes attached."""
     t = MailTables(spark, tables_dir)
-    return rep.join_responses(_windowed(t), t.responses)
+    return rep.join_responses(_windowed(t, **selection), t.responses)
 
 
 def distinct_folders(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -51,49 +56,49 @@ def distinct_folders(spark: SparkSession, tables_dir: str) -> DataFrame:
     return rep.distinct_folders(MailTables(spark, tables_dir).emails)
 
 
-def volume_by_date_folder(spark: SparkSession, tables_dir: str) -> DataFrame:
+def volume_by_date_folder(spark: SparkSession, tables_dir: str, **selection) -> DataFrame:
     """Windowed message volume per day and folder."""
-    return rep.volume_by_date_folder(_windowed(MailTables(spark, tables_dir)))
+    return rep.volume_by_date_folder(_windowed(MailTables(spark, tables_dir), **selection))
 
 
-def volume_by_date(spark: SparkSession, tables_dir: str) -> DataFrame:
+def volume_by_date(spark: SparkSession, tables_dir: str, **selection) -> DataFrame:
     """Windowed message volume per day."""
-    return rep.volume_by_date(_windowed(MailTables(spark, tables_dir)))
+    return rep.volume_by_date(_windowed(MailTables(spark, tables_dir), **selection))
 
 
-def overall_response_rate(spark: SparkSession, tables_dir: str) -> DataFrame:
+def overall_response_rate(spark: SparkSession, tables_dir: str, **selection) -> DataFrame:
     """Share of windowed messages whose thread has a stored response time."""
-    return rep.overall_response_rate(_flagged(MailTables(spark, tables_dir)))
+    return rep.overall_response_rate(_flagged(MailTables(spark, tables_dir), **selection))
 
 
-def avg_response_time(spark: SparkSession, tables_dir: str) -> DataFrame:
+def avg_response_time(spark: SparkSession, tables_dir: str, **selection) -> DataFrame:
     """Mean response minutes over windowed responded messages, weighted by message."""
-    return rep.avg_response_time(_flagged(MailTables(spark, tables_dir)))
+    return rep.avg_response_time(_flagged(MailTables(spark, tables_dir), **selection))
 
 
-def response_rate_by_folder(spark: SparkSession, tables_dir: str) -> DataFrame:
+def response_rate_by_folder(spark: SparkSession, tables_dir: str, **selection) -> DataFrame:
     """Windowed response rate per folder; NULL where nothing responded."""
-    return rep.response_rate_by_folder(_flagged(MailTables(spark, tables_dir)))
+    return rep.response_rate_by_folder(_flagged(MailTables(spark, tables_dir), **selection))
 
 
-def response_rate_by_folder_date(spark: SparkSession, tables_dir: str) -> DataFrame:
+def response_rate_by_folder_date(spark: SparkSession, tables_dir: str, **selection) -> DataFrame:
     """Windowed total, responded and rate per folder and day; 0 where nothing responded."""
-    return rep.response_rate_by_folder_date(_flagged(MailTables(spark, tables_dir)))
+    return rep.response_rate_by_folder_date(_flagged(MailTables(spark, tables_dir), **selection))
 
 
-def avg_response_time_by_folder_date(spark: SparkSession, tables_dir: str) -> DataFrame:
+def avg_response_time_by_folder_date(spark: SparkSession, tables_dir: str, **selection) -> DataFrame:
     """Windowed mean response minutes per folder and day; groups without responses absent."""
-    return rep.avg_response_time_by_folder_date(_flagged(MailTables(spark, tables_dir)))
+    return rep.avg_response_time_by_folder_date(_flagged(MailTables(spark, tables_dir), **selection))
 
 
-def responded_by_date_folder(spark: SparkSession, tables_dir: str) -> DataFrame:
+def responded_by_date_folder(spark: SparkSession, tables_dir: str, **selection) -> DataFrame:
     """Windowed responded messages per day and folder; groups without responses absent."""
-    return rep.responded_by_date_folder(_flagged(MailTables(spark, tables_dir)))
+    return rep.responded_by_date_folder(_flagged(MailTables(spark, tables_dir), **selection))
 
 
-def folder_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+def folder_summary(spark: SparkSession, tables_dir: str, **selection) -> DataFrame:
     """The summary table over the default window (taken before any folder filter)."""
-    return rep.folder_summary(_flagged(MailTables(spark, tables_dir)))
+    return rep.folder_summary(_flagged(MailTables(spark, tables_dir), **selection))
 
 
 CUSTOM_START = dt.date(2025, 1, 20)
@@ -109,12 +114,12 @@ def folder_summary_custom(
     folders: Sequence[str] = CUSTOM_FOLDERS,
 ) -> DataFrame:
     """The summary table for a chosen window and folder list (names match exactly)."""
-    return rep.folder_summary(_flagged(MailTables(spark, tables_dir), start, end, list(folders)))
+    return folder_summary(spark, tables_dir, start=start, end=end, folders=folders)
 
 
-def folder_date_rollup(spark: SparkSession, tables_dir: str) -> DataFrame:
+def folder_date_rollup(spark: SparkSession, tables_dir: str, **selection) -> DataFrame:
     """Windowed totals per folder and day with folder, day and grand subtotals (a cube)."""
-    return rep.folder_date_rollup(_flagged(MailTables(spark, tables_dir)))
+    return rep.folder_date_rollup(_flagged(MailTables(spark, tables_dir), **selection))
 
 
 def response_time_quantiles_by_folder(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -39,10 +39,10 @@ def backlog_unread_by_folder(spark: SparkSession, tables_dir: str) -> DataFrame:
     return mb.backlog_unread_by_folder(t.landed, t.directory)
 
 
-def scan_unread(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Unread Inbox messages as raw rows, from each message's latest landing."""
+def scan_unread(spark: SparkSession, tables_dir: str, max_messages: int | None = None) -> DataFrame:
+    """Unread Inbox messages as raw rows, from each message's latest landing; all, or only the newest."""
     t = MailTables(spark, tables_dir)
-    return mb.scan_unread(t.landed, t.root_id)
+    return mb.scan_unread(t.landed, t.root_id, max_messages)
 
 
 def scan_unread_capped(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -7,7 +7,8 @@ store keeps two kinds of tables:
   updates), where each run
   appends files; the email table is partitioned by ``received_date``;
 * snapshot tables (responses, counters), where each run writes a complete
-  new snapshot folder and readers take the newest committed one.
+  new snapshot folder and readers take the newest committed one.  Streams only
+  append the response rows they change; the next daily refresh folds them in.
 
 Every job stages its change set under ``runs/`` before publishing it, which
 cuts the lineage, makes the result re-readable without recomputation and lets
@@ -22,9 +23,12 @@ import uuid
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StructType
+from pyspark.sql import functions as F
+from pyspark.sql.types import LongType, StructField, StructType
 
-from tidemark.schemas import DECISION, EMAIL, EMAIL_COLUMNS, OUTBOX, RESPONSE
+from tidemark.schemas import DECISION, EMAIL, EMAIL_COLUMNS, OUTBOX, RESPONSE, RESPONSE_COLUMNS
+
+RESPONSE_CHANGE = StructType([*RESPONSE.fields, StructField("version", LongType())])
 
 
 def _jvm_fs(spark: SparkSession, path: str):
@@ -140,7 +144,23 @@ class MailStore:
         return path
 
     def read_responses(self, spark: SparkSession) -> DataFrame:
-        return self.read_snapshot(spark, self.responses, RESPONSE)
+        """The latest snapshot with the rows that streams changed since."""
+        snapshot = self.read_snapshot(spark, self.responses, RESPONSE)
+        since = (self.latest_snapshot(spark, self.responses) or "").rpartition("snapshot=")[2]
+        names = [n for n in list_children(spark, self.responses) if n.startswith("changes=")]
+        paths = [f"{self.responses}/{n}" for n in sorted(names) if n.removeprefix("changes=") > since]
+        paths = [p for p in paths if committed(spark, p)]
+        if not paths:
+            return snapshot
+        changes = spark.read.schema(RESPONSE_CHANGE).parquet(*paths)
+        newest = changes.groupBy("thread_id").agg(F.max_by(F.struct(*RESPONSE_COLUMNS), "version").alias("row"))
+        return snapshot.join(newest, "thread_id", "left_anti").unionByName(newest.select("row.*"))
+
+    def append_response_changes(self, rows: DataFrame) -> None:
+        """Keep new versions of single response rows until the next snapshot."""
+        version = time.time_ns()
+        path = f"{self.responses}/changes={version:020d}-{uuid.uuid4().hex[:8]}"
+        rows.select(*RESPONSE_COLUMNS, F.lit(version).alias("version")).write.mode("errorifexists").parquet(path)
 
     def write_responses(self, df: DataFrame) -> str:
         return self.write_snapshot(df.select(*[f.name for f in RESPONSE.fields]), self.responses)

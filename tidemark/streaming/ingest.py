@@ -28,9 +28,10 @@ from tidemark.sources.tables import PAGE_TEXT, explode_pages
 
 
 def refresh_touched(spark: SparkSession, store: MailStore, flat: DataFrame, new_rows: DataFrame) -> None:
-    """Publish the next response table after one batch (see the module notes)."""
-    nxt = th.incremental_responses(store.read_emails(spark), store.read_responses(spark), flat, new_rows)
-    store.write_responses(nxt)
+    """Store the response rows that one batch changes (see the module notes)."""
+    stored = store.read_responses(spark)
+    fresh = th.incremental_times(store.read_emails(spark), stored, flat, new_rows)
+    store.append_response_changes(th.response_changes(stored, fresh))
 
 
 def ingest_batch(

@@ -48,7 +48,7 @@ def triage_batch(
     )
     staged = stage(decisions, store.run_path("decisions", run_id), "id")
     publish_decisions(spark, staged, store)
-    queue_outbox(spark, store, forward_to)
+    queue_outbox(spark, staged, store, forward_to)
     mark_handled_read(spark, batch, staged.select("id"), store, run_id)
 
 
@@ -65,8 +65,12 @@ def start_triage_stream(
     model: Model | None = None,
     available_now: bool = True,
 ) -> StreamingQuery:
-    """Start continuous triage over landing files; progress is kept in ``checkpoint``."""
+    """Start continuous triage over landing files; progress is kept in ``checkpoint``.
+
+    Decisions that an interrupted run stored but never queued are queued first.
+    """
     use_utc(spark)
+    queue_outbox(spark, store.read_decisions(spark), store, forward_to)
     root = root_folder_id(directory)
     stream = spark.readStream.schema(LANDED).parquet(stream_source_path(spark, landing_path))
 
