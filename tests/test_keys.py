@@ -20,30 +20,3 @@ def test_keep_keys_matches_a_plain_semi_join(spark):
     df = spark.range(100).withColumn("k", (F.col("id") % 7).cast("string"))
     keys = spark.createDataFrame([("1",), ("3",), ("3",)], "k string")
     assert keep_keys(df, keys, "k").count() == 29
-
-
-def test_senders_at_addition(spark):
-    import datetime as dt
-
-    from tidemark.operators.threads import senders_at_addition
-
-    emails = emails_df(
-        spark,
-        [
-            email("a", "X", "2025-03-01T10:00:00", sender="a@x"),
-            email("b", "X", "2025-03-01T11:00:00", sender="b@x"),
-            email("c", "X", "2025-03-01T09:00:00", sender="c@x"),
-            email("d", "Y", "2025-03-01T09:00:00", sender="d@x"),
-            email("e", "Y", "2025-03-01T08:00:00", sender="e@x"),
-        ],
-    )
-    f1, f2, f3 = (dt.datetime(2025, 3, d, 2) for d in (2, 3, 4))
-    new_rows = spark.createDataFrame(
-        [("a", f1), ("b", f2), ("c", f3), ("e", f2)], "email_id string, fetched_at timestamp"
-    )
-    touches = spark.createDataFrame(
-        [("X", f1), ("X", f2), ("X", f3), ("Y", f1), ("Y", f2)], "thread_id string, fetched_at timestamp"
-    )
-    added = sorted(tuple(r) for r in senders_at_addition(emails, new_rows, touches).collect())
-    # X was added at f2 from {a, b}: a is first; Y (d stored before) was added at f2 from {d, e}: e
-    assert added == [("X", "a@x", "Inbox"), ("Y", "e@x", "Inbox")]

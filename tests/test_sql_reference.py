@@ -87,6 +87,12 @@ CASES = {
     "response_sla_by_week": (report.response_sla_by_week, report_sql.RESPONSE_SLA_BY_WEEK_SQL),
     "thread_concentration": (report.thread_concentration, report_sql.THREAD_CONCENTRATION_SQL),
     "folder_moves": (ingest.folder_moves, ingest_sql.FOLDER_MOVES_SQL),
+    "report_panels": (report.report_panels, report_sql.REPORT_PANELS_SQL),
+    "report_history_by_fetch": (report.report_history_by_fetch, report_sql.REPORT_HISTORY_BY_FETCH_SQL),
+    "response_changes_by_fetch": (ingest.response_changes_by_fetch, ingest_sql.RESPONSE_CHANGES_BY_FETCH_SQL),
+    "reply_drafts": (triage.reply_drafts, triage_sql.REPLY_DRAFTS_SQL),
+    "replay_decisions": (triage.replay_decisions, triage_sql.REPLAY_DECISIONS_SQL),
+    "forwarded_follow_up": (triage.forwarded_follow_up, triage_sql.FORWARDED_FOLLOW_UP_SQL),
     "unread_age_buckets": (triage.unread_age_buckets, triage_sql.UNREAD_AGE_BUCKETS_SQL),
 }
 

@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tidemark.functions.received import received_instant
+from tidemark.operators.keys import keep_keys
 from tidemark.operators.report import ranked_top
 
 UNREAD_COLUMNS = ["id", "conversationId", "subject", "receivedDateTime", "fetched_at", "from", "body"]
@@ -48,6 +49,12 @@ def read_flags(landed: DataFrame) -> DataFrame:
     )
 
 
+def first_landings_of(landed: DataFrame, ids: DataFrame) -> DataFrame:
+    """The first landing, in any folder, of each message that ``ids`` names."""
+    w = Window.partitionBy("id").orderBy("fetched_at", "folder_id", "page_no", "pos")
+    return keep_keys(landed, ids, "id").withColumn("_n", F.row_number().over(w)).where(F.col("_n") == 1).drop("_n")
+
+
 def _latest_fetch(landed: DataFrame) -> DataFrame:
     """(id, fetched_at) of each message's latest fetch: a partial aggregate on two narrow columns."""
     return landed.where(F.col("id").isNotNull()).groupBy("id").agg(F.max("fetched_at").alias("fetched_at"))

@@ -230,25 +230,75 @@ def responded_by_date_folder(flagged: DataFrame) -> DataFrame:
     )
 
 
-def folder_summary(flagged: DataFrame) -> DataFrame:
-    """The summary table: per folder total, responded, mean minutes and rate.
+def summarise(flagged: DataFrame, *keys: str) -> DataFrame:
+    """Total, responded, mean minutes and rate per group, unrounded.
 
-    With no responded message the responded count is NULL while minutes and
-    rate are 0.0; minutes round half-even to 1 decimal, the rate to 2.
+    With no responded message the responded count is NULL while minutes and rate are 0.0.
     """
-    g = flagged.groupBy("folder").agg(
+    g = flagged.groupBy(*keys).agg(
         _total().alias("total_emails"),
         F.nullif(_responded_count(), F.lit(0)).alias("responded_emails"),
         _mean_minutes().alias("_mean"),
     )
     return g.select(
-        "folder",
+        *keys,
         "total_emails",
         "responded_emails",
-        round_half_even(F.coalesce(F.col("_mean"), F.lit(0.0)), 1).alias("avg_response_min"),
-        round_half_even(
-            F.coalesce(percent(F.col("responded_emails"), F.col("total_emails")), F.lit(0.0)), 2
-        ).alias("response_rate_pct"),
+        F.coalesce("_mean", F.lit(0.0)).alias("avg_response_min"),
+        F.coalesce(percent(F.col("responded_emails"), F.col("total_emails")), F.lit(0.0)).alias("response_rate_pct"),
+    )
+
+
+def folder_summary(flagged: DataFrame) -> DataFrame:
+    """The summary table per folder: minutes round half-even to 1 decimal, the rate to 2."""
+    return summarise(flagged, "folder").withColumns(
+        {
+            "avg_response_min": round_half_even(F.col("avg_response_min"), 1),
+            "response_rate_pct": round_half_even(F.col("response_rate_pct"), 2),
+        }
+    )
+
+
+def report_panels(flagged: DataFrame) -> DataFrame:
+    """All eight panels in one table: panel, received_date, folder, measure and value.
+
+    One cube holds the totals per day and folder, per day, per folder and overall;
+    the panels are read off its few rows, so the messages are scanned once.
+    """
+    totals = flagged.cube("received_date", "folder").agg(
+        F.grouping_id().alias("_level"),
+        _total().alias("_t"),
+        _responded_count().alias("_r"),
+        _mean_minutes().alias("_mean"),
+    )
+    both, by_date, by_folder, overall = 0, 1, 2, 3
+    answered, rate = F.col("_r") > 0, percent(F.col("_r"), F.col("_t"))
+    # panel, level of the cube, measure, value, and which groups the panel shows
+    measures = [
+        ("volume_by_date_folder", both, "email_count", F.col("_t"), F.lit(True)),
+        ("volume_by_date", by_date, "email_count", F.col("_t"), F.lit(True)),
+        ("overall_response_rate", overall, "response_rate_pct", rate, F.lit(True)),
+        ("avg_response_time", overall, "avg_response_min", F.col("_mean"), answered),
+        ("response_rate_by_folder", by_folder, "response_rate_pct", F.when(answered, rate), F.lit(True)),
+        ("response_rate_by_folder_date", both, "total_emails", F.col("_t"), F.lit(True)),
+        ("response_rate_by_folder_date", both, "responded_emails", F.col("_r"), F.lit(True)),
+        ("response_rate_by_folder_date", both, "response_rate_pct", rate, F.lit(True)),
+        ("avg_response_time_by_folder_date", both, "avg_response_min", F.col("_mean"), answered),
+        ("responded_by_date_folder", both, "responded_emails", F.col("_r"), answered),
+    ]
+    cells = [
+        F.struct(
+            F.lit(panel).alias("panel"),
+            F.lit(measure).alias("measure"),
+            value.cast("double").alias("value"),
+            ((F.col("_level") == level) & shown).alias("shown"),
+        )
+        for panel, level, measure, value, shown in measures
+    ]
+    return (
+        totals.select("received_date", "folder", F.explode(F.array(*cells)).alias("_c"))
+        .where("_c.shown")
+        .select("_c.panel", "received_date", "folder", "_c.measure", "_c.value")
     )
 
 

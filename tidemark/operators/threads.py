@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from tidemark.functions.numeric import seconds_between
 from tidemark.operators.keys import keep_keys
-from tidemark.schemas import RESPONSE_COLUMNS
+
 
 def thread_order() -> list[Column]:
     """Order of messages inside a thread: received instant (unknown last), then email_id."""
@@ -217,72 +217,6 @@ def touched_thread_times(emails: DataFrame, touched: DataFrame) -> DataFrame:
     return keep_keys(thread_response_times(emails), touched, "thread_id")
 
 
-def senders_at_addition(emails: DataFrame, new_rows: DataFrame, touches: DataFrame) -> DataFrame:
-    """Sender and folder of each touched thread's first message when the thread was added.
-
-    ``new_rows`` are this batch's new messages with the ``fetched_at`` they
-    arrived in; every other message of ``emails`` was there before the batch.
-    ``touches`` holds (thread_id, fetched_at) of the batch's accepted rows.
-    """
-    first_touch = touches.groupBy("thread_id").agg(F.min("fetched_at").alias("_t_min"))
-    msgs = keep_keys(emails, first_touch, "thread_id").join(
-        new_rows.select("email_id", F.col("fetched_at").alias("_arrival")), "email_id", "left"
-    )
-    # Second arrival per thread; messages stored before the batch (NULL) come first.
-    w_arrival = Window.partitionBy("thread_id").orderBy(F.col("_arrival").asc_nulls_first(), "email_id")
-    second = (
-        msgs.select("thread_id", "email_id", "_arrival")
-        .withColumn("_n", F.row_number().over(w_arrival))
-        .where(F.col("_n") == 2)
-        .select("thread_id", F.col("_arrival").alias("_a2"))
-    )
-    added_at = second.join(first_touch, "thread_id").select(
-        "thread_id", F.coalesce(F.col("_a2"), F.col("_t_min")).alias("_added_at")
-    )
-    present = msgs.join(added_at, "thread_id").where(
-        F.col("_arrival").isNull() | (F.col("_arrival") <= F.col("_added_at"))
-    )
-    w_first = Window.partitionBy("thread_id").orderBy(*thread_order())
-    return (
-        present.withColumn("_n", F.row_number().over(w_first))
-        .where(F.col("_n") == 1)
-        .select("thread_id", F.col("from_email").alias("_add_from"), F.col("folder").alias("_add_folder"))
-    )
-
-
-def incremental_responses(
-    emails: DataFrame, stored: DataFrame, flat: DataFrame, new_rows: DataFrame
-) -> DataFrame:
-    """The response table after loading landings fetch by fetch (see ``incremental_times``)."""
-    return upsert_responses(stored, incremental_times(emails, stored, flat, new_rows))
-
-
-def incremental_times(emails: DataFrame, stored: DataFrame, flat: DataFrame, new_rows: DataFrame) -> DataFrame:
-    """Fresh response times of the threads that newly loaded landings touch.
-
-    ``emails`` is the email table after the load, ``stored`` the response
-    table before it, ``flat`` the accepted landings and ``new_rows`` the newly
-    loaded messages with the ``fetched_at`` they arrived in.  Seconds of
-    touched threads come from ``emails``; a thread first added by a fetch keeps
-    the sender and folder it had at that fetch; other stored threads keep
-    their values.  The result equals applying the fetches one at a time.
-    """
-    touches = flat.where(F.col("thread_id").isNotNull()).select("thread_id", "fetched_at").distinct()
-    fresh = touched_thread_times(emails, touches)
-    unstored = touches.join(stored.select("thread_id"), "thread_id", "left_anti")
-    at_add = senders_at_addition(emails, new_rows, unstored)
-    return (
-        fresh.join(at_add.withColumn("_added", F.lit(True)), "thread_id", "left")
-        .fillna({"_added": False})
-        .select(
-            "thread_id",
-            F.when(F.col("_added"), F.col("_add_from")).otherwise(F.col("from_email")).alias("from_email"),
-            F.when(F.col("_added"), F.col("_add_folder")).otherwise(F.col("folder")).alias("folder"),
-            "response_time_seconds",
-        )
-    )
-
-
 def thread_concentration(emails: DataFrame, n: int = 20) -> DataFrame:
     """The ``n`` largest threads with the share of their messages sent by their top sender.
 

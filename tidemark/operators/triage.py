@@ -29,6 +29,7 @@ from tidemark.functions.text import (
     reply_from_answer,
     reply_from_sheet_row,
 )
+from tidemark.operators.mailbox import first_landings_of, project_triage_input
 from tidemark.operators.model import (
     Model,
     ask_model,
@@ -98,15 +99,37 @@ def generate_reply(matched: DataFrame, sheet_columns: Sequence[str], model: Mode
     return asked.withColumn("reply", reply_from_answer(F.col("_reply_answer"))).drop("_reply_answer")
 
 
+def reply_drafts(decisions: DataFrame, sheet: DataFrame, model: Model | None = None) -> DataFrame:
+    """One reply per sheet row that automated ``decisions`` answer from, and how many messages it answers.
+
+    Decisions are counted before the sheet is joined, so a model is asked once per
+    row, however many customers ask about the same shipment.
+    """
+    used = decisions.where(F.col("action") == AUTOMATED).groupBy("sheet_row_no").agg(F.count(F.lit(1)).alias("messages"))
+    rows = sheet.select(F.col("row_no").cast("bigint").alias("sheet_row_no"), F.struct("*").alias("sheet_row"))
+    return generate_reply(used.join(rows, "sheet_row_no"), sheet.columns, model).select("sheet_row_no", "reply", "messages")
+
+
+def attach_replies(decisions: DataFrame, drafts: DataFrame) -> DataFrame:
+    """Give every automated decision the reply drafted for its sheet row."""
+    # forwarded messages have no sheet row; their own id keeps them apart in the join
+    row = F.coalesce(F.col("sheet_row_no").cast("string"), F.concat(F.lit("-"), "id"))
+    replies = drafts.select(F.col("sheet_row_no").cast("string").alias("_row"), "reply")
+    columns = decisions.columns
+    return decisions.drop("reply").withColumn("_row", row).join(replies, "_row", "left").select(*columns)
+
+
 def triage_decisions(
     messages: DataFrame,
     sheet: DataFrame,
     allowed_domains: Sequence[str] = DEFAULT_ALLOWED_DOMAINS,
     model: Model | None = None,
+    write_replies: bool = True,
 ) -> DataFrame:
     """Decide every message of ``messages`` (the triage input: id, from, subject, body, contentType).
 
-    Output: the decision columns plus ``body`` and ``reply``, which the outbox needs.
+    Output: the decision columns plus ``body`` and ``reply``, which the outbox needs;
+    ``write_replies=False`` leaves ``reply`` NULL for ``reply_drafts``.
     """
     allowed = list(allowed_domains)
     labelled = classify_domain(messages, model)
@@ -128,7 +151,11 @@ def triage_decisions(
             F.when(F.col("reason") == "matched", F.col("sheet_row")),
         )
     )
-    with_reply = generate_reply(decided, sheet.columns, model)
+    with_reply = (
+        generate_reply(decided, sheet.columns, model)
+        if write_replies
+        else decided.withColumn("reply", F.lit(None).cast("string"))
+    )
     return with_reply.select(
         "id",
         "from",
@@ -216,6 +243,41 @@ def domain_action_counts(decisions: DataFrame) -> DataFrame:
     return decisions.groupBy("domain", "action").agg(F.count(F.lit(1)).alias("email_count"))
 
 
+def dashboard_counters(decisions: DataFrame, allowed_domains: Sequence[str] = DEFAULT_ALLOWED_DOMAINS) -> DataFrame:
+    """Per domain: whether it is answered automatically, and its automated, forwarded and all decisions."""
+    allowed = F.col("domain").isin(list(allowed_domains)) if allowed_domains else F.lit(False)
+    return (
+        decisions.groupBy("domain")
+        .agg(
+            F.count_if(F.col("action") == AUTOMATED).alias("automated"),
+            F.count_if(F.col("action") == FORWARDED).alias("forwarded"),
+            F.count(F.lit(1)).alias("email_count"),
+        )
+        .select("domain", F.coalesce(allowed, F.lit(False)).alias("allowed"), "automated", "forwarded", "email_count")
+    )
+
+
+def latest_decisions(log: DataFrame) -> DataFrame:
+    """Each logged message's latest decision (the later log row on a tie)."""
+    last = F.max_by(F.struct("domain", "action", "reason"), F.struct("decided_at", "log_id"))
+    return log.groupBy("message_id").agg(last.alias("_d")).select(
+        "message_id",
+        F.col("_d.domain").alias("logged_domain"),
+        F.col("_d.action").alias("logged_action"),
+        F.col("_d.reason").alias("logged_reason"),
+    )
+
+
+def replay_decisions(landed: DataFrame, sheet: DataFrame, log: DataFrame, allowed_domains: Sequence[str]) -> DataFrame:
+    """Decide every logged message anew, next to what was decided; nothing is stored or sent."""
+    logged = latest_decisions(log)
+    messages = project_triage_input(first_landings_of(landed, logged.select(F.col("message_id").alias("id"))))
+    anew = triage_decisions(messages, sheet, allowed_domains).withColumnRenamed("id", "message_id")
+    return anew.join(logged, "message_id").select(
+        "message_id", "logged_action", "logged_reason", "domain", "entity_id", "sheet_row_no", "action", "reason"
+    )
+
+
 def automation_rate_by_day(log: DataFrame) -> DataFrame:
     """Per UTC day of decision: automated, forwarded and the automation rate."""
     g = log.groupBy(F.to_date("decided_at").alias("day")).agg(

@@ -3,7 +3,9 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from tidemark.operators import history as hist
 from tidemark.operators import landing as ld
 from tidemark.operators import threads as th
 from tidemark.operators.folders import resolve_folders as _resolve
@@ -81,13 +83,20 @@ def daily_next_response_table(spark: SparkSession, tables_dir: str) -> DataFrame
     return th.upsert_responses(t.responses, th.thread_response_times(emails))
 
 
-def incremental_response_table(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The response table after loading every landing fetch by fetch, refreshing touched threads."""
+def response_changes_by_fetch(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every response row that loading the landings fetch by fetch adds or changes."""
     t = MailTables(spark, tables_dir)
     flat = _flat(t)
-    new_rows = ld.new_first_landings(flat, t.emails).select(*EMAIL_COLUMNS, "fetched_at")
-    emails = ld.next_email_table(t.emails, new_rows)
-    return th.incremental_responses(emails, t.responses, flat, new_rows)
+    stored = t.emails.withColumn("fetched_at", F.lit(None).cast("timestamp"))
+    new_rows = ld.new_first_landings(flat, t.emails)
+    messages = stored.unionByName(new_rows.select(*EMAIL_COLUMNS, "fetched_at"))
+    return hist.response_feed(messages, t.responses, flat.select("thread_id", "fetched_at"))
+
+
+def incremental_response_table(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The response table after loading every landing fetch by fetch, refreshing touched threads."""
+    changes = hist.latest_changes(response_changes_by_fetch(spark, tables_dir))
+    return th.upsert_responses(MailTables(spark, tables_dir).responses, changes)
 
 
 def scan_emails(spark: SparkSession, tables_dir: str, folder: str | None = None) -> DataFrame:
@@ -154,8 +163,6 @@ def touched_thread_refresh(spark: SparkSession, tables_dir: str, fetch: str = "2
     The email table is the stored table plus the loads of every fetch up to
     and including ``fetch`` (a UTC timestamp).
     """
-    from pyspark.sql import functions as F
-
     t = MailTables(spark, tables_dir)
     at = F.to_timestamp(F.lit(fetch))
     flat = _flat(t)

@@ -311,3 +311,40 @@ fresh AS (
 """
     + upserted("fresh")
 )
+
+# The same load as a feed: per fetch, the threads it touches are timed over the messages that had
+# arrived by then, and compared with the time before.
+RESPONSE_CHANGES_BY_FETCH_SQL = (
+    LANDED_CTES
+    + """
+, arrivals AS (
+    SELECT thread_id, email_id, full_received_datetime AS inst, from_email, folder, TIMESTAMPTZ '1900-01-01' AS arrival
+    FROM email_store
+    UNION ALL
+    SELECT thread_id, email_id, full_received_datetime, from_email, folder, fetched_at FROM appended
+),
+touches AS (SELECT DISTINCT thread_id, fetched_at FROM flat WHERE thread_id IS NOT NULL),
+ordered AS (
+    SELECT t.thread_id, t.fetched_at, a.inst, a.from_email, a.folder,
+           row_number() OVER (PARTITION BY t.thread_id, t.fetched_at ORDER BY a.inst ASC NULLS LAST, a.email_id) AS rn
+    FROM touches t JOIN arrivals a ON a.thread_id = t.thread_id AND a.arrival <= t.fetched_at
+),
+times AS (
+    SELECT thread_id, fetched_at, max(CASE WHEN rn = 1 THEN from_email END) AS from_email,
+           max(CASE WHEN rn = 1 THEN folder END) AS folder,
+           (epoch_us(max(CASE WHEN rn = 2 THEN inst END)) - epoch_us(max(CASE WHEN rn = 1 THEN inst END))) / 1e6 AS secs
+    FROM ordered WHERE rn <= 2 GROUP BY thread_id, fetched_at HAVING count(*) = 2
+),
+steps AS (
+    SELECT t.*, r.thread_id IS NOT NULL AS stored, r.from_email AS r_from, r.folder AS r_folder,
+           row_number() OVER w AS n, first_value(t.from_email) OVER w AS first_from, first_value(t.folder) OVER w AS first_folder,
+           CASE WHEN row_number() OVER w = 1 THEN CAST(r.response_time_seconds AS DOUBLE) ELSE lag(t.secs) OVER w END AS old_secs
+    FROM times t LEFT JOIN response_store r ON r.thread_id = t.thread_id
+    WINDOW w AS (PARTITION BY t.thread_id ORDER BY t.fetched_at)
+)
+SELECT fetched_at, thread_id, CASE WHEN n = 1 AND NOT stored THEN 'insert' ELSE 'update' END AS change,
+       CASE WHEN stored THEN r_from ELSE first_from END AS from_email,
+       CASE WHEN stored THEN r_folder ELSE first_folder END AS folder, old_secs AS old_seconds, secs AS new_seconds
+FROM steps WHERE (n = 1 AND NOT stored) OR old_secs IS DISTINCT FROM secs
+"""
+)

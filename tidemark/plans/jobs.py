@@ -48,7 +48,7 @@ class RefreshResult:
 
 @dataclass
 class TriageResult:
-    """What a run decided, queued and marked; the counters cover all stored decisions."""
+    """What a run decided, queued and marked; the counters cover all logged and stored decisions."""
 
     decisions: DataFrame
     outbox: DataFrame
@@ -130,6 +130,22 @@ def daily_mail_etl(
     return loaded, refreshed
 
 
+def decide(
+    todo: DataFrame, sheet: DataFrame, allowed_domains: Sequence[str], model: Model | None, store: MailStore, run_id: str
+) -> DataFrame:
+    """Stage a decision for every message of ``todo``.
+
+    A model's other answers are staged before it writes replies, one per sheet row.
+    """
+    now = F.current_timestamp()
+    decisions = tr.triage_decisions(todo, sheet, allowed_domains, model, write_replies=model is None)
+    if model is not None:
+        routed = stage(decisions, store.run_path("routed", run_id), "id")
+        drafts = stage(tr.reply_drafts(routed, sheet, model), store.run_path("replies", run_id), "sheet_row_no")
+        decisions = tr.attach_replies(routed, drafts)
+    return stage(decisions.withColumn("decided_at", now), store.run_path("decisions", run_id), "id")
+
+
 def publish_decisions(spark: SparkSession, staged: DataFrame, store: MailStore) -> None:
     """Append staged decisions whose id is not stored yet (exactly one decision per id)."""
     staged = staged.join(store.read_decisions(spark).select("id"), "id", "left_anti")
@@ -173,17 +189,15 @@ def run_triage(
         store.read_decisions(spark).select("id")
     )
     todo = tr.not_yet_decided(messages, decided)
-    decisions = tr.triage_decisions(
-        todo, read_reference_sheet(sheet), allowed_domains, model
-    ).withColumn("decided_at", F.current_timestamp())
-    staged = stage(decisions, store.run_path("decisions", run_id), "id")
+    staged = decide(todo, read_reference_sheet(sheet), allowed_domains, model, store, run_id)
     publish_decisions(spark, staged, store)
     outbox = queue_outbox(spark, store.read_decisions(spark), store, forward_to)
     handled = store.read_decisions(spark).select("id").unionByName(
         log.select(F.col("message_id").alias("id"))
     )
     flags = mark_handled_read(spark, landed, handled, store, run_id)
-    counters = tr.domain_action_counts(store.read_decisions(spark))
+    stored = log.select("domain", "action").unionByName(store.read_decisions(spark).select("domain", "action"))
+    counters = tr.dashboard_counters(stored, allowed_domains)
     return TriageResult(decisions=staged.select(*DECISION_COLUMNS), outbox=outbox, flags=flags, counters=counters)
 
 

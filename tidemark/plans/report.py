@@ -12,6 +12,8 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tidemark.operators import history as hist
+from tidemark.operators import landing as ld
 from tidemark.operators import report as rep
 from tidemark.operators import threads as th
 from tidemark.plans.tables import MailTables
@@ -117,6 +119,29 @@ def folder_summary_custom(
     return folder_summary(spark, tables_dir, start=start, end=end, folders=folders)
 
 
+PANEL_START = dt.date(2025, 1, 13)
+PANEL_END = dt.date(2025, 2, 2)
+PANEL_FOLDERS = ("Inbox", "BILLING", " support ")
+
+
+def report_panels(
+    spark: SparkSession,
+    tables_dir: str,
+    start: dt.date = PANEL_START,
+    end: dt.date = PANEL_END,
+    folders: Sequence[str] = PANEL_FOLDERS,
+) -> DataFrame:
+    """The values behind all eight report panels for a chosen window and folder list."""
+    return rep.report_panels(_flagged(MailTables(spark, tables_dir), start=start, end=end, folders=folders))
+
+
+def report_history_by_fetch(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The folder summary as each daily run since the first fetch would have shown it."""
+    t = MailTables(spark, tables_dir)
+    messages = ld.first_landings(ld.flatten_messages(ld.validate(ld.read_message_pages(t.landed, t.folder_rows))))
+    return hist.report_history(messages, t.landed.select("fetched_at"))
+
+
 def folder_date_rollup(spark: SparkSession, tables_dir: str, **selection) -> DataFrame:
     """Windowed totals per folder and day with folder, day and grand subtotals (a cube)."""
     return rep.folder_date_rollup(_flagged(MailTables(spark, tables_dir), **selection))

@@ -4,7 +4,7 @@
 latest stored date); ``M`` is ``F`` joined to the response table.
 """
 
-from tidemark.plans.ingest_sql import fresh_times
+from tidemark.plans.ingest_sql import LANDED_CTES, fresh_times
 
 WINDOW_CTES = """
 WITH bounds AS (
@@ -264,3 +264,68 @@ SELECT CAST(row_number() OVER (ORDER BY messages DESC, thread_id) AS INTEGER) AS
        CAST(top_k AS DOUBLE) / messages AS top_sender_share
 FROM per_thread ORDER BY messages DESC, thread_id LIMIT 20
 """
+
+# Each panel's query over a chosen window and folder list, one row per value.
+_PANELS = [
+    ("volume_by_date_folder", VOLUME_BY_DATE_FOLDER_SQL, "received_date", "folder", ["email_count"]),
+    ("volume_by_date", VOLUME_BY_DATE_SQL, "received_date", "NULL", ["email_count"]),
+    ("overall_response_rate", OVERALL_RESPONSE_RATE_SQL, "NULL", "NULL", ["response_rate_pct"]),
+    ("avg_response_time", AVG_RESPONSE_TIME_SQL, "NULL", "NULL", ["avg_response_min"]),
+    ("response_rate_by_folder", RESPONSE_RATE_BY_FOLDER_SQL, "NULL", "folder", ["response_rate_pct"]),
+    (
+        "response_rate_by_folder_date",
+        RESPONSE_RATE_BY_FOLDER_DATE_SQL,
+        "received_date",
+        "folder",
+        ["total_emails", "responded_emails", "response_rate_pct"],
+    ),
+    ("avg_response_time_by_folder_date", AVG_RESPONSE_TIME_BY_FOLDER_DATE_SQL, "received_date", "folder", ["avg_response_min"]),
+    ("responded_by_date_folder", RESPONDED_BY_DATE_FOLDER_SQL, "received_date", "folder", ["responded_emails"]),
+]
+REPORT_PANELS_SQL = """
+WITH f AS (
+    SELECT * FROM email_store
+    WHERE received_date BETWEEN DATE '2025-01-13' AND DATE '2025-02-02' AND folder IN ('Inbox', 'BILLING', ' support ')
+),
+flagged AS (
+    SELECT f.*, CAST(r.response_time_seconds AS DOUBLE) AS secs, r.thread_id IS NOT NULL AS responded
+    FROM f LEFT JOIN response_store r ON f.thread_id = r.thread_id
+)
+""" + "\nUNION ALL\n".join(
+    f"SELECT '{panel}' AS panel, CAST({date} AS DATE) AS received_date, CAST({folder} AS VARCHAR) AS folder, "
+    f"'{measure}' AS measure, CAST({measure} AS DOUBLE) AS value FROM ({sql.removeprefix(WINDOW_CTES)})"
+    for panel, sql, date, folder, measures in _PANELS
+    for measure in measures
+)
+
+# Every fetch with all messages that had arrived by then; threads are timed over exactly those.
+REPORT_HISTORY_BY_FETCH_SQL = (
+    LANDED_CTES
+    + f"""
+, fetches AS (
+    SELECT m.fetched_at AS as_of, max(f.received_date) AS end_date
+    FROM (SELECT DISTINCT fetched_at FROM mail_messages) m JOIN firsts f ON f.fetched_at <= m.fetched_at GROUP BY 1
+),
+ordered AS (
+    SELECT h.as_of, f.thread_id, f.full_received_datetime AS inst,
+           row_number() OVER (PARTITION BY h.as_of, f.thread_id ORDER BY f.full_received_datetime, f.email_id) AS rn
+    FROM fetches h JOIN firsts f ON f.fetched_at <= h.as_of WHERE f.thread_id IS NOT NULL
+),
+times AS (
+    SELECT as_of, thread_id,
+           (epoch_us(max(CASE WHEN rn = 2 THEN inst END)) - epoch_us(max(CASE WHEN rn = 1 THEN inst END))) / 1e6 AS secs
+    FROM ordered WHERE rn <= 2 GROUP BY as_of, thread_id HAVING count(*) = 2
+),
+flagged AS (
+    SELECT h.as_of, h.end_date, f.folder, CAST(t.secs AS DECIMAL(20, 6)) AS secs, t.thread_id IS NOT NULL AS responded
+    FROM fetches h
+    JOIN firsts f ON f.fetched_at <= h.as_of AND f.received_date BETWEEN h.end_date - 13 AND h.end_date
+    LEFT JOIN times t ON t.as_of = h.as_of AND t.thread_id = f.thread_id
+)
+SELECT as_of AS fetched_at, folder, end_date, count(*) AS total_emails,
+       CASE WHEN {RESPONDED} > 0 THEN {RESPONDED} END AS responded_emails,
+       coalesce({MEAN_MINUTES}, 0.0) AS avg_response_min,
+       coalesce(CASE WHEN {RESPONDED} > 0 THEN CAST({RESPONDED} AS DOUBLE) / count(*) * 100 END, 0.0) AS response_rate_pct
+FROM flagged GROUP BY as_of, end_date, folder
+"""
+)

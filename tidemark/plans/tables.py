@@ -49,6 +49,10 @@ class MailTables:
     def log(self) -> DataFrame:
         return read_table(self.spark, self.tables_dir, "triage_log")
 
+    @property
+    def reviews(self) -> DataFrame:
+        return read_table(self.spark, self.tables_dir, "domain_reviews")
+
     @cached_property
     def folder_rows(self) -> list[Row]:
         """The resolved watched folders (configuration-sized); raises on unknown names."""

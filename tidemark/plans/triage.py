@@ -2,14 +2,20 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tidemark.operators import domain_model as dm
+from tidemark.operators import follow_up as fu
 from tidemark.operators import mailbox as mb
 from tidemark.operators import sheet as sh
 from tidemark.operators import triage as tr
+from tidemark.operators.model import Model
 from tidemark.plans.tables import MailTables
 from tidemark.schemas import DEFAULT_ALLOWED_DOMAINS
+from tidemark.session import shared_work_dir
 from tidemark.sources.tables import read_reference_sheet as _read_sheet
 
 # The human desk that receives forwarded mail.
@@ -183,3 +189,58 @@ def unread_age_buckets(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Unread Inbox messages by age at the latest fetch."""
     t = MailTables(spark, tables_dir)
     return mb.unread_age_buckets(t.landed, t.root_id)
+
+
+REPLAY_DOMAINS = ("Track and Trace", "Vessel Schedule", "Customs")
+
+
+def replay_decisions(
+    spark: SparkSession, tables_dir: str, allowed_domains: Sequence[str] = REPLAY_DOMAINS
+) -> DataFrame:
+    """What triage would decide for every logged message if customs mail were answered too."""
+    t = MailTables(spark, tables_dir)
+    return tr.replay_decisions(t.landed, _read_sheet(t.sheet), t.log, allowed_domains)
+
+
+def reply_drafts(spark: SparkSession, tables_dir: str, model: Model | None = None) -> DataFrame:
+    """One reply per sheet row that new decisions answer from, with the messages it answers."""
+    t = MailTables(spark, tables_dir)
+    return tr.reply_drafts(_decisions(t, exclude_logged=True), _read_sheet(t.sheet), model)
+
+
+def forwarded_follow_up(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The next message in the thread after each forward to the human desk, and the wait for it."""
+    t = MailTables(spark, tables_dir)
+    return fu.forwarded_follow_up(t.log, t.landed)
+
+
+def domain_model_holdout(spark: SparkSession, tables_dir: str, model_dir: str | None = None) -> DataFrame:
+    """Labels of logged messages by a model trained on reviews of all other messages.
+
+    The model and its accuracy (per domain and overall, against logged and reviewed
+    domains) are kept under ``model_dir``, by default a new folder on shared storage.
+    """
+    t = MailTables(spark, tables_dir)
+    model_dir = model_dir or shared_work_dir(spark)
+    reviews = t.reviews.groupBy(F.col("message_id").alias("id")).agg(
+        F.max_by("domain", F.struct("reviewed_at", "review_id")).alias("domain")
+    )
+    logged = tr.latest_decisions(t.log).select(F.col("message_id").alias("id"), "logged_domain")
+    bodies = t.landed.where(F.col("body.content").isNotNull())
+    to_learn = reviews.join(logged, "id", "left_anti")
+    known = mb.project_triage_input(mb.first_landings_of(bodies, to_learn)).select("id", "body").join(to_learn, "id")
+    model = dm.fit_domain_model(known)
+    if model is not None:
+        model.write().save(f"{model_dir}/model")
+    held_out = mb.project_triage_input(mb.first_landings_of(bodies, logged)).select("id", "body")
+    labelled = (
+        dm.label_domains(held_out, model)
+        .join(logged, "id")
+        .join(reviews.withColumnRenamed("domain", "reviewed_domain"), "id", "left")
+        .select("id", "domain", "logged_domain", "reviewed_domain")
+    )
+    labelled.write.parquet(f"{model_dir}/held_out")
+    labelled = spark.read.schema(labelled.schema).parquet(f"{model_dir}/held_out")
+    report = dm.accuracy(labelled, "logged_domain").unionByName(dm.accuracy(labelled, "reviewed_domain"))
+    report.write.parquet(f"{model_dir}/accuracy")
+    return labelled

@@ -329,3 +329,69 @@ SELECT id,
 FROM outbox
 """
 )
+
+TRIAGE_DASHBOARD_SQL = (
+    UNREAD_CTES
+    + """
+SELECT domain, domain IN ('Track and Trace', 'Vessel Schedule') AS allowed,
+       count(*) FILTER (WHERE action = 'automated') AS automated,
+       count(*) FILTER (WHERE action = 'forwarded') AS forwarded, count(*) AS email_count
+FROM (SELECT domain, action FROM triage_log UNION ALL SELECT domain, action FROM new_decisions) GROUP BY domain
+"""
+)
+
+REPLY_DRAFTS_SQL = (
+    UNREAD_CTES
+    + """
+SELECT sheet_row_no, any_value(template_reply) AS reply, count(*) AS messages
+FROM new_decisions WHERE action = 'automated' GROUP BY sheet_row_no
+"""
+)
+
+# The rules of UNREAD_CTES over the first landings of logged messages, with customs mail answered too.
+REPLAY_DECISIONS_SQL = (
+    UNREAD_CTES.replace(
+        """unread AS (
+    SELECT id,""",
+        """first_logged AS (
+    SELECT * FROM mail_messages m WHERE id IN (SELECT message_id FROM triage_log)
+    QUALIFY row_number() OVER (PARTITION BY id ORDER BY fetched_at, folder_id, page_no, pos) = 1
+),
+unread AS (
+    SELECT id,""",
+    )
+    .replace("FROM unread_raw\n)", "FROM first_logged\n)")
+    .replace("'Vessel Schedule')", "'Vessel Schedule', 'Customs')")
+    + """
+SELECT d.id AS message_id, t.action AS logged_action, t.reason AS logged_reason, d.domain, d.entity_id,
+       d.sheet_row_no, d.action, d.reason
+FROM decisions d
+JOIN (SELECT * FROM triage_log
+      QUALIFY row_number() OVER (PARTITION BY message_id ORDER BY decided_at DESC, log_id DESC) = 1) t
+  ON t.message_id = d.id
+"""
+)
+
+FORWARDED_FOLLOW_UP_SQL = r"""
+WITH parsed AS (
+    SELECT id, conversationId, fetched_at, folder_id, page_no, pos,
+           CASE WHEN regexp_matches(receivedDateTime, '^\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}(\.\d+)?(Z|[+-]\d{2}:\d{2})$')
+           THEN try_cast(regexp_replace(receivedDateTime, '(\.\d{6})\d+', '\1') AS TIMESTAMPTZ) END AS inst
+    FROM mail_messages WHERE id IS NOT NULL
+),
+forwarded AS (
+    SELECT message_id, min(decided_at) AS forwarded_at FROM triage_log WHERE action = 'forwarded' GROUP BY message_id
+),
+placed AS (
+    SELECT f.*, p.conversationId AS thread_id
+    FROM forwarded f
+    LEFT JOIN (SELECT * FROM parsed
+               QUALIFY row_number() OVER (PARTITION BY id ORDER BY fetched_at, folder_id, page_no, pos) = 1) p
+      ON p.id = f.message_id
+)
+SELECT message_id, any_value(thread_id) AS thread_id, any_value(forwarded_at) AS forwarded_at, min(p.inst) AS next_received_at,
+       (epoch_us(min(p.inst)) - epoch_us(any_value(forwarded_at))) / 1e6 AS wait_seconds
+FROM placed f
+LEFT JOIN parsed p ON p.conversationId = f.thread_id AND p.id <> f.message_id AND p.inst > f.forwarded_at
+GROUP BY message_id
+"""

@@ -31,6 +31,12 @@ from tidemark.schemas import DECISION, EMAIL, EMAIL_COLUMNS, OUTBOX, RESPONSE, R
 RESPONSE_CHANGE = StructType([*RESPONSE.fields, StructField("version", LongType())])
 
 
+RESPONSE_FEED = (
+    "fetched_at timestamp, thread_id string, change string, from_email string, folder string, "
+    "old_seconds double, new_seconds double"
+)
+
+
 def _jvm_fs(spark: SparkSession, path: str):
     jvm = spark.sparkContext._jvm
     p = jvm.org.apache.hadoop.fs.Path(path)
@@ -73,6 +79,10 @@ class MailStore:
     def responses(self) -> str:
         return self._p("email_response")
 
+    @property
+    def response_feed(self) -> str:
+        return self._p("response_feed")
+
     @property
     def quarantine(self) -> str:
         return self._p("quarantine")
@@ -165,6 +175,12 @@ class MailStore:
     def write_responses(self, df: DataFrame) -> str:
         return self.write_snapshot(df.select(*[f.name for f in RESPONSE.fields]), self.responses)
 
+    def read_response_feed(self, spark: SparkSession) -> DataFrame:
+        """Every response row that a fetch of the ingest stream added or changed."""
+        if not path_exists(spark, self.response_feed):
+            return spark.createDataFrame([], RESPONSE_FEED)
+        return spark.read.schema(RESPONSE_FEED).parquet(self.response_feed).drop("batch", "attempt")
+
     # -- triage tables -----------------------------------------------------
 
     def read_decisions(self, spark: SparkSession) -> DataFrame:
@@ -184,6 +200,28 @@ class MailStore:
         return spark.read.schema(OUTBOX).parquet(self.outbox)
 
 
+def committed_attempts(spark: SparkSession, path: str) -> list[str]:
+    """Finished writes of one step, oldest first."""
+    attempts = [f"{path}/{name}" for name in sorted(list_children(spark, path)) if name.startswith("attempt=")]
+    return [a for a in attempts if committed(spark, a)]
+
+
+def _write_attempt(df: DataFrame, path: str) -> str:
+    target = f"{path}/attempt={time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
+    df.write.mode("errorifexists").parquet(target)
+    return target
+
+
+def stage_once(df: DataFrame, path: str) -> DataFrame:
+    """Keep ``df`` under ``path``, or return what a finished earlier attempt kept there.
+
+    For steps whose input is fixed but whose result depends on tables that the step
+    itself then changes.
+    """
+    done = committed_attempts(df.sparkSession, path) or [_write_attempt(df, path)]
+    return df.sparkSession.read.schema(df.schema).parquet(done[0])
+
+
 def stage(df: DataFrame, path: str, key: str | None = None) -> DataFrame:
     """Keep the rows of ``df`` under ``path`` and return all rows kept there (a lineage cut).
 
@@ -193,14 +231,11 @@ def stage(df: DataFrame, path: str, key: str | None = None) -> DataFrame:
     it had, and a reused name never hides new rows.  Nothing is deleted.
     """
     spark = df.sparkSession
-    attempts = [f"{path}/{name}" for name in sorted(list_children(spark, path)) if name.startswith("attempt=")]
-    attempts = [a for a in attempts if committed(spark, a)]
+    attempts = committed_attempts(spark, path)
     if attempts:
         kept = spark.read.schema(df.schema).parquet(*attempts)
         df = df.join(kept.select(key), key, "left_anti").select(*df.columns) if key else df.exceptAll(kept)
-    target = f"{path}/attempt={time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
-    df.write.mode("errorifexists").parquet(target)
-    return spark.read.schema(df.schema).parquet(*attempts, target)
+    return spark.read.schema(df.schema).parquet(*attempts, _write_attempt(df, path))
 
 
 def stream_run_name(spark: SparkSession, checkpoint: str, batch_id: int) -> str:

@@ -6,11 +6,9 @@ lives in the tables, not in a state store, because late mail of any age must
 be accepted (a watermark would drop it).
 
 A micro-batch may hold several fetches.  The result equals processing the
-fetches one by one in time order: seconds come from the email table after the
-batch, and a thread first added to the response table keeps the sender and
-folder of its first message *as of the fetch that added it*.  That fetch is
-found without replaying fetches: it is the arrival of the thread's second
-message, or the batch's first touch of a thread that already had two.
+fetches one by one in time order: every change of a response row is found for
+the fetch that makes it, without replaying fetches, and appended to a change
+table for jobs that follow the response table.
 """
 
 from __future__ import annotations
@@ -18,20 +16,25 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from tidemark.operators import history as hist
 from tidemark.operators import landing as ld
-from tidemark.operators import threads as th
+from tidemark.operators.keys import keep_keys
 from tidemark.plans.jobs import load_validated, watched_folder_rows
 from tidemark.schemas import LANDED
 from tidemark.session import use_utc
-from tidemark.sources.store import MailStore, stream_run_name, stream_source_path
+from tidemark.sources.store import MailStore, stage_once, stream_run_name, stream_source_path
 from tidemark.sources.tables import PAGE_TEXT, explode_pages
 
 
-def refresh_touched(spark: SparkSession, store: MailStore, flat: DataFrame, new_rows: DataFrame) -> None:
-    """Store the response rows that one batch changes (see the module notes)."""
-    stored = store.read_responses(spark)
-    fresh = th.incremental_times(store.read_emails(spark), stored, flat, new_rows)
-    store.append_response_changes(th.response_changes(stored, fresh))
+def refresh_touched(spark: SparkSession, store: MailStore, flat: DataFrame, new_rows: DataFrame, run_id: str) -> None:
+    """Log and store the response rows that one batch changes (see the module notes)."""
+    touches = flat.select("thread_id", "fetched_at").distinct()
+    messages = keep_keys(store.read_emails(spark), touches, "thread_id").join(
+        new_rows.select("email_id", "fetched_at"), "email_id", "left"
+    )
+    feed = hist.response_feed(messages, store.read_responses(spark), touches)
+    feed = stage_once(feed, f"{store.response_feed}/batch={run_id}")
+    store.append_response_changes(hist.latest_changes(feed))
 
 
 def ingest_batch(
@@ -45,7 +48,7 @@ def ingest_batch(
     try:
         _, new_rows = load_validated(spark, validated, store, run_id)
         if refresh_responses:
-            refresh_touched(spark, store, ld.flatten_messages(validated), new_rows)
+            refresh_touched(spark, store, ld.flatten_messages(validated), new_rows, run_id)
     finally:
         validated.unpersist()
 

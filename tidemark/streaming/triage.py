@@ -13,10 +13,10 @@ from tidemark.operators import mailbox as mb
 from tidemark.operators import triage as tr
 from tidemark.operators.folders import root_folder_id
 from tidemark.operators.model import Model
-from tidemark.plans.jobs import mark_handled_read, publish_decisions, queue_outbox
+from tidemark.plans.jobs import decide, mark_handled_read, publish_decisions, queue_outbox
 from tidemark.schemas import DEFAULT_ALLOWED_DOMAINS, LANDED
 from tidemark.session import use_utc
-from tidemark.sources.store import MailStore, stage, stream_run_name, stream_source_path
+from tidemark.sources.store import MailStore, stream_run_name, stream_source_path
 from tidemark.sources.tables import read_reference_sheet
 
 
@@ -43,10 +43,7 @@ def triage_batch(
     decided = log.select(F.col("message_id").alias("id")).unionByName(store.read_decisions(spark).select("id"))
     todo = tr.not_yet_decided(candidates, decided)
     sheet = read_reference_sheet(spark.read.parquet(sheet_path))
-    decisions = tr.triage_decisions(todo, sheet, allowed_domains, model).withColumn(
-        "decided_at", F.current_timestamp()
-    )
-    staged = stage(decisions, store.run_path("decisions", run_id), "id")
+    staged = decide(todo, sheet, allowed_domains, model, store, run_id)
     publish_decisions(spark, staged, store)
     queue_outbox(spark, staged, store, forward_to)
     mark_handled_read(spark, batch, staged.select("id"), store, run_id)
