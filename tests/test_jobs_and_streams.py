@@ -234,8 +234,8 @@ def test_unknown_watched_folder_fails_before_any_write(spark, scratch):
     assert store.read_emails(spark).count() == 0
 
 
-def test_triage_rerun_sends_nothing_twice(spark, scratch):
-    store = MailStore(f"{scratch}/store")
+def triage_tables(spark):
+    """Landings, folders, sheet and log of a small triage run (made-up mail)."""
     rows = [
         landing("m1", body="track ABCD1234567"),
         landing("m2", body="invoice please", pos=1),
@@ -252,7 +252,19 @@ def test_triage_rerun_sends_nothing_twice(spark, scratch):
         "log_id bigint, message_id string, decided_at timestamp, domain string, action string, "
         "reason string, entity_id string, sheet_row_no bigint",
     )
-    first = jobs.run_triage(spark, landed, directory_df(spark), sheet, log, store, "desk@example.com")
+    return landed, directory_df(spark), sheet, log
+
+
+def test_triage_rerun_sends_nothing_twice(spark, scratch):
+    store = MailStore(f"{scratch}/store")
+    tables = triage_tables(spark)
+    first = jobs.run_triage(spark, *tables, store, "desk@example.com")
+    counters = [
+        ("Invoice", False, 0, 1, 1),
+        ("Track and Trace", True, 1, 0, 1),
+        ("Vessel Schedule", True, 0, 1, 1),
+    ]
+    assert sorted(tuple(r) for r in first.counters.collect()) == counters
     assert sorted((r.id, r.reason) for r in first.decisions.collect()) == [
         ("m1", "matched"),
         ("m2", "domain_not_allowed"),
@@ -260,13 +272,47 @@ def test_triage_rerun_sends_nothing_twice(spark, scratch):
     assert first.outbox.count() == 2
     # m3 was decided earlier but is still unread: it is marked too
     assert sorted(r.id for r in first.flags.collect()) == ["m1", "m2", "m3"]
-    second = jobs.run_triage(spark, landed, directory_df(spark), sheet, log, store, "desk@example.com")
+    second = jobs.run_triage(spark, *tables, store, "desk@example.com")
+    assert sorted(tuple(r) for r in second.counters.collect()) == counters
     assert second.decisions.count() == 0 and second.outbox.count() == 0 and second.flags.count() == 0
     assert store.read_flag_updates(spark).count() == 3
     assert store.read_outbox(spark).count() == 2
     assert store.read_decisions(spark).groupBy("id").count().where(F.col("count") > 1).count() == 0
 
 
+def fail(*_args, **_kwargs):
+    raise RuntimeError("stopped for the test")
+
+
+@pytest.mark.parametrize("step", ["publish_decisions", "queue_outbox", "mark_handled_read"])
+@pytest.mark.parametrize("same_name", [True, False])
+def test_triage_stopped_at_any_step_goes_on_without_loss(spark, scratch, monkeypatch, step, same_name):
+    store, tables = MailStore(f"{scratch}/store"), triage_tables(spark)
+    with monkeypatch.context() as patch, pytest.raises(RuntimeError):
+        patch.setattr(jobs, step, fail)
+        jobs.run_triage(spark, *tables, store, "desk@example.com", run_id="monday")
+    jobs.run_triage(spark, *tables, store, "desk@example.com", run_id="monday" if same_name else "tuesday")
+    assert sorted(r.id for r in store.read_decisions(spark).collect()) == ["m1", "m2"]
+    assert sorted(r.id for r in store.read_outbox(spark).collect()) == ["m1", "m2"]
+    assert sorted(r.id for r in store.read_flag_updates(spark).collect()) == ["m1", "m2", "m3"]
+
+
+@pytest.mark.parametrize("step", ["append_emails", "write_responses"])
+def test_daily_run_stopped_at_any_step_goes_on_without_loss(spark, scratch, monkeypatch, step):
+    landed = landed_df(spark, [r for rows in fetches().values() for r in rows])
+    runs = {}
+    for name in ("whole", "stopped"):
+        store = seeded(spark, f"{scratch}/{name}")
+        args = (spark, landed, directory_df(spark), watched_df(spark, WATCHED), store, "monday")
+        if name == "stopped":
+            with monkeypatch.context() as patch, pytest.raises(RuntimeError):
+                patch.setattr(MailStore, step, fail)
+                jobs.daily_mail_etl(*args)
+        jobs.daily_mail_etl(*args)
+        runs[name] = sorted(map(repr, store.read_emails(spark).collect())), as_dict(store.read_responses(spark))
+    assert runs["whole"] == runs["stopped"]
+
+
 def write_pages(root, rows):
     """Write landing tuples as the mail service's JSON page documents (made-up mail)."""
     import json
@@ -313,9 +359,11 @@ def test_retried_micro_batch_changes_nothing(spark, scratch):
     ingest_batch(batch, "batch-7", rows, store)
     emails_once = sorted(tuple(r) for r in store.read_emails(spark).collect())
     responses_once = as_dict(store.read_responses(spark))
+    feed_once = sorted(map(repr, store.read_response_feed(spark).collect()))
     ingest_batch(batch, "batch-7", rows, store)
     assert sorted(tuple(r) for r in store.read_emails(spark).collect()) == emails_once
     assert as_dict(store.read_responses(spark)) == responses_once == expected(spark)
+    assert feed_once and sorted(map(repr, store.read_response_feed(spark).collect())) == feed_once
 
 
 @st.composite

@@ -123,6 +123,26 @@ def test_model_writes_one_reply_for_messages_about_the_same_row(spark, scratch):
     assert len(open(f"{scratch}/asked").readlines()) == 1
 
 
+def test_triage_run_asks_a_model_for_one_reply_per_sheet_row(spark, scratch):
+    from rows import directory_df
+
+    from tidemark.plans import jobs
+    from tidemark.sources.store import MailStore
+
+    def answer(prompt):
+        with open(f"{scratch}/asked", "a") as f:
+            f.write(prompt.split()[0] + "\n")
+        return {"You": "Track and Trace", "Find": "ABCD1234567"}.get(prompt.split()[0], "ok")
+
+    mail = landed_df(spark, [landing(f"m{i}", pos=i, body=f"question {i}") for i in range(12)]).repartition(6)
+    log = spark.createDataFrame([], "message_id string, domain string, action string")
+    store = MailStore(f"{scratch}/store")
+    run = jobs.run_triage(spark, mail, directory_df(spark), sheet_df(spark), log, store, FORWARD, model=ScriptedModel(answer))
+    assert [r.content for r in run.outbox.collect()] == ["ok"] * 12
+    asked = [line.strip() for line in open(f"{scratch}/asked")]
+    assert {word: asked.count(word) for word in set(asked)} == {"You": 12, "Find": 12, "Write": 1}
+
+
 def test_latest_landing_decides_unread_and_flags(spark):
     rows = [
         landing("a", fetched="2025-03-01T02:00:00", is_read=False),
