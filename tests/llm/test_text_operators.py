@@ -95,6 +95,22 @@ def test_language_model_base_score_and_filter(spark):
     assert (np.abs(np.log2(read[:10_000] / n)) < 0.51).mean() > 0.97 and (read[10_000:] > 0).mean() < 0.02
 
 
+@pytest.mark.parametrize("groups", [1, 7])
+def test_rare_pairs_keep_their_counts(spark, monkeypatch, groups):
+    texts = ["a b a", "a c", "b a", "c a b zz"]
+    monkeypatch.setattr(bloom_lm, "GROUP_BYTES", 1 + sum(map(len, texts)) // groups)
+    rows = bloom_lm.score_texts(docs(spark, texts), F.col("doc_id") == 3, max_entries=1).collect()
+    trained = [[*t.split(), "."] for t in [*texts[:3], *(t or "" for _, t, _ in ODD)]]
+    words = Counter(w for t in trained for w in t)
+    pairs = Counter(p for t in trained for p in zip([".", *t], t))
+    scale = sum(words.values()) + 0.1 * (len(words) + 1)
+    share = lambda a, b: 0.5 * pairs[a, b] / max(1, words[a]) + 0.5 * (words[b] + 0.1) / scale
+    by_id = {r.doc_id: r.score for r in rows}
+    for i, text in enumerate(texts):
+        t = [*text.split(), "."]
+        assert math.isclose(by_id[i], sum(math.log10(share(*p)) for p in zip([".", *t], t)))
+
+
 def test_classifier_finds_unseen_spellings():
     rng = random.Random(0)
     word = lambda: "".join(rng.choices(["ta", "ri", "mo", "len", "su", "ka"], k=rng.randint(1, 4)))

@@ -1,10 +1,11 @@
 """Language-model scores from n-gram counts in a log-frequency Bloom filter.
 
-A filter entry is an n-gram together with a level of its count on a log scale, so a
+A filter entry is a word pair together with a level of its count on a log scale, so a
 count is read by probing level after level until one is missing.  The filter holds
-the words and word pairs that make up at least one part in ``max_entries`` of the
-corpus; there can be no more than ``max_entries`` of each, whatever the corpus size.
-Rarer words keep exact counts in a distributed table and are joined to the texts.
+the pairs that make up at least one part in ``max_entries`` of the corpus; there can
+be no more than ``max_entries`` of them, whatever the corpus size.  All words and
+pairs keep exact counts in a distributed table, in groups by hash; texts ask it for
+those that are not at hand.
 """
 
 from __future__ import annotations
@@ -13,7 +14,9 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 import xxhash
+from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -22,14 +25,16 @@ from tidemark.llm.workspace import Workspace
 LOWER = bytes.maketrans(b"ABCDEFGHIJKLMNOPQRSTUVWXYZ", b"abcdefghijklmnopqrstuvwxyz")
 END = 0x5851F42D4C957F2D
 CHUNK_TOKENS = 1_000_000
+GROUP_BYTES = 4_000_000
+CACHED_WORDS = 250_000
 BASE = 2.0**0.5
 
 
 class WordHashes(dict):
-    """64-bit hashes of words, computed once per distinct word."""
+    """64-bit hashes of words, computed mostly once per distinct word."""
 
     def __missing__(self, word: bytes) -> int:
-        if len(self) > CHUNK_TOKENS:
+        if len(self) > CACHED_WORDS:
             self.clear()
         self[word] = value = xxhash.xxh3_64_intdigest(word)
         return value
@@ -41,17 +46,55 @@ class WordHashes(dict):
         return np.append(out, np.uint64(END))
 
 
-def pairs(tokens: np.ndarray) -> np.ndarray:
-    """A hash for each token and the one before it; the end token precedes the first."""
-    before = np.concatenate([tokens[-1:], tokens[:-1]])
+def preceding(values: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+    """For each token's value in a row of texts that of the token before; the end token precedes the first."""
+    before, ends = np.roll(values, 1), np.cumsum(sizes)
+    before[ends - sizes] = values[ends - 1]
+    return before
+
+
+def pairs(tokens: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+    """A hash for each token and the one before it."""
+    before = preceding(tokens, sizes)
     mixed = (before ^ (before >> np.uint64(31))) * np.uint64(0x9E3779B97F4A7C15) + tokens
     return (mixed ^ (mixed >> np.uint64(29))) * np.uint64(0xBF58476D1CE4E5B9)
 
 
-def _is_in(values: np.ndarray, ordered: np.ndarray) -> np.ndarray:
+def _look_up(keys: np.ndarray, ordered: np.ndarray, counts: np.ndarray, missing: int) -> np.ndarray:
+    """Counts of the keys, or ``missing`` for those that ``ordered`` lacks."""
     if not len(ordered):
-        return np.zeros(len(values), bool)
-    return ordered[np.minimum(np.searchsorted(ordered, values), len(ordered) - 1)] == values
+        return np.full(len(keys), missing, np.int64)
+    place = np.minimum(np.searchsorted(ordered, keys), len(ordered) - 1)
+    return np.where(ordered[place] == keys, counts[place], missing)
+
+
+def pack(numbers: np.ndarray) -> bytes:
+    """64-bit numbers, compressed with all first bytes together, then all second ones and so on."""
+    planes = numbers.view(np.uint8).reshape(-1, 8).T.tobytes()
+    return len(planes).to_bytes(8, "little") + pa.compress(planes, "zstd", asbytes=True)
+
+
+def unpack(packed: bytes, kind: type = np.int64) -> np.ndarray:
+    planes = pa.decompress(packed[8:], int.from_bytes(packed[:8], "little"), "zstd")
+    return np.ascontiguousarray(np.frombuffer(planes, np.uint8).reshape(8, -1).T).view(kind).ravel()
+
+
+def pack_hashes(ordered: np.ndarray) -> bytes:
+    """Hashes in order, as differences."""
+    return pack(np.diff(ordered, prepend=np.uint64(0)))
+
+
+def unpack_hashes(packed: bytes) -> np.ndarray:
+    return np.cumsum(unpack(packed, np.uint64), dtype=np.uint64)
+
+
+def _joined(parts: list[np.ndarray], kind: type) -> np.ndarray:
+    return np.concatenate([np.zeros(0, kind), *parts])
+
+
+def group_edges(groups: int) -> np.ndarray:
+    """Hashes at which all but the first of ``groups`` equal ranges begin."""
+    return np.array([i * 2**64 // groups for i in range(1, groups)], np.uint64)
 
 
 def chunks(batches: Iterator[pd.DataFrame]) -> Iterator[tuple[pd.DataFrame, list[np.ndarray]]]:
@@ -67,30 +110,41 @@ def chunks(batches: Iterator[pd.DataFrame]) -> Iterator[tuple[pd.DataFrame, list
                 start, size, tokens = i + 1, 0, []
 
 
-def count_ngrams(texts: DataFrame, frequent: np.ndarray | None = None) -> DataFrame:
-    """Counts (key, n) of all words or, given the frequent words, of all pairs of them."""
+def count_ngrams(texts: DataFrame, edges: np.ndarray) -> DataFrame:
+    """Exact counts of all words (size 1) and word pairs (size 2).
 
-    def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        parts, size = [], 0
+    One row per size and group of hashes: the hashes in order and their counts, both
+    packed, and how many there are (distinct, total).
+    """
 
-        def summed():
-            keys, n = np.unique(np.concatenate(parts), return_counts=True)
-            return pd.DataFrame({"key": keys.view(np.int64), "n": n})
+    def summed(parts: list[np.ndarray]) -> Iterator[pd.DataFrame]:
+        tokens, sizes = np.concatenate(parts), np.array([len(t) for t in parts])
+        for size, found in ((1, tokens), (2, pairs(tokens, sizes))):
+            keys, n = np.unique(found, return_counts=True)
+            cuts = np.searchsorted(keys, edges)
+            cut = enumerate(zip(np.split(keys, cuts), np.split(n, cuts), strict=True))
+            yield pd.DataFrame([(i, size, pack_hashes(k), pack(m)) for i, (k, m) in cut if len(k)], columns=["part", "size", "keys", "n"])
 
+    def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        parts, size = [], 0
         for _, tokens in chunks(batches):
-            for t in tokens:
-                if frequent is not None:
-                    known = _is_in(t, frequent)
-                    t = pairs(t)[known & np.concatenate([known[-1:], known[:-1]])]
-                parts.append(t)
-                size += len(t)
-            if size > 4 * CHUNK_TOKENS:
-                yield summed()
+            parts += tokens
+            size += sum(map(len, tokens))
+            if size >= 2 * CHUNK_TOKENS:
+                yield from summed(parts)
                 parts, size = [], 0
         if size:
-            yield summed()
+            yield from summed(parts)
+
+    def add(rows: pd.DataFrame) -> pd.DataFrame:
+        keys, place = np.unique(np.concatenate([unpack_hashes(k) for k in rows["keys"]]), return_inverse=True)
+        n = np.bincount(place, np.concatenate([unpack(n) for n in rows["n"]])).astype(np.int64)
+        first = rows.iloc[0]
+        return pd.DataFrame([{"part": first["part"], "size": first["size"], "keys": pack_hashes(keys), "n": pack(n), "distinct": len(n), "total": n.sum()}])
 
-    return texts.mapInPandas(count, "key long, n long").groupBy("key").agg(F.sum("n").alias("n"))
+    schema = "part int, size int, keys binary, n binary"
+    counted = texts.mapInPandas(count, schema).groupBy("part", "size")
+    return counted.applyInPandas(add, f"{schema}, distinct long, total long")
 
 
 class LogFrequencyFilter:
@@ -137,69 +191,114 @@ def score_texts(docs: DataFrame, held_out, max_entries: int = 1 << 21, pair_weig
     interpolated half and half with the word before).
     """
     spark, work = docs.sparkSession, Workspace(docs.sparkSession)
-    rows = docs.select("doc_id", F.col("text").cast("binary").alias("text"), F.coalesce(held_out, F.lit(False)).alias("held_out"))
-    training = rows.where(~F.col("held_out")).select("text")
-    words = work.save(count_ngrams(training), "words")
-    total, distinct = words.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
+    rows = docs.select(
+        F.col("doc_id").cast("string").alias("doc_id"),  # ids beside a NULL would become floating-point numbers
+        F.col("text").cast("binary").alias("text"),
+        F.coalesce(held_out, F.lit(False)).alias("held_out"),
+    )
+    edges = group_edges(1 + (rows.agg(F.sum(F.octet_length("text"))).first()[0] or 0) // GROUP_BYTES)
+    ngrams = work.save(count_ngrams(rows.where(~F.col("held_out")).select("text"), edges), "ngrams")
+    total, distinct = ngrams.where("size = 1").agg(*(F.coalesce(F.sum(c), F.lit(0)) for c in ("total", "distinct"))).first()
     scale = total + 0.1 * (distinct + 1)
+    least = -(-total // max_entries) or 1
 
-    def frequent(counts: DataFrame, least: int) -> tuple[np.ndarray, np.ndarray]:
+    def frequent(size: int) -> tuple[np.ndarray, np.ndarray]:
         """At most total / least entries, in key order."""
-        found = counts.where(F.col("n") >= least).toPandas()
+
+        def select(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+            for batch in batches:
+                for keys, n in zip(batch["keys"], batch["n"], strict=True):
+                    found = pd.DataFrame({"key": unpack_hashes(keys).view(np.int64), "n": unpack(n)})
+                    yield found[found["n"] >= least]
+
+        found = ngrams.where(F.col("size") == size).select("keys", "n").mapInPandas(select, "key long, n long").toPandas()
         keys = found["key"].to_numpy(np.int64).view(np.uint64)
         order = np.argsort(keys)
         return keys[order], found["n"].to_numpy(np.int64)[order]
 
-    least = -(-total // max_entries) or 1
-    keys, counts = frequent(words, least)
-    pair_keys, pair_counts = frequent(count_ngrams(training, keys), max(2, least))
-    held = LogFrequencyFilter(np.concatenate([keys, pair_keys]), np.concatenate([counts, pair_counts]), least)
-    shared = spark.sparkContext.broadcast((keys, np.log10((counts + 0.1) / scale), held))
-
-    def score(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        keys, logs, held = shared.value
-        for batch, tokens in chunks(batches):
-            starts = np.cumsum([0] + [len(t) for t in tokens[:-1]])
-            flat, pair = np.concatenate(tokens), np.concatenate([pairs(t) for t in tokens])
-            place = np.minimum(np.searchsorted(keys, flat), max(0, len(keys) - 1))
-            known = keys[place] == flat if len(keys) else np.zeros(len(flat), bool)
-            base = np.where(known, logs[place] if len(keys) else 0.0, 0.0)
-            distinct, back = np.unique(flat, return_inverse=True)
-            alone = held.counts(distinct)[back]
-            before = np.roll(alone, 1)
-            before[starts] = alone[starts + [len(t) - 1 for t in tokens]]
-            both = np.minimum(held.counts(pair), np.minimum(before, alone))
-            mixed = pair_weight * both / np.maximum(before, 1.0) + (1 - pair_weight) * (alone + 0.1) / scale
-            # a rare word is in no stored pair: its own share follows from its exact count
-            mixed = np.where(known, np.log10(mixed), np.log10(1 - pair_weight))
-            yield pd.DataFrame(
-                {
-                    "doc_id": batch["doc_id"],
-                    "held_out": batch["held_out"],
-                    "n_tokens": [len(t) for t in tokens],
-                    "n_known": np.add.reduceat(known.astype(int), starts),
-                    "base_score": np.add.reduceat(base, starts),
-                    "score": np.add.reduceat(mixed, starts),
-                    "rare": [t[~k].view(np.int64) for t, k in zip(tokens, np.split(known, starts[1:]), strict=True)],
-                }
-            )
-
-    schema = "doc_id long, held_out boolean, n_tokens long, n_known long, base_score double, score double, rare array<long>"
-    scored = work.save(rows.mapInPandas(score, schema).withColumn("row_no", F.monotonically_increasing_id()), "scored")
-    seen = F.coalesce("n", F.lit(0))
-    rare = (
-        scored.select("row_no", F.explode("rare").alias("key"))
-        .join(words, "key", "left")
-        .groupBy("row_no")
-        .agg(F.sum(F.log10((seen + 0.1) / scale)).alias("log"), F.sum((seen > 0).cast("long")).alias("seen"))
+    shared = spark.sparkContext.broadcast((*frequent(1), LogFrequencyFilter(*frequent(2), least)))
+
+    def at_hand(words: np.ndarray, ids: np.ndarray, sizes: np.ndarray):
+        """Counts of the words, the distinct pairs, their counts and places; and the hashes whose count, -1 here, is not at hand."""
+        keys, counts, held = shared.value
+        n_words = _look_up(words, keys, counts, -1)
+        found, place = np.unique(pairs(words[ids], sizes), return_inverse=True)
+        # a pair is no more frequent than its words
+        alone, likely = n_words[ids], np.zeros(len(found), bool)
+        likely[place] = (alone > 0) & (preceding(alone, sizes) > 0)
+        n_pairs = np.full(len(found), -1.0)
+        n_pairs[likely] = held.counts(found[likely])
+        n_pairs[n_pairs == 0] = -1
+        return n_words, found, n_pairs, place, np.unique(np.concatenate([words[n_words < 0], found[n_pairs < 0]]))
+
+    def ask(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        """For each chunk one row with its tokens, and one for each group of hashes that it asks for."""
+        for number, (batch, tokens) in enumerate(chunks(batches)):
+            chunk = f"{TaskContext.get().partitionId()}-{number}"
+            sizes = np.array([len(t) for t in tokens])
+            words, ids = np.unique(np.concatenate(tokens), return_inverse=True)
+            asked = at_hand(words, ids, sizes)[-1]
+            questions = [
+                {"part": i, "keys": pack_hashes(k)} for i, k in enumerate(np.split(asked, np.searchsorted(asked, edges))) if len(k)
+            ]
+            state = {
+                "part": xxhash.xxh3_64_intdigest(chunk) % (len(edges) + 1),  # any will do; they spread evenly
+                "doc_ids": batch["doc_id"].tolist(),
+                "held_out": batch["held_out"].tolist(),
+                "sizes": pack(sizes),
+                "words": pack_hashes(words),
+                "ids": pack(ids),
+            }
+            yield pd.DataFrame([dict.fromkeys(columns) | {"chunk": chunk} | row for row in (state, *questions)], dtype=object)
+
+    def answer(rows: pd.DataFrame) -> pd.DataFrame:
+        """Replace the hashes that chunks ask for by their counts."""
+        stored = rows["chunk"] == ""
+        keys = _joined([unpack_hashes(k) for k in rows["keys"][stored]], np.uint64)
+        n = _joined([unpack(n) for n in rows["n"][stored]], np.int64)
+        order = np.argsort(keys)
+        keys, n = keys[order], n[order]
+        rows = rows[~stored].copy()
+        rows["n"] = [None if k is None else pack(_look_up(unpack_hashes(k), keys, n, 0)) for k in rows["keys"]]
+        return rows.assign(keys=None)
+
+    def score(rows: pd.DataFrame) -> pd.DataFrame:
+        state = rows[rows["words"].notna()].iloc[0]
+        words, ids, sizes = unpack_hashes(state["words"]), unpack(state["ids"]), unpack(state["sizes"])
+        n_words, found, n_pairs, place, asked = at_hand(words, ids, sizes)
+        told = _joined([unpack(n) for n in rows[rows["words"].isna()].sort_values("part")["n"]], np.int64)
+        for keys, n in ((words, n_words), (found, n_pairs)):
+            n[n < 0] = told[np.searchsorted(asked, keys[n < 0])]
+        alone = n_words[ids]
+        before = preceding(alone, sizes)
+        both = np.minimum(n_pairs[place], np.minimum(before, alone))
+        base = (alone + 0.1) / scale
+        mixed = pair_weight * both / np.maximum(before, 1) + (1 - pair_weight) * base
+        starts = np.cumsum(sizes) - sizes
+        return pd.DataFrame(
+            {
+                "doc_id": state["doc_ids"],
+                "held_out": state["held_out"],
+                "n_tokens": sizes,
+                "n_known": np.add.reduceat((alone > 0).astype(int), starts),
+                "base_score": np.add.reduceat(np.log10(base), starts),
+                "score": np.add.reduceat(np.log10(mixed), starts),
+            }
+        )
+
+    schema = "chunk string, part int, keys binary, n binary, doc_ids array<string>, held_out array<boolean>, sizes binary, words binary, ids binary"
+    columns = [c.split()[0] for c in schema.split(", ")]
+    stored = ngrams.select(F.lit("").alias("chunk"), "part", "keys", "n")
+    answers = rows.mapInPandas(ask, schema).unionByName(stored, allowMissingColumns=True).groupBy("part").applyInPandas(answer, schema)
+    scored = answers.groupBy("chunk").applyInPandas(
+        score, "doc_id string, held_out boolean, n_tokens long, n_known long, base_score double, score double"
     )
-    log = F.coalesce("log", F.lit(0.0))
-    return scored.drop("rare").join(rare, "row_no", "left").select(
-        "doc_id",
+    return scored.select(
+        F.col("doc_id").cast("long").alias("doc_id"),
         "held_out",
         "n_tokens",
-        (F.col("n_known") + F.coalesce("seen", F.lit(0))).alias("n_known"),
+        "n_known",
         F.lit(total).cast("long").alias("train_tokens"),
-        (F.col("base_score") + log).alias("base_score"),
-        (F.col("score") + log).alias("score"),
+        "base_score",
+        "score",
     )
