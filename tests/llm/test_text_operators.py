@@ -95,6 +95,14 @@ def test_language_model_base_score_and_filter(spark):
     assert (np.abs(np.log2(read[:10_000] / n)) < 0.51).mean() > 0.97 and (read[10_000:] > 0).mean() < 0.02
 
 
+def test_tiling_finds_reordered_short_sentences():
+    item = b"Ann has five red apples. Bob eats two. Cy buys four more. How many remain?"
+    index = decontamination.BenchmarkIndex([(1, item)], 5, 3, 0.6)
+    assert index.leaks(b"How many remain? Cy buys four more. Bob eats two. Ann has five red apples.")[0]["coverage"] == 1
+    far = b" x" * 50
+    assert index.leaks(b"How many remain? Cy buys four more." + far + b" Ann has five red apples." + far + b" Bob eats two.") == []
+
+
 @pytest.mark.parametrize("groups", [1, 7])
 def test_rare_pairs_keep_their_counts(spark, monkeypatch, groups):
     texts = ["a b a", "a c", "b a", "c a b zz"]

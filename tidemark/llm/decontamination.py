@@ -2,7 +2,8 @@
 
 Documents and items that share a run of ``min_tile`` words are compared: the longest
 run that both still have unmarked becomes a tile, again and again, so an item is
-found even when its sentences were reordered.  Runs are compared by Karp-Rabin
+found even when its sentences were reordered.  Near a tile, runs of ``near_tile`` words
+count too, for short sentences.  Runs are compared by Karp-Rabin
 hashes, taken from running prefix hashes for any length at once.
 """
 
@@ -43,7 +44,7 @@ class RunningHash:
         return start, value * self.powers[len(self.powers) - 1 - start]
 
 
-def tile(doc: np.ndarray, item: np.ndarray, min_tile: int) -> tuple[int, int]:
+def tile(doc: np.ndarray, item: np.ndarray, min_tile: int, near_tile: int) -> tuple[int, int]:
     """Words of the item that tiles cover, and the number of tiles."""
     powers = np.concatenate([[np.uint64(1)], np.cumprod(np.full(len(doc) + len(item), MULTIPLIER))])
     a, b = RunningHash(doc, powers), RunningHash(item, powers)
@@ -55,27 +56,34 @@ def tile(doc: np.ndarray, item: np.ndarray, min_tile: int) -> tuple[int, int]:
         return [(int(at[i]), places[int(x[i])]) for i in hit]
 
     tiles, top = 0, min(len(doc), len(item))
-    while top >= min_tile:
-        low, high = min_tile - 1, top
-        while low < high:  # the longest length that is still shared
-            middle = (low + high + 1) // 2
-            low, high = (middle, high) if shared(middle) else (low, middle - 1)
-        if low < min_tile:
-            break
-        top = low - 1  # unless a run was equal, not only its hash
-        for i, j in shared(low):
-            if not (a.marked[i : i + low].any() or b.marked[j : j + low].any()):
-                if (doc[i : i + low] == item[j : j + low]).all():
-                    a.marked[i : i + low] = b.marked[j : j + low] = True
-                    tiles, top = tiles + 1, low
+    for least in (min_tile, near_tile):
+        while top >= least:
+            low, high = least - 1, top
+            while low < high:  # the longest length that is still shared
+                middle = (low + high + 1) // 2
+                low, high = (middle, high) if shared(middle) else (low, middle - 1)
+            if low < least:
+                break
+            top = low - 1  # unless a run was equal, not only its hash
+            for i, j in shared(low):
+                if not (a.marked[i : i + low].any() or b.marked[j : j + low].any()):
+                    if (doc[i : i + low] == item[j : j + low]).all():
+                        a.marked[i : i + low] = b.marked[j : j + low] = True
+                        tiles, top = tiles + 1, low
+        # shorter runs count no further from a tile than the item is long
+        near = np.zeros(len(doc), bool)
+        for i in np.flatnonzero(a.marked).tolist():
+            near[max(0, i - len(item)) : i + len(item) + 1] = True
+        a.marked |= ~near
+        top = min(least - 1, len(doc), len(item))
     return int(b.marked.sum()), tiles
 
 
 class BenchmarkIndex:
     """One block of benchmark items and the places of their word runs."""
 
-    def __init__(self, items: list[tuple[int, bytes]], min_tile: int, min_coverage: float):
-        self.min_tile, self.min_coverage = min_tile, min_coverage
+    def __init__(self, items: list[tuple[int, bytes]], min_tile: int, near_tile: int, min_coverage: float):
+        self.min_tile, self.near_tile, self.min_coverage = min_tile, near_tile, min_coverage
         self.numbers: dict[bytes, int] = {}
         self.items = [
             (item, np.array([self.numbers.setdefault(w, len(self.numbers)) for w in words], np.int64))
@@ -107,14 +115,14 @@ class BenchmarkIndex:
         found = []
         for n in sorted({int(o) for i, j in zip(left, right, strict=True) for o in self.owners[i:j]}):
             item, item_words = self.items[n]
-            covered, tiles = tile(doc, item_words, self.min_tile)
+            covered, tiles = tile(doc, item_words, self.min_tile, self.near_tile)
             if covered >= self.min_coverage * len(item_words):
                 found.append({"item_id": item, "coverage": covered / len(item_words), "n_tiles": tiles})
         return found
 
 
 def benchmark_blocks(
-    benchmark: DataFrame, min_tile: int = 5, min_coverage: float = 0.6, block_chars: int = 20_000_000
+    benchmark: DataFrame, min_tile: int = 5, near_tile: int = 3, min_coverage: float = 0.6, block_chars: int = 20_000_000
 ) -> Iterator[BenchmarkIndex]:
     """The benchmark in blocks of about ``block_chars`` characters, each small enough to broadcast.
 
@@ -125,7 +133,7 @@ def benchmark_blocks(
     blocks = 1 + chars // block_chars
     for block in range(blocks):
         rows = items.where(F.pmod(F.xxhash64("item_id"), F.lit(blocks)) == block).collect()
-        yield BenchmarkIndex([(r.item_id, bytes(r.text or b"")) for r in rows], min_tile, min_coverage)
+        yield BenchmarkIndex([(r.item_id, bytes(r.text or b"")) for r in rows], min_tile, near_tile, min_coverage)
 
 
 def leaks(index: BenchmarkIndex, text: Column) -> Column:
