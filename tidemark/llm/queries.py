@@ -17,6 +17,7 @@ from tidemark.llm import (
     mixing,
     token_counts,
     toxicity,
+    url_filters,
 )
 from tidemark.sources.tables import read_table
 
@@ -87,3 +88,17 @@ def find_near_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
 def find_near_embeddings(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Group of near-equal vectors of each embedding, whatever their labels."""
     return cover_tree.near_vectors(read_table(spark, tables_dir, "embeddings"))
+
+
+# A longer site overrides a shorter one.
+SITE_VERDICTS = {"org/": "allow", "example.org/es/": "block", "example.org/en/1": "block", "com/fr/": "allow", "com/de/": "block"}
+
+
+def judge_page_urls(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Whether each page's site may be used, by site rules and else by telling parts of its host."""
+    url = F.col("url")
+    rules = url_filters.site_rules(SITE_VERDICTS) + url_filters.host_part_rules()
+    judged = read_table(spark, tables_dir, "pages").select(
+        "page_id", url_filters.url_host(url).alias("host"), url_filters.url_path(url).alias("path"), url_filters.judge_url(url, rules).alias("judged")
+    )
+    return judged.select("page_id", "host", "path", F.col("judged.site").alias("rule"), "judged.verdict", "judged.pattern")
