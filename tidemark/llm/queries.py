@@ -18,6 +18,7 @@ from tidemark.llm import (
     token_counts,
     toxicity,
     url_filters,
+    whitening,
 )
 from tidemark.sources.tables import read_table
 
@@ -102,3 +103,29 @@ def judge_page_urls(spark: SparkSession, tables_dir: str) -> DataFrame:
         "page_id", url_filters.url_host(url).alias("host"), url_filters.url_path(url).alias("path"), url_filters.judge_url(url, rules).alias("judged")
     )
     return judged.select("page_id", "host", "path", F.col("judged.site").alias("rule"), "judged.verdict", "judged.pattern")
+
+
+def whiten_embeddings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Coordinates of each embedding on the eight main components, in units of their standard deviation.
+
+    Entries are first put on a whole-number grid, so that each vector's distance from
+    the mean can be stated exactly.
+    """
+    vectors = read_table(spark, tables_dir, "embeddings").where(whitening.is_usable(F.col("embedding")))
+    on_grid = F.transform("embedding", lambda c: F.floor(c.cast("double") * 1024) + 100000)
+    vectors = vectors.select("vec_id", on_grid.alias("x"))
+    model = whitening.fit_whitening(vectors.select("x"), components=8)
+    off_mean = F.zip_with("x", F.lit([int(s) for s in model.sums]).cast("array<long>"), lambda x, s: (x * model.n - s).cast("decimal(19,0)"))
+    # decimals, as squares of many vectors' sums may pass the range of a long on the way
+    square_sum = F.aggregate(off_mean, F.lit(0).cast("decimal(38,0)"), lambda total, d: (total + d * d).cast("decimal(38,0)"))
+    return vectors.select(
+        "vec_id", square_sum.cast("long").alias("deviation"), F.posexplode(model.transform(F.col("x"))).alias("at", "whitened")
+    ).select(
+        "vec_id",
+        (F.col("at") + 1).alias("component"),
+        F.lit(model.n).cast("long").alias("n"),
+        "deviation",
+        "whitened",
+        F.get(F.lit(model.explained.tolist()).cast("array<double>"), F.col("at")).alias("explained"),
+        F.lit(model.identity_error(vectors.select("x"))).alias("identity_error"),
+    )
