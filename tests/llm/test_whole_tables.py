@@ -35,7 +35,7 @@ def test_page_verdicts(spark, tables):
 
 def test_whitened_embeddings(spark, tables):
     got = queries.whiten_embeddings(spark, tables).toPandas()
-    table = pd.read_parquet(f"{tables}/embeddings.parquet").dropna()
+    table = pd.read_parquet(f"{tables}/embeddings.parquet").dropna(subset=["embedding"])
     finite = table["embedding"].map(lambda v: np.isfinite(np.asarray(v, float)).all())
     table = table[finite]
     x = np.floor(np.stack(table["embedding"]).astype(float) * 1024).astype(np.int64) + 100000
