@@ -16,7 +16,7 @@ from tidemark.operators.folders import UnknownFolderError
 from tidemark.plans import jobs
 from tidemark.schemas import DECISION
 from tidemark.sources.store import MailStore
-from tidemark.streaming import start_mail_ingest, start_triage_stream
+from tidemark.streaming import close_last_fetch, start_mail_ingest, start_triage_stream
 
 
 def fetches():
@@ -92,6 +92,7 @@ def run_ingest(spark, store, landing_dir, checkpoint):
         spark, f"{landing_dir}/*", directory_df(spark), watched_df(spark, WATCHED), store, checkpoint,
     )
     q.awaitTermination()
+    close_last_fetch(spark, store)
 
 
 def seeded(spark, root):
@@ -180,7 +181,7 @@ def test_batch_stores_only_the_response_rows_it_changes(spark, scratch):
     store = seeded(spark, f"{scratch}/store")
     write_fetch(spark, f"{scratch}/landing", "a", [landing("w2", "2025-02-20T09:00:00Z", conv="W")])
     run_ingest(spark, store, f"{scratch}/landing", f"{scratch}/ckpt")
-    assert [r.thread_id for r in spark.read.parquet(f"{store.responses}/changes=*").collect()] == ["W"]
+    assert [r.thread_id for r in store.read_responses(spark, store.response_parts(spark)[1:]).collect()] == ["W"]
     want = {"Y": (None, "Inbox", 99.0), "W": ("w@x", "Inbox", 3600.0)}
     assert as_dict(store.read_responses(spark)) == want
     # the daily refresh folds the changes into its snapshot
@@ -344,6 +345,7 @@ def test_stream_reads_json_page_exports(spark, scratch):
     for _, rows in items[1:]:
         write_pages(pages_dir, rows)
     start_mail_ingest(spark, pages_dir, *args, page_files=True).awaitTermination()
+    close_last_fetch(spark, store)
     assert as_dict(store.read_responses(spark)) == expected(spark)
     loaded = {r.email_id: (r.folder, r.received_time) for r in store.read_emails(spark).collect()}
     assert loaded["x0"] == (" support ", "04:30:00") and "bad" not in loaded
@@ -357,10 +359,12 @@ def test_retried_micro_batch_changes_nothing(spark, scratch):
     rows = watched_folder_rows(directory_df(spark), watched_df(spark, WATCHED))
     batch = landed_df(spark, [r for rs in fetches().values() for r in rs])
     ingest_batch(batch, "batch-7", rows, store)
+    close_last_fetch(spark, store)
     emails_once = sorted(tuple(r) for r in store.read_emails(spark).collect())
     responses_once = as_dict(store.read_responses(spark))
     feed_once = sorted(map(repr, store.read_response_feed(spark).collect()))
     ingest_batch(batch, "batch-7", rows, store)
+    close_last_fetch(spark, store)
     assert sorted(tuple(r) for r in store.read_emails(spark).collect()) == emails_once
     assert as_dict(store.read_responses(spark)) == responses_once == expected(spark)
     assert feed_once and sorted(map(repr, store.read_response_feed(spark).collect())) == feed_once
@@ -399,6 +403,7 @@ def test_one_batch_of_many_fetches_equals_the_replay(spark, by_fetch):
     store = seeded(spark, tempfile.mkdtemp(prefix="run-", dir="/tmp") + "/store")
     rows = watched_folder_rows(directory_df(spark), watched_df(spark, WATCHED))
     ingest_batch(landed_df(spark, [r for rs in by_fetch.values() for r in rs]), "batch-0", rows, store)
+    close_last_fetch(spark, store)
     emails, responses = stored_tables(spark)
     want = replay([tuple(r) for r in emails.collect()], [tuple(r) for r in responses.collect()], by_fetch)
     assert as_dict(store.read_responses(spark)) == want

@@ -15,6 +15,10 @@ from tidemark.functions.numeric import seconds_between
 from tidemark.operators.keys import keep_keys
 
 
+# What decides whether a message is among the first two of its thread, and what a response row takes from it.
+HEAD_COLUMNS = ["thread_id", "email_id", "full_received_datetime", "from_email", "folder"]
+
+
 def thread_order() -> list[Column]:
     """Order of messages inside a thread: received instant (unknown last), then email_id."""
     return [F.col("full_received_datetime").asc_nulls_last(), F.col("email_id").asc()]
@@ -33,7 +37,7 @@ def first_two_messages(emails: DataFrame) -> DataFrame:
     w = Window.partitionBy("thread_id").orderBy(*thread_order())
     return (
         _threaded(emails)
-        .select("thread_id", "email_id", "full_received_datetime", "from_email", "folder")
+        .select(*HEAD_COLUMNS)
         .withColumn("_n", F.row_number().over(w))
         .where(F.col("_n") <= 2)
     )

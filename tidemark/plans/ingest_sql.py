@@ -348,3 +348,11 @@ SELECT fetched_at, thread_id, CASE WHEN n = 1 AND NOT stored THEN 'insert' ELSE
 FROM steps WHERE (n = 1 AND NOT stored) OR old_secs IS DISTINCT FROM secs
 """
 )
+
+# Daily report totals over the tables that the ingest leaves behind.
+REPORT_TOTALS_SQL = f"""
+SELECT e.folder, e.received_date, count(*) AS total_emails, count(r.thread_id) AS responded_emails,
+       count(r.response_time_seconds) AS timed_emails, coalesce(sum(r.response_time_seconds), 0.0) AS response_seconds
+FROM ({NEXT_EMAIL_TABLE_SQL}) e LEFT JOIN ({INCREMENTAL_RESPONSE_TABLE_SQL}) r ON e.thread_id = r.thread_id
+GROUP BY ALL
+"""

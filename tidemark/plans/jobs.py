@@ -18,12 +18,14 @@ from pyspark.sql import functions as F
 from tidemark.operators import landing as ld
 from tidemark.operators import mailbox as mb
 from tidemark.operators import threads as th
+from tidemark.operators import totals as tot
 from tidemark.operators import triage as tr
 from tidemark.operators.folders import require_resolved, resolve_folders, root_folder_id
 from tidemark.operators.keys import keep_keys
 from tidemark.operators.model import Model
 from tidemark.schemas import DECISION, DECISION_COLUMNS, DEFAULT_ALLOWED_DOMAINS, EMAIL_COLUMNS
 from tidemark.session import use_utc
+from tidemark.sources.parts import replaced_parts
 from tidemark.sources.store import MailStore, stage
 from tidemark.sources.tables import read_reference_sheet
 
@@ -106,13 +108,65 @@ def load_landed_mail(
 
 
 def refresh_response_times(spark: SparkSession, store: MailStore) -> RefreshResult:
-    """Recompute every thread's response time and publish the next response table as a snapshot."""
+    """Recompute every thread's response time and publish the next response table.
+
+    It replaces the parts read here, so rows that a stream changes meanwhile stay.
+    """
     use_utc(spark)
-    stored = store.read_responses(spark)
+    parts = store.response_parts(spark)
+    stored = store.read_responses(spark, parts)
     fresh = stage(th.thread_response_times(store.read_emails(spark)), store.run_path("fresh", new_run_id()))
     changes = th.response_changes(stored, fresh)
-    path = store.write_responses(th.upsert_responses(stored, fresh))
-    return RefreshResult(changes=changes, responses=spark.read.parquet(path))
+    path = store.write_responses(th.upsert_responses(stored, fresh), replaces=parts)
+    return RefreshResult(changes=changes, responses=store.read_responses(spark, [path]))
+
+
+def compact_mail_tables(spark: SparkSession, store: MailStore) -> list[str]:
+    """Merge the parts of the email table and of the response table.
+
+    Each received date gets few files again.  Readers and running ingest batches see
+    every row once throughout, and a stopped run changes nothing.  Returns the folders
+    that new readers no longer open; they may go once running readers are done.
+    """
+    use_utc(spark)
+    emails, responses = store.email_parts(spark), store.response_parts(spark)
+    if len(emails) > 1:
+        store.append_emails(store.read_emails(spark, emails), replaces=emails)
+    if len(responses) > 1:
+        store.write_responses(store.read_responses(spark, responses), replaces=responses)
+    return [path for table in (store.emails, store.responses) for path in replaced_parts(spark, table)]
+
+
+def refresh_report_totals(spark: SparkSession, store: MailStore) -> DataFrame:
+    """Bring the report's daily totals up to date with the email and response tables.
+
+    Only mail and response rows that came since the last totals are counted, with the
+    other messages of their threads.  If stored parts were replaced meanwhile, all
+    summaries are counted again.
+    """
+    use_utc(spark)
+    emails, responses = store.email_parts(spark), store.response_parts(spark)
+    known = store.snapshot_sources(spark, store.report_totals)
+    if not known <= {*emails, *responses}:
+        known = set()
+
+    def flagged(email_parts: list[str], response_parts: list[str]) -> DataFrame:
+        days = store.email_summary(spark, "thread_days", tot.thread_days, tot.THREAD_DAYS, email_parts)
+        return tot.with_times(days, store.read_responses(spark, response_parts))
+
+    if known:
+        old_emails, new_emails = ([p for p in emails if (p in known) == old] for old in (True, False))
+        old_responses, new_responses = ([p for p in responses if (p in known) == old] for old in (True, False))
+        changed = store.read_responses(spark, new_responses).select("thread_id")
+        before = store.read_report_totals(spark)
+        mail = flagged(new_emails, responses)
+        moved = keep_keys(flagged(old_emails, responses), changed, "thread_id")
+        gone = keep_keys(flagged(old_emails, old_responses), changed, "thread_id")
+        totals = tot.add_totals(before, tot.sum_days(mail), tot.sum_days(moved), tot.negated(tot.sum_days(gone)))
+    else:
+        totals = tot.sum_days(flagged(emails, responses))
+    store.write_snapshot(totals, store.report_totals, made_from=[*emails, *responses])
+    return store.read_report_totals(spark)
 
 
 def daily_mail_etl(

@@ -1,14 +1,12 @@
 """The writable table store of the ingest and triage jobs.
 
-Plain Parquet has no MERGE and a job may not overwrite what it reads, so the
-store keeps two kinds of tables:
+A job may not overwrite what it reads, so the store keeps three kinds of tables:
 
-* append-only tables (emails, quarantine, decisions, outbox, read-flag
-  updates), where each run
-  appends files; the email table is partitioned by ``received_date``;
-* snapshot tables (responses, counters), where each run writes a complete
-  new snapshot folder and readers take the newest committed one.  Streams only
-  append the response rows they change; the next daily refresh folds them in.
+* tables of parts (emails, responses), to which runs add parts and in which
+  a maintenance run or refresh puts one part in place of others;
+* append-only tables (quarantine, decisions, outbox, read-flag updates);
+* snapshot tables (counters), where each run writes a complete new snapshot folder and
+  readers take the newest committed one.
 
 Every job stages its change set under ``runs/`` before publishing it, which
 cuts the lineage, makes the result re-readable without recomputation and lets
@@ -19,16 +17,20 @@ from __future__ import annotations
 
 import json
 import time
-import uuid
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
+from tidemark.operators.threads import HEAD_COLUMNS, first_two_messages
+from tidemark.operators.totals import TOTALS
 from tidemark.schemas import DECISION, EMAIL, EMAIL_COLUMNS, OUTBOX, RESPONSE, RESPONSE_COLUMNS
+from tidemark.sources.parts import _jvm_fs, add_part, committed, current_parts, list_children, path_exists, unique_name, written_by
 
-RESPONSE_CHANGE = StructType([*RESPONSE.fields, StructField("version", LongType())])
+THREAD_HEAD = StructType([f for f in EMAIL.fields if f.name in HEAD_COLUMNS])
+RESPONSE_VERSION = StructType([*RESPONSE.fields, StructField("version", LongType())])
 
 
 RESPONSE_FEED = (
@@ -37,31 +39,6 @@ RESPONSE_FEED = (
 )
 
 
-def _jvm_fs(spark: SparkSession, path: str):
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), p
-
-
-def path_exists(spark: SparkSession, path: str) -> bool:
-    """True when ``path`` exists on the cluster's file system."""
-    fs, p = _jvm_fs(spark, path)
-    return bool(fs.exists(p))
-
-
-def committed(spark: SparkSession, path: str) -> bool:
-    """True when a Spark write to ``path`` finished (its _SUCCESS marker exists)."""
-    return path_exists(spark, f"{path.rstrip('/')}/_SUCCESS")
-
-
-def list_children(spark: SparkSession, path: str) -> list[str]:
-    """Names of the entries directly under ``path`` (none if it is missing)."""
-    fs, p = _jvm_fs(spark, path)
-    if not fs.exists(p):
-        return []
-    return [s.getPath().getName() for s in fs.listStatus(p)]
-
-
 @dataclass(frozen=True)
 class MailStore:
     """Paths of the stored tables under one root folder on shared storage."""
@@ -83,6 +60,13 @@ class MailStore:
     def response_feed(self) -> str:
         return self._p("response_feed")
 
+    @property
+    def report_totals(self) -> str:
+        return self._p("report_totals")
+
+    def open_fetch(self, kind: str) -> str:
+        return self._p(f"open_fetch/{kind}")
+
     @property
     def quarantine(self) -> str:
         return self._p("quarantine")
@@ -106,27 +90,46 @@ class MailStore:
     def run_path(self, kind: str, run_id: str) -> str:
         return self._p(f"runs/{kind}/{run_id}")
 
-    # -- email table (append-only, partitioned by received_date) ------------
+    # -- email table, partitioned by received_date, and what is kept of each part
+    def email_parts(self, spark: SparkSession) -> list[str]:
+        return current_parts(spark, self.emails)
 
-    def read_emails(self, spark: SparkSession) -> DataFrame:
-        if not path_exists(spark, self.emails):
+    def read_emails(self, spark: SparkSession, parts: Sequence[str] | None = None) -> DataFrame:
+        """All stored messages, or those of some of the table's parts."""
+        parts = self.email_parts(spark) if parts is None else parts
+        if not parts:
             return spark.createDataFrame([], EMAIL)
-        return spark.read.schema(EMAIL).parquet(self.emails).select(*EMAIL_COLUMNS)
+        return spark.read.schema(EMAIL).option("basePath", self.emails).parquet(*parts).select(*EMAIL_COLUMNS)
 
-    def append_emails(self, rows: DataFrame) -> None:
-        """Append rows, partitioned by ``received_date``.
+    def append_emails(self, rows: DataFrame, replaces: Sequence[str] = ()) -> None:
+        """Add rows, partitioned by ``received_date``, in place of the parts in ``replaces``.
 
         The rebalance hint lets adaptive execution write few files per date:
         small dates are coalesced and a date hot with mail is split, so
         neither tiny files nor one oversized task appear.
         """
-        (
-            rows.select(*EMAIL_COLUMNS)
-            .hint("rebalance", "received_date")
-            .write.mode("append")
-            .partitionBy("received_date")
-            .parquet(self.emails)
-        )
+        add_part(rows.select(*EMAIL_COLUMNS).hint("rebalance", "received_date"), self.emails, replaces, ["received_date"])
+
+    def email_summary(
+        self, spark: SparkSession, kind: str, summarise: Callable[[DataFrame], DataFrame], schema: StructType, parts: Sequence[str]
+    ) -> DataFrame:
+        """``summarise`` of each given part of the email table, all together.
+
+        A part never changes, so its summary is written once and kept: after a load only
+        the new part is read.
+        """
+        kept = []
+        for part in parts:
+            path = f"{self._p(kind)}/{part.rpartition('/')[2]}"
+            kept += committed_attempts(spark, path)[:1] or [_write_attempt(summarise(self.read_emails(spark, [part])), path)]
+        return spark.read.schema(schema).parquet(*kept) if kept else spark.createDataFrame([], schema)
+
+    def read_thread_heads(self, spark: SparkSession) -> DataFrame:
+        """The first two messages per thread of every part of the email table, the thread's own first two among them."""
+        def heads(emails: DataFrame) -> DataFrame:
+            return first_two_messages(emails).select(*HEAD_COLUMNS)
+
+        return self.email_summary(spark, "thread_heads", heads, THREAD_HEAD, self.email_parts(spark))
 
     # -- snapshot tables ---------------------------------------------------
 
@@ -146,34 +149,55 @@ class MailStore:
             return spark.createDataFrame([], schema)
         return spark.read.schema(schema).parquet(latest)
 
-    def write_snapshot(self, df: DataFrame, table: str) -> str:
-        """Write ``df`` as a new snapshot; names sort by creation time."""
-        name = f"snapshot={time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
-        path = f"{table}/{name}"
+    def write_snapshot(self, df: DataFrame, table: str, made_from: Sequence[str] = ()) -> str:
+        """Write ``df`` as a new snapshot, with the names of the parts it was ``made_from``."""
+        path = f"{table}/{unique_name('snapshot')}"
+        if made_from:
+            names = df.sparkSession.createDataFrame([(n,) for n in made_from], "path string")
+            names.coalesce(1).write.parquet(self._sources_of(path))
         df.write.mode("errorifexists").parquet(path)
         return path
 
-    def read_responses(self, spark: SparkSession) -> DataFrame:
-        """The latest snapshot with the rows that streams changed since."""
-        snapshot = self.read_snapshot(spark, self.responses, RESPONSE)
-        since = (self.latest_snapshot(spark, self.responses) or "").rpartition("snapshot=")[2]
-        names = [n for n in list_children(spark, self.responses) if n.startswith("changes=")]
-        paths = [f"{self.responses}/{n}" for n in sorted(names) if n.removeprefix("changes=") > since]
-        paths = [p for p in paths if committed(spark, p)]
-        if not paths:
-            return snapshot
-        changes = spark.read.schema(RESPONSE_CHANGE).parquet(*paths)
+    def _sources_of(self, snapshot: str) -> str:
+        table, _, name = snapshot.rpartition("/")
+        return f"{table}_sources/{name}"
+
+    def snapshot_sources(self, spark: SparkSession, table: str) -> set[str]:
+        """Parts that the latest snapshot of ``table`` was made from."""
+        latest = self.latest_snapshot(spark, table)
+        if latest is None or not path_exists(spark, self._sources_of(latest)):
+            return set()
+        return {r["path"] for r in spark.read.parquet(self._sources_of(latest)).collect()}
+
+    def read_report_totals(self, spark: SparkSession) -> DataFrame:
+        """Messages, responded messages and response seconds per folder and day."""
+        return self.read_snapshot(spark, self.report_totals, TOTALS)
+
+    # -- response table ----------------------------------------------------
+
+    def response_parts(self, spark: SparkSession) -> list[str]:
+        return current_parts(spark, self.responses)
+
+    def read_responses(self, spark: SparkSession, parts: Sequence[str] | None = None) -> DataFrame:
+        """The newest version of each response row, over all ``parts`` or those given."""
+        base, *later = (self.response_parts(spark) if parts is None else parts) or [None]
+        if base is None:
+            return spark.createDataFrame([], RESPONSE)
+        rows = spark.read.schema(RESPONSE).parquet(base)
+        if not later:
+            return rows
+        changes = spark.read.schema(RESPONSE_VERSION).parquet(*later)
         newest = changes.groupBy("thread_id").agg(F.max_by(F.struct(*RESPONSE_COLUMNS), "version").alias("row"))
-        return snapshot.join(newest, "thread_id", "left_anti").unionByName(newest.select("row.*"))
+        return rows.join(newest, "thread_id", "left_anti").unionByName(newest.select("row.*"))
 
-    def append_response_changes(self, rows: DataFrame) -> None:
-        """Keep new versions of single response rows until the next snapshot."""
-        version = time.time_ns()
-        path = f"{self.responses}/changes={version:020d}-{uuid.uuid4().hex[:8]}"
-        rows.select(*RESPONSE_COLUMNS, F.lit(version).alias("version")).write.mode("errorifexists").parquet(path)
+    def write_responses(self, rows: DataFrame, replaces: Sequence[str] = (), run_id: str = "") -> str:
+        """Add new versions of response rows, or the whole table in place of the parts it was made from.
 
-    def write_responses(self, df: DataFrame) -> str:
-        return self.write_snapshot(df.select(*[f.name for f in RESPONSE.fields]), self.responses)
+        A run with a ``run_id`` adds its rows once: a retry must not bring them back over newer ones.
+        """
+        done = written_by(rows.sparkSession, self.responses, run_id) if run_id else []
+        versions = rows.select(*RESPONSE_COLUMNS, F.lit(time.time_ns()).alias("version"))
+        return done[0] if done else add_part(versions, self.responses, replaces, run_id=run_id)
 
     def read_response_feed(self, spark: SparkSession) -> DataFrame:
         """Every response row that a fetch of the ingest stream added or changed."""
@@ -207,7 +231,7 @@ def committed_attempts(spark: SparkSession, path: str) -> list[str]:
 
 
 def _write_attempt(df: DataFrame, path: str) -> str:
-    target = f"{path}/attempt={time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
+    target = f"{path}/{unique_name('attempt')}"
     df.write.mode("errorifexists").parquet(target)
     return target
 
