@@ -16,7 +16,7 @@ from tidemark.operators.folders import UnknownFolderError
 from tidemark.plans import jobs
 from tidemark.schemas import DECISION
 from tidemark.sources.store import MailStore
-from tidemark.streaming import close_last_fetch, start_mail_ingest, start_triage_stream
+from tidemark.streaming import close_last_fetch, close_last_triage_fetch, start_mail_ingest, start_triage_stream
 
 
 def fetches():
@@ -197,6 +197,7 @@ def test_triage_stream_sends_what_a_stopped_run_had_decided(spark, scratch):
     def run(checkpoint):
         args = (directory_df(spark), f"{scratch}/sheet", log, store, f"{scratch}/{checkpoint}", "desk@example.com")
         start_triage_stream(spark, f"{scratch}/landing/*", *args).awaitTermination()
+        close_last_triage_fetch(spark, *args[:4], args[5])
         return sorted(r.id for r in store.read_outbox(spark).collect())
 
     decided = spark.createDataFrame([("m0", "Other", "forwarded", "domain_not_allowed")], "id string, domain string, action string, reason string")

@@ -93,6 +93,8 @@ CASES = {
     "reply_drafts": (triage.reply_drafts, triage_sql.REPLY_DRAFTS_SQL),
     "replay_decisions": (triage.replay_decisions, triage_sql.REPLAY_DECISIONS_SQL),
     "forwarded_follow_up": (triage.forwarded_follow_up, triage_sql.FORWARDED_FOLLOW_UP_SQL),
+    "suggest_sheet_rows": (triage.suggest_sheet_rows, triage_sql.SUGGEST_SHEET_ROWS_SQL),
+    "repair_missing_threads": (ingest.repair_missing_threads, ingest_sql.REPAIR_MISSING_THREADS_SQL),
     "unread_age_buckets": (triage.unread_age_buckets, triage_sql.UNREAD_AGE_BUCKETS_SQL),
 }
 

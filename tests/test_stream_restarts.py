@@ -3,7 +3,7 @@
 from rows import directory_df, landed_df, landing
 
 from tidemark.sources.store import MailStore
-from tidemark.streaming import start_counter_stream, start_triage_stream
+from tidemark.streaming import close_last_triage_fetch, start_counter_stream, start_triage_stream
 
 LOG = "message_id string, domain string, action string"
 
@@ -19,6 +19,9 @@ def test_triage_stream_decides_each_message_once_over_restarts(spark, scratch):
         start_triage_stream(
             spark, mail, directory_df(spark), f"{scratch}/sheet", log, store, f"{scratch}/checkpoint", "desk@example.com"
         ).awaitTermination()
+    # the last fetch may still grow
+    assert sorted(r.id for r in store.read_decisions(spark).collect()) == ["a", "b", "c"]
+    close_last_triage_fetch(spark, directory_df(spark), f"{scratch}/sheet", log, store, "desk@example.com")
     for table in (store.read_decisions(spark), store.read_outbox(spark), store.read_flag_updates(spark)):
         assert sorted(r.id for r in table.collect()) == ["a", "b", "c", "d"]
 

@@ -5,10 +5,12 @@ from __future__ import annotations
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import HashingTF, NGram, RegexTokenizer, VectorAssembler
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tidemark.operators.mailbox import first_landings_of, project_triage_input
 from tidemark.schemas import DOMAIN_LABELS
+from tidemark.sources.parts import path_exists
 
 
 def plain_words(body: Column) -> Column:
@@ -40,6 +42,28 @@ def fit_domain_model(reviewed: DataFrame, features: int = 1 << 14) -> PipelineMo
     return Pipeline(stages=stages).fit(rows)
 
 
+def latest_reviews(reviews: DataFrame) -> DataFrame:
+    """The domain that the desk last gave to each message."""
+    latest = F.max_by("domain", F.struct("reviewed_at", "review_id")).alias("domain")
+    return reviews.groupBy(F.col("message_id").alias("id")).agg(latest)
+
+
+def reviewed_bodies(landed: DataFrame, reviews: DataFrame) -> DataFrame:
+    """Reviewed messages with the body of their first landing that has one."""
+    bodies = landed.where(F.col("body.content").isNotNull())
+    return project_triage_input(first_landings_of(bodies, reviews)).select("id", "body").join(reviews, "id")
+
+
+def save_domain_model(model: PipelineModel | None, folder: str) -> None:
+    if model is not None:
+        model.write().save(folder)
+
+
+def load_domain_model(spark: SparkSession, folder: str) -> PipelineModel | None:
+    """The stored classifier; None if there was nothing to learn from."""
+    return PipelineModel.load(folder) if path_exists(spark, folder) else None
+
+
 def label_domains(messages: DataFrame, model: PipelineModel | None) -> DataFrame:
     """Add ``domain``, always one of the five labels; ``Other`` without a model."""
     if model is None:

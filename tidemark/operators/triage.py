@@ -128,16 +128,31 @@ def triage_decisions(
 ) -> DataFrame:
     """Decide every message of ``messages`` (the triage input: id, from, subject, body, contentType).
 
+    Messages that already have a ``domain`` keep it.
     Output: the decision columns plus ``body`` and ``reply``, which the outbox needs;
     ``write_replies=False`` leaves ``reply`` NULL for ``reply_drafts``.
     """
-    allowed = list(allowed_domains)
-    labelled = classify_domain(messages, model)
-    is_allowed = F.col("domain").isin(allowed) if allowed else F.lit(False)
-    with_entity = extract_entity(labelled, model, only_when=is_allowed)
-    looked_up = lookup_entities(with_entity, sheet)
+    labelled = messages if "domain" in messages.columns else classify_domain(messages, model)
+    with_entity = extract_entity(labelled, model, only_when=is_allowed(allowed_domains))
+    return decide_labelled(with_entity, sheet, allowed_domains, model, write_replies)
+
+
+def is_allowed(domains: Sequence[str]) -> Column:
+    """True for messages whose ``domain`` may be answered automatically."""
+    return F.col("domain").isin(list(domains)) if domains else F.lit(False)
+
+
+def decide_labelled(
+    messages: DataFrame,
+    sheet: DataFrame,
+    allowed_domains: Sequence[str] = DEFAULT_ALLOWED_DOMAINS,
+    model: Model | None = None,
+    write_replies: bool = True,
+) -> DataFrame:
+    """Decide messages that have their ``domain`` and ``entity_id``; output as for ``triage_decisions``."""
+    looked_up = lookup_entities(messages, sheet)
     rule = (
-        F.when(~is_allowed, F.struct(F.lit(FORWARDED).alias("a"), F.lit("domain_not_allowed").alias("r")))
+        F.when(~is_allowed(allowed_domains), F.struct(F.lit(FORWARDED).alias("a"), F.lit("domain_not_allowed").alias("r")))
         .when(F.col("entity_id").isNull(), F.struct(F.lit(FORWARDED).alias("a"), F.lit("no_entity").alias("r")))
         .when(F.col("sheet_row").isNull(), F.struct(F.lit(FORWARDED).alias("a"), F.lit("not_found").alias("r")))
         .otherwise(F.struct(F.lit(AUTOMATED).alias("a"), F.lit("matched").alias("r")))
@@ -374,15 +389,16 @@ def entity_mentions_top(landed: DataFrame, sheet: DataFrame, n: int = 20) -> Dat
     )
 
 
+def is_candidate(root_id: str) -> Column:
+    """True for unread Inbox landings of known messages, which triage decides."""
+    return F.col("id").isNotNull() & (F.col("folder_id") == F.lit(root_id)) & (F.col("isRead") == F.lit(False))
+
+
 def first_candidate_landings(landed: DataFrame, root_id: str) -> DataFrame:
     """Per id, its first unread Inbox landing (fetch, page, slot): the stream's triage candidates."""
     w = Window.partitionBy("id").orderBy("fetched_at", "page_no", "pos")
     return (
-        landed.where(
-            F.col("id").isNotNull()
-            & (F.col("folder_id") == F.lit(root_id))
-            & (F.col("isRead") == F.lit(False))
-        )
+        landed.where(is_candidate(root_id))
         .withColumn("_n", F.row_number().over(w))
         .where(F.col("_n") == 1)
         .drop("_n")

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from tidemark.operators import history as hist
 from tidemark.operators import landing as ld
+from tidemark.operators import repair
 from tidemark.operators import threads as th
 from tidemark.operators.folders import resolve_folders as _resolve
 from tidemark.operators.folders import require_resolved
@@ -170,3 +171,8 @@ def touched_thread_refresh(spark: SparkSession, tables_dir: str, fetch: str = "2
     table = ld.next_email_table(t.emails, ld.append_new_emails(upto, t.emails))
     touched = flat.where(F.col("fetched_at") == at).select("thread_id")
     return th.touched_thread_times(table, touched)
+
+
+def repair_missing_threads(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """A thread, and its response time, for every stored message without a thread id."""
+    return repair.repair_missing_threads(next_email_table(spark, tables_dir), MailTables(spark, tables_dir).landed)

@@ -352,7 +352,45 @@ FROM steps WHERE (n = 1 AND NOT stored) OR old_secs IS DISTINCT FROM secs
 # Daily report totals over the tables that the ingest leaves behind.
 REPORT_TOTALS_SQL = f"""
 SELECT e.folder, e.received_date, count(*) AS total_emails, count(r.thread_id) AS responded_emails,
-       count(r.response_time_seconds) AS timed_emails, coalesce(sum(r.response_time_seconds), 0.0) AS response_seconds
+       count(r.response_time_seconds) AS timed_emails, 
+       coalesce(sum(r.response_time_seconds::DECIMAL(20, 6)), 0)::DOUBLE AS response_seconds
 FROM ({NEXT_EMAIL_TABLE_SQL}) e LEFT JOIN ({INCREMENTAL_RESPONSE_TABLE_SQL}) r ON e.thread_id = r.thread_id
 GROUP BY ALL
 """
+
+# Unicode white space around a text
+_OUTER_SPACE = r"'^[\s\p{Z}\x{85}]+|[\s\p{Z}\x{85}]+$', '', 'g'"
+
+REPAIR_MISSING_THREADS_SQL = (
+    LANDED_CTES
+    + rf"""
+, landed_threads AS (
+    SELECT id AS email_id,
+           first(conversationId ORDER BY fetched_at DESC, folder_id, page_no, pos) AS thread_id
+    FROM mail_messages WHERE conversationId IS NOT NULL AND id IS NOT NULL GROUP BY id
+), lost AS (
+    SELECT e.email_id, e.full_received_datetime AS received, l.thread_id AS landed_thread,
+           regexp_replace(lower(e.from_email), {_OUTER_SPACE}) AS sender,
+           nullif(regexp_replace(regexp_replace(lower(e.subject), '^([\s\p{{Z}}]*(re|aw|fwd):)+', ''), {_OUTER_SPACE}), '') AS bare
+    FROM next_emails e LEFT JOIN landed_threads l USING (email_id) WHERE e.thread_id IS NULL
+), stepped AS (
+    SELECT *, sender IS NULL OR bare IS NULL OR received IS NULL AS alone,
+           lag(received) OVER (PARTITION BY sender, bare ORDER BY received NULLS LAST, email_id) AS before_at
+    FROM lost WHERE landed_thread IS NULL
+), marked AS (
+    SELECT *, CASE WHEN alone OR before_at IS NULL OR received > before_at + INTERVAL 7 DAY THEN email_id END AS opener FROM stepped
+), found AS (
+    SELECT email_id, landed_thread AS thread_id, 'landed' AS source FROM lost WHERE landed_thread IS NOT NULL
+    UNION ALL
+    SELECT email_id,
+           CASE WHEN alone THEN email_id
+                ELSE last_value(opener IGNORE NULLS) OVER (PARTITION BY sender, bare ORDER BY received NULLS LAST, email_id) END,
+           'grouped'
+    FROM marked
+), filled AS (
+    SELECT e.* REPLACE (coalesce(e.thread_id, f.thread_id) AS thread_id) FROM next_emails e LEFT JOIN found f USING (email_id)
+)
+SELECT f.email_id, f.thread_id, f.source, t.response_time_seconds
+FROM found f LEFT JOIN ({fresh_times('filled')}) t USING (thread_id)
+"""
+)

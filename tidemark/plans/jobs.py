@@ -15,8 +15,10 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
+from tidemark.operators import domain_model as dm
 from tidemark.operators import landing as ld
 from tidemark.operators import mailbox as mb
+from tidemark.operators import model_outputs as mo
 from tidemark.operators import threads as th
 from tidemark.operators import totals as tot
 from tidemark.operators import triage as tr
@@ -216,6 +218,15 @@ def queue_outbox(spark: SparkSession, decisions: DataFrame, store: MailStore, fo
     return staged
 
 
+def triage_todo(
+    spark: SparkSession, landed: DataFrame, directory: DataFrame, log: DataFrame, store: MailStore, max_messages: int | None = None
+) -> DataFrame:
+    """Unread Inbox messages that no logged or stored decision covers."""
+    messages = mb.project_triage_input(mb.scan_unread(landed, root_folder_id(directory), max_messages))
+    decided = log.select(F.col("message_id").alias("id")).unionByName(store.read_decisions(spark).select("id"))
+    return tr.not_yet_decided(messages, decided)
+
+
 def run_triage(
     spark: SparkSession,
     landed: DataFrame,
@@ -228,33 +239,84 @@ def run_triage(
     model: Model | None = None,
     max_messages: int | None = None,
     run_id: str | None = None,
+    labeller: str | None = None,
 ) -> TriageResult:
     """Decide every unread Inbox message not decided before, then queue mail and mark messages read.
 
     Decisions are staged before anything is sent, so a model is asked once
     per message, and a rerun after a crash skips what was already decided and
-    queues only what was not queued.
+    queues only what was not queued.  ``labeller`` names the folder of a stored
+    classifier (``train_labeller``) that takes the place of the keyword rules.
     """
     use_utc(spark)
     run_id = run_id or new_run_id()
-    root = root_folder_id(directory)
-    messages = mb.project_triage_input(mb.scan_unread(landed, root, max_messages))
-    decided = log.select(F.col("message_id").alias("id")).unionByName(
-        store.read_decisions(spark).select("id")
-    )
-    todo = tr.not_yet_decided(messages, decided)
+    todo = triage_todo(spark, landed, directory, log, store, max_messages)
+    if labeller is not None:
+        todo = dm.label_domains(todo, dm.load_domain_model(spark, labeller))
     staged = decide(todo, read_reference_sheet(sheet), allowed_domains, model, store, run_id)
+    return publish_triage(spark, landed, log, staged, store, forward_to, allowed_domains, run_id)
+
+
+def publish_triage(
+    spark: SparkSession,
+    landed: DataFrame,
+    log: DataFrame,
+    staged: DataFrame,
+    store: MailStore,
+    forward_to: str,
+    allowed_domains: Sequence[str],
+    run_id: str,
+) -> TriageResult:
+    """Store staged decisions, then queue mail, mark messages read and count."""
     publish_decisions(spark, staged, store)
     outbox = queue_outbox(spark, store.read_decisions(spark), store, forward_to)
-    handled = store.read_decisions(spark).select("id").unionByName(
-        log.select(F.col("message_id").alias("id"))
-    )
+    handled = store.read_decisions(spark).select("id").unionByName(log.select(F.col("message_id").alias("id")))
     flags = mark_handled_read(spark, landed, handled, store, run_id)
     stored = log.select("domain", "action").unionByName(store.read_decisions(spark).select("domain", "action"))
     counters = tr.dashboard_counters(stored, allowed_domains)
     return TriageResult(decisions=staged.select(*DECISION_COLUMNS), outbox=outbox, flags=flags, counters=counters)
 
 
+def train_labeller(spark: SparkSession, landed: DataFrame, reviews: DataFrame, todo: DataFrame, folder: str) -> None:
+    """Train a domain classifier on the desk's reviews and store it in a new ``folder``.
+
+    Reviews of the messages in ``todo``, which it will label, are left out.
+    """
+    to_learn = dm.latest_reviews(reviews).join(todo.select("id"), "id", "left_anti")
+    dm.save_domain_model(dm.fit_domain_model(dm.reviewed_bodies(landed, to_learn)), folder)
+
+
+def run_triage_from_outputs(
+    spark: SparkSession,
+    landed: DataFrame,
+    directory: DataFrame,
+    sheet: DataFrame,
+    log: DataFrame,
+    outputs: DataFrame,
+    store: MailStore,
+    forward_to: str,
+    allowed_domains: Sequence[str] = DEFAULT_ALLOWED_DOMAINS,
+    run_id: str | None = None,
+) -> DataFrame:
+    """Triage on texts that a language model returned earlier, and requests for those still missing.
+
+    Returns one row per message to decide: the decision columns, or in ``ask`` the task
+    that lacks an output.  Requests are kept once per message and task.
+    """
+    use_utc(spark)
+    run_id = run_id or new_run_id()
+    answered = mo.answered_messages(triage_todo(spark, landed, directory, log, store), outputs, allowed_domains)
+    answered = stage(answered, store.run_path("answered", run_id), "id")
+    ready = answered.where("ask IS NULL").drop("ask")
+    decisions = tr.decide_labelled(ready, read_reference_sheet(sheet), allowed_domains).withColumn("decided_at", F.current_timestamp())
+    staged = stage(decisions, store.run_path("decisions", run_id), "id")
+    publish_triage(spark, landed, log, staged, store, forward_to, allowed_domains, run_id)
+    requests = mo.model_requests(answered.where("ask IS NOT NULL"))
+    requests.join(store.read_model_requests(spark), ["id", "task"], "left_anti").write.mode("append").parquet(store.model_requests)
+    asked = answered.where("ask IS NOT NULL").select("id", "from", "subject", "domain", "ask")
+    return staged.select(*DECISION_COLUMNS).unionByName(asked, allowMissingColumns=True)
+
+
 def mark_handled_read(
     spark: SparkSession, landed: DataFrame, handled: DataFrame, store: MailStore, run_id: str
 ) -> DataFrame:

@@ -14,9 +14,12 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tidemark.operators import history as hist
 from tidemark.operators import landing as ld
+from tidemark.operators import trend as tn
 from tidemark.operators import report as rep
 from tidemark.operators import threads as th
+from tidemark.operators import trend as tn
 from tidemark.plans.tables import MailTables
+from tidemark.session import shared_work_dir
 
 
 def _windowed(
@@ -221,3 +224,14 @@ def thread_concentration(spark: SparkSession, tables_dir: str) -> DataFrame:
 def response_time_quantiles_by_sender_domain(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Approximate median and 90th percentile response minutes per sender mail domain."""
     return rep.response_time_quantiles_by_sender_domain(_all_per_message(MailTables(spark, tables_dir)))
+
+
+def report_trend_by_day(spark: SparkSession, tables_dir: str, summaries_dir: str | None = None) -> DataFrame:
+    """Volume, waits and senders of every 14-day window, from daily summaries.
+
+    The summaries are kept under ``summaries_dir``, by default a new folder on shared storage.
+    """
+    t = MailTables(spark, tables_dir)
+    path = summaries_dir or f"{shared_work_dir(spark)}/day_summaries"
+    tn.day_summaries(t.emails, t.responses).write.parquet(path)
+    return tn.window_trend(spark.read.parquet(path))

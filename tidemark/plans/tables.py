@@ -53,6 +53,10 @@ class MailTables:
     def reviews(self) -> DataFrame:
         return read_table(self.spark, self.tables_dir, "domain_reviews")
 
+    @property
+    def outputs(self) -> DataFrame:
+        return read_table(self.spark, self.tables_dir, "model_outputs")
+
     @cached_property
     def folder_rows(self) -> list[Row]:
         """The resolved watched folders (configuration-sized); raises on unknown names."""

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from tidemark.operators import domain_model as dm
 from tidemark.operators import follow_up as fu
 from tidemark.operators import mailbox as mb
+from tidemark.operators import model_outputs as mo
 from tidemark.operators import sheet as sh
 from tidemark.operators import triage as tr
 from tidemark.operators.model import Model
@@ -217,21 +218,17 @@ def forwarded_follow_up(spark: SparkSession, tables_dir: str) -> DataFrame:
 def domain_model_holdout(spark: SparkSession, tables_dir: str, model_dir: str | None = None) -> DataFrame:
     """Labels of logged messages by a model trained on reviews of all other messages.
 
-    The model and its accuracy (per domain and overall, against logged and reviewed
+    The model (``run_triage`` takes its folder as ``labeller``) and its accuracy (per domain and overall, against logged and reviewed
     domains) are kept under ``model_dir``, by default a new folder on shared storage.
     """
     t = MailTables(spark, tables_dir)
     model_dir = model_dir or shared_work_dir(spark)
-    reviews = t.reviews.groupBy(F.col("message_id").alias("id")).agg(
-        F.max_by("domain", F.struct("reviewed_at", "review_id")).alias("domain")
-    )
+    reviews = dm.latest_reviews(t.reviews)
     logged = tr.latest_decisions(t.log).select(F.col("message_id").alias("id"), "logged_domain")
     bodies = t.landed.where(F.col("body.content").isNotNull())
     to_learn = reviews.join(logged, "id", "left_anti")
-    known = mb.project_triage_input(mb.first_landings_of(bodies, to_learn)).select("id", "body").join(to_learn, "id")
-    model = dm.fit_domain_model(known)
-    if model is not None:
-        model.write().save(f"{model_dir}/model")
+    model = dm.fit_domain_model(dm.reviewed_bodies(t.landed, to_learn))
+    dm.save_domain_model(model, f"{model_dir}/model")
     held_out = mb.project_triage_input(mb.first_landings_of(bodies, logged)).select("id", "body")
     labelled = (
         dm.label_domains(held_out, model)
@@ -244,3 +241,9 @@ def domain_model_holdout(spark: SparkSession, tables_dir: str, model_dir: str |
     report = dm.accuracy(labelled, "logged_domain").unionByName(dm.accuracy(labelled, "reviewed_domain"))
     report.write.parquet(f"{model_dir}/accuracy")
     return labelled
+
+
+def suggest_sheet_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The sheet row one typing error away, for messages whose shipment id is not in the sheet."""
+    t = MailTables(spark, tables_dir)
+    return mo.suggest_sheet_rows(t.outputs, t.sheet)

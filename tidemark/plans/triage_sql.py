@@ -395,3 +395,60 @@ FROM placed f
 LEFT JOIN parsed p ON p.conversationId = f.thread_id AND p.id <> f.message_id AND p.inst > f.forwarded_at
 GROUP BY message_id
 """
+
+# The latest text that a language model returned per message and task, cleaned.
+MODEL_TEXT_CTES = r"""
+texts AS (
+    SELECT message_id, task,
+           regexp_replace(arg_max(output, (returned_at, output_id)), '^[\s\p{Z}\x{85}]+|[\s\p{Z}\x{85}]+$', '', 'g') AS text
+    FROM model_outputs WHERE output IS NOT NULL GROUP BY ALL
+), answers AS (
+    SELECT message_id,
+           max(CASE WHEN task = 'domain' THEN CASE WHEN text IN ('Track and Trace', 'Vessel Schedule', 'Customs', 'Invoice')
+                                                   THEN text ELSE 'Other' END END) AS domain,
+           bool_or(task = 'entity') AS entity_known,
+           max(CASE WHEN task = 'entity' AND text <> '' AND upper(text) <> 'NONE' THEN text END) AS entity_id
+    FROM texts GROUP BY message_id
+)
+"""
+
+TRIAGE_FROM_MODEL_OUTPUTS_SQL = (
+    UNREAD_CTES
+    + ", "
+    + MODEL_TEXT_CTES
+    + """
+, asked AS (
+    SELECT u.id, u."from", u.subject, a.domain, a.domain IN ('Track and Trace', 'Vessel Schedule') AS allowed, a.entity_id,
+           CASE WHEN a.domain IS NULL THEN 'domain'
+                WHEN a.domain IN ('Track and Trace', 'Vessel Schedule') AND NOT coalesce(a.entity_known, false) THEN 'entity' END AS ask
+    FROM unread u LEFT JOIN answers a ON a.message_id = u.id
+    WHERE u.id NOT IN (SELECT message_id FROM triage_log)
+)
+SELECT a.id, a."from", a.subject, a.domain,
+       CASE WHEN a.allowed AND ask IS NULL THEN a.entity_id END AS entity_id,
+       CASE WHEN a.allowed AND ask IS NULL THEN s.row_no END AS sheet_row_no,
+       CASE WHEN ask IS NOT NULL THEN NULL WHEN a.allowed AND s.row_no IS NOT NULL THEN 'automated' ELSE 'forwarded' END AS action,
+       CASE WHEN ask IS NOT NULL THEN NULL WHEN NOT a.allowed THEN 'domain_not_allowed' WHEN a.entity_id IS NULL THEN 'no_entity'
+            WHEN s.row_no IS NULL THEN 'not_found' ELSE 'matched' END AS reason,
+       a.ask
+FROM asked a LEFT JOIN sheet_index s ON upper(a.entity_id) = s.id_key
+"""
+)
+
+SUGGEST_SHEET_ROWS_SQL = (
+    "WITH "
+    + MODEL_TEXT_CTES
+    + """
+, missing AS (
+    SELECT message_id, entity_id, upper(entity_id) AS entity FROM answers
+    WHERE entity_id IS NOT NULL AND upper(entity_id) NOT IN (SELECT upper(ID) FROM shipment_sheet WHERE ID IS NOT NULL)
+), near AS (
+    SELECT e.entity, count(DISTINCT upper(s.ID)) AS candidates, min(s.row_no) AS row_no, arg_min(s.ID, s.row_no) AS id
+    FROM (SELECT DISTINCT entity FROM missing) e JOIN shipment_sheet s
+      ON abs(length(s.ID) - length(e.entity)) <= 1 AND damerau_levenshtein(upper(s.ID), e.entity) = 1
+    GROUP BY e.entity
+)
+SELECT m.message_id, m.entity_id, coalesce(n.candidates, 0) AS candidates, n.row_no AS suggested_row_no, n.id AS suggested_id
+FROM missing m LEFT JOIN near n USING (entity)
+"""
+)

@@ -75,6 +75,10 @@ class MailStore:
     def decisions(self) -> str:
         return self._p("triage_decisions")
 
+    @property
+    def model_requests(self) -> str:
+        return self._p("model_requests")
+
     @property
     def outbox(self) -> str:
         return self._p("outbox")
@@ -218,6 +222,12 @@ class MailStore:
             return spark.createDataFrame([], "id string, is_read boolean, marked_at timestamp")
         return spark.read.schema("id string, is_read boolean, marked_at timestamp").parquet(self.read_flags)
 
+    def read_model_requests(self, spark: SparkSession) -> DataFrame:
+        """Questions for a language model that triage still waits for."""
+        if not path_exists(spark, self.model_requests):
+            return spark.createDataFrame([], "id string, task string, prompt string")
+        return spark.read.schema("id string, task string, prompt string").parquet(self.model_requests)
+
     def read_outbox(self, spark: SparkSession) -> DataFrame:
         if not path_exists(spark, self.outbox):
             return spark.createDataFrame([], OUTBOX)

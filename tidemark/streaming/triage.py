@@ -18,6 +18,9 @@ from tidemark.schemas import DEFAULT_ALLOWED_DOMAINS, LANDED
 from tidemark.session import use_utc
 from tidemark.sources.store import MailStore, stream_run_name, stream_source_path
 from tidemark.sources.tables import read_reference_sheet
+from tidemark.streaming.fetches import complete_fetches, held_fetch
+
+KIND = "triage"
 
 
 def triage_batch(
@@ -49,6 +52,29 @@ def triage_batch(
     mark_handled_read(spark, batch, staged.select("id"), store, run_id)
 
 
+def triage_landings(landed: DataFrame, root_id: str) -> DataFrame:
+    """Landings with the bodies of triage candidates only; the others just tell read flags."""
+    return landed.withColumn("body", F.when(tr.is_candidate(root_id), F.col("body")))
+
+
+def close_last_triage_fetch(
+    spark: SparkSession,
+    directory: DataFrame,
+    sheet_path: str,
+    log: DataFrame,
+    store: MailStore,
+    forward_to: str,
+    allowed_domains: Sequence[str] = DEFAULT_ALLOWED_DOMAINS,
+    model: Model | None = None,
+) -> None:
+    """Decide the newest fetch, which the triage stream holds back while more of it may come."""
+    like = spark.createDataFrame([], LANDED)
+    held = held_fetch(store, like, KIND)
+    if held is not None and not held[1].isEmpty():
+        triage_batch(held[1], held[0], root_folder_id(directory), sheet_path, log, store, forward_to, allowed_domains, model)
+        store.write_snapshot(like, store.open_fetch(KIND))
+
+
 def start_triage_stream(
     spark: SparkSession,
     landing_path: str,
@@ -64,6 +90,8 @@ def start_triage_stream(
 ) -> StreamingQuery:
     """Start continuous triage over landing files; progress is kept in ``checkpoint``.
 
+    The unit of work is a complete fetch: the newest one is decided once a newer one
+    begins to arrive, or by ``close_last_triage_fetch``.
     Decisions that an interrupted run stored but never queued are queued first.
     """
     use_utc(spark)
@@ -72,7 +100,10 @@ def start_triage_stream(
     stream = spark.readStream.schema(LANDED).parquet(stream_source_path(spark, landing_path))
 
     def per_batch(batch: DataFrame, batch_id: int) -> None:
-        triage_batch(batch, stream_run_name(spark, checkpoint, batch_id), root, sheet_path, log, store, forward_to, allowed_domains, model)
+        run_id = stream_run_name(spark, checkpoint, batch_id)
+        closed = complete_fetches(triage_landings(batch, root), batch, store, KIND, run_id)
+        if not closed.isEmpty():
+            triage_batch(closed, run_id, root, sheet_path, log, store, forward_to, allowed_domains, model)
 
     writer = stream.writeStream.foreachBatch(per_batch).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
