@@ -3,8 +3,8 @@
 A word is the average of its character n-gram vectors, a passage the average of its
 words, and a linear softmax on that average tells how toxic the passage is.  Vectors
 and softmax are trained jointly on short passages.  Misspelt and unseen words share
-n-grams with known ones.  A text is judged by its few worst words, so that a long
-harmless remainder does not dilute them.
+n-grams with known ones.  A text is judged by its most toxic passage, so that a long
+harmless remainder does not dilute it.
 """
 
 from __future__ import annotations
@@ -18,8 +18,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 LOWER = bytes.maketrans(b"ABCDEFGHIJKLMNOPQRSTUVWXYZ", b"abcdefghijklmnopqrstuvwxyz")
-CACHED_WORDS = 1_000_000
-NGRAM_BYTES = (3, 4, 5)
+# distinct words held at once while texts are scored, and those whose n-grams are
+CACHED_WORDS = 100_000
+SLICE_WORDS = 20_000
+NGRAM_BYTES = (4, 6)
 
 
 def words_of(text: bytes | None) -> list[bytes]:
@@ -51,7 +53,7 @@ class Vocabulary(dict):
 
     def ids(self, text: bytes | None) -> np.ndarray:
         words = words_of(text)
-        return np.fromiter(map(self.__getitem__, words), np.int64, len(words))
+        return np.fromiter(map(self.__getitem__, words), np.int32, len(words))
 
 
 @dataclass
@@ -59,28 +61,37 @@ class SubwordClassifier:
     """Per n-gram bucket its pull towards the toxic class: embedding times softmax weights."""
 
     pull: np.ndarray
-    worst: int
+    passage: int
     slope: float = 1.0
     bias: float = 0.0
 
-    def worst_words(self, texts: list[bytes | None]) -> np.ndarray:
-        """For each text the mean pull of its ``worst`` strongest words; 0 without words."""
+    def word_pulls(self, words: list[bytes]) -> np.ndarray:
+        """Mean pull of each word's n-grams."""
+        out = np.zeros(len(words))
+        for k in range(0, len(words), SLICE_WORDS):
+            part = words[k : k + SLICE_WORDS]
+            word, bucket = ngrams(part, len(self.pull))
+            out[k : k + len(part)] = np.bincount(word, self.pull[bucket], len(part)) / np.maximum(1, np.bincount(word, minlength=len(part)))
+        return out
+
+    def worst_passages(self, texts: list[bytes | None]) -> np.ndarray:
+        """For each text the greatest mean pull of ``passage`` words in a row; 0 without words."""
         out, vocabulary, waiting = np.zeros(len(texts)), Vocabulary(), []
         for i, text in enumerate(texts):
             waiting.append((i, vocabulary.ids(text)))
             if len(vocabulary) > CACHED_WORDS or i == len(texts) - 1:
-                word, bucket = ngrams(list(vocabulary), len(self.pull)) if vocabulary else (np.zeros(0, int),) * 2
-                n = np.maximum(1, np.bincount(word, minlength=len(vocabulary)))
-                pulls = np.bincount(word, self.pull[bucket], len(vocabulary)) / n
+                pulls = self.word_pulls(list(vocabulary))
                 for j, ids in waiting:
                     if len(ids):
-                        out[j] = np.sort(pulls[ids])[-self.worst :].mean()
+                        total = np.concatenate([[0.0], np.cumsum(pulls[ids])])
+                        size = min(self.passage, len(ids))
+                        out[j] = (total[size:] - total[:-size]).max() / size
                 vocabulary, waiting = Vocabulary(), []
         return out
 
     def scores(self, texts: list[bytes | None]) -> np.ndarray:
         """From 0 to 1."""
-        return 1 / (1 + np.exp(-np.clip(self.slope * self.worst_words(texts) + self.bias, -50, 50)))
+        return 1 / (1 + np.exp(-np.clip(self.slope * self.worst_passages(texts) + self.bias, -50, 50)))
 
 
 class _Averages:
@@ -99,50 +110,67 @@ class _Averages:
 
 
 def fit_classifier(
-    texts: list[bytes | None], labels: list[int], passage: int = 8, worst: int = 2, dim: int = 2, buckets: int = 1 << 16, most: int = 60_000
+    texts: list[bytes | None], labels: list[int], passage: int = 3, dim: int = 2, buckets: int = 1 << 17, most: int = 150_000
 ) -> SubwordClassifier:
-    """Train on three quarters of the texts and set slope and bias on the others.
+    """Train on all texts; slope and bias come from a quarter of them, scored by a model of the others.
 
-    Passages first get the label of their text.  Most passages of a toxic text are
-    harmless, so further fits keep its most toxic passage alone.  ``most`` bounds the
-    passages of either class.
+    ``passage`` is the number of words judged at a time, ``most`` bounds the passages of
+    either class.
     """
-    random = np.random.default_rng(0)
     labels = np.array(labels, bool)
     if labels.all() or not labels.any():
-        return SubwordClassifier(np.zeros(buckets), worst, bias=6.0 if len(labels) and labels.all() else -6.0)
-    vocabulary = Vocabulary()
-    fold = random.permutation(len(texts)) % 4 > 0
-    runs = [(i, ids[k : k + passage]) for i in np.flatnonzero(fold) for ids in [vocabulary.ids(texts[i])] for k in range(0, len(ids), passage)]
+        return SubwordClassifier(np.zeros(buckets), passage, bias=6.0 if len(labels) and labels.all() else -6.0)
+    fold = np.random.default_rng(0).permutation(len(texts)) % 4 > 0
+    rest = np.flatnonzero(~fold)
+    probe = SubwordClassifier(_fit_pulls(texts, labels, np.flatnonzero(fold), passage, dim, buckets, most), passage)
+    slope, bias = _calibrate(probe.worst_passages([texts[i] for i in rest]), labels[rest])
+    return SubwordClassifier(_fit_pulls(texts, labels, np.arange(len(texts)), passage, dim, buckets, most), passage, slope, bias)
+
+
+def _fit_pulls(
+    texts: list[bytes | None], labels: np.ndarray, chosen: np.ndarray, passage: int, dim: int, buckets: int, most: int
+) -> np.ndarray:
+    """Pull of each n-gram bucket, trained on the passages of the chosen texts.
+
+    Passages first get the label of their text.  Most passages of a toxic text are
+    harmless, so further fits keep its most toxic ones alone.  Against them stand the
+    most toxic passages of harmless texts, which decide how those are judged, and a
+    share of all others.
+    """
+    random, vocabulary = np.random.default_rng(0), Vocabulary()
+    runs = [(i, ids[k : k + passage]) for i in chosen for ids in [vocabulary.ids(texts[i])] for k in range(0, len(ids), passage)]
     owner = np.array([i for i, _ in runs], int)
-    toxic = [np.flatnonzero(labels[owner]), np.flatnonzero(~labels[owner])]
-    toxic, clean = (random.permutation(x)[:most] for x in toxic)
-    # only words of the chosen passages are trained; they are numbered anew
-    chosen = np.concatenate([toxic, clean])
-    used, ids = np.unique(np.concatenate([runs[i][1] for i in chosen]), return_inverse=True)
-    ids = np.split(ids, np.cumsum([len(runs[i][1]) for i in chosen])[:-1])
-    runs = dict(zip(chosen.tolist(), ids, strict=True))
+    pool = np.concatenate([random.permutation(np.flatnonzero(labels[owner] == label))[:most] for label in (True, False)])
+    # only words of these passages are trained; they are numbered anew
+    owner, runs = owner[pool], [runs[i][1] for i in pool.tolist()]
+    used, member = np.unique(np.concatenate([*runs, np.zeros(0, np.int32)]), return_inverse=True)
     names = list(vocabulary)
-    names = [names[u] for u in used.tolist()]
-    by_word = _Averages(*ngrams(names, buckets), len(names), buckets)
-    for last in (False, True, True):
-        chosen = np.concatenate([toxic, clean])
-        group = np.repeat(np.arange(len(chosen)), [len(runs[i]) for i in chosen.tolist()])
-        by_passage = _Averages(group, np.concatenate([runs[i] for i in chosen.tolist()]), len(chosen), len(names))
-        pull = _fit(by_word, by_passage, np.arange(len(chosen)) < len(toxic), dim, random)
-        odds = by_passage.forward(by_word.forward(pull[None]))[0][: len(toxic)]
-        best = np.full(len(texts), -np.inf)
-        np.maximum.at(best, owner[toxic], odds)
-        toxic = toxic[odds >= best[owner[toxic]]]
-    model = SubwordClassifier(pull, worst)
-    rest = np.flatnonzero(~fold)
-    odds = model.worst_words([texts[i] for i in rest])
-    model.slope, model.bias = _calibrate(odds, labels[rest])
-    return model
+    by_word = _Averages(*ngrams([names[u] for u in used.tolist()], buckets), len(used), buckets)
+    sizes = np.array([len(r) for r in runs], int)
+    group, toxic = np.repeat(np.arange(len(runs)), sizes), labels[owner]
+    by_passage = _Averages(group, member, len(runs), len(used))
+    some = np.arange(len(runs)) % max(1, len(runs) // 20_000) == 0
+    chosen, pull = np.ones(len(runs), bool), np.zeros(buckets)
+    for _ in range(4 if toxic.any() and not toxic.all() else 0):
+        kept = chosen[group]
+        number = np.cumsum(chosen) - 1
+        part = _Averages(number[group[kept]], member[kept], int(chosen.sum()), len(used))
+        pull = _fit(by_word, part, toxic[chosen], dim, random)
+        odds = by_passage.forward(by_word.forward(pull[None]))[0]
+        chosen = np.where(toxic, _first_of_each(owner, odds, 3), _first_of_each(owner, odds, 4) | some)
+    return pull
+
+
+def _first_of_each(owner: np.ndarray, value: np.ndarray, n: int) -> np.ndarray:
+    """Marks the ``n`` greatest values of each owner."""
+    order = np.lexsort((-value, owner))
+    starts = np.flatnonzero(np.diff(owner[order], prepend=-1))
+    rank = np.arange(len(order)) - np.repeat(starts, np.diff(starts, append=len(order)))
+    return rank[np.argsort(order)] < n
 
 
 def _fit(
-    by_word: _Averages, by_passage: _Averages, toxic: np.ndarray, dim: int, random, steps: int = 30, rate: float = 30.0
+    by_word: _Averages, by_passage: _Averages, toxic: np.ndarray, dim: int, random, steps: int = 40, rate: float = 30.0
 ) -> np.ndarray:
     """Embeddings and softmax, trained jointly by gradient descent; both classes weigh the same.
 
@@ -180,14 +208,15 @@ def _calibrate(odds: np.ndarray, toxic: np.ndarray) -> tuple[float, float]:
     return float(w[0] / scale), float(w[1])
 
 
-def fit_toxicity(docs: DataFrame, labels: DataFrame, sample: int = 6000) -> SubwordClassifier:
-    """Train on at most ``sample`` labelled documents, chosen by a hash of their id.
+def fit_toxicity(docs: DataFrame, labels: DataFrame, sample: int = 6000, longest: int = 50_000) -> SubwordClassifier:
+    """Train on at most ``sample`` labelled documents of up to ``longest`` bytes, chosen by a hash of their id.
 
     ``docs`` has doc_id and text, ``labels`` doc_id and toxic (0 or 1).  Rows without
     an id or label are left out; an id labelled more than once is toxic if any label
     says so.
     """
     known = labels.where("toxic IS NOT NULL").groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
+    docs = docs.select("doc_id", "text").where(F.coalesce(F.octet_length("text"), F.lit(0)) <= longest)
     ids = docs.select("doc_id").distinct().join(known, "doc_id").orderBy(F.xxhash64("doc_id"), "doc_id").limit(sample)
     rows = docs.select("doc_id", F.col("text").cast("binary").alias("text")).join(F.broadcast(ids), "doc_id").toPandas()
     rows = rows.sort_values("doc_id", kind="stable").drop_duplicates("doc_id")
