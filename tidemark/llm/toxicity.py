@@ -208,7 +208,7 @@ def _calibrate(odds: np.ndarray, toxic: np.ndarray) -> tuple[float, float]:
     return float(w[0] / scale), float(w[1])
 
 
-def fit_toxicity(docs: DataFrame, labels: DataFrame, sample: int = 6000, longest: int = 50_000) -> SubwordClassifier:
+def fit_toxicity(docs: DataFrame, labels: DataFrame, sample: int = 4000, longest: int = 50_000) -> SubwordClassifier:
     """Train on at most ``sample`` labelled documents of up to ``longest`` bytes, chosen by a hash of their id.
 
     ``docs`` has doc_id and text, ``labels`` doc_id and toxic (0 or 1).  Rows without
