@@ -90,9 +90,10 @@ def test_language_model_base_score_and_filter(spark):
 
     keys = np.random.default_rng(0).integers(0, 1 << 63, 20_000, dtype=np.uint64)
     n = np.random.default_rng(1).integers(5, 100_000, 10_000)
-    held = bloom_lm.LogFrequencyFilter(keys[:10_000], n, 5)
-    read = held.counts(keys)
+    held = bloom_lm.LogFrequencyFilter.holding(keys[:10_000], n, 5)
+    read = bloom_lm.level_counts(held.levels(keys))
     assert (np.abs(np.log2(read[:10_000] / n)) < 0.51).mean() > 0.97 and (read[10_000:] > 0).mean() < 0.02
+    assert bloom_lm.level_counts(np.arange(6)).tolist() == [0, 1, 2, 3, 4.5, 6.5]
 
 
 def test_tiling_finds_reordered_short_sentences():
@@ -103,22 +104,42 @@ def test_tiling_finds_reordered_short_sentences():
     assert index.leaks(b"How many remain? Cy buys four more." + far + b" Ann has five red apples." + far + b" Bob eats two.") == []
 
 
-@pytest.mark.parametrize("groups", [1, 7])
-def test_rare_pairs_keep_their_counts(spark, monkeypatch, groups):
+@pytest.mark.parametrize(("groups", "max_entries"), [(1, 1), (7, 1), (1, 1 << 23)])
+def test_pair_scores_with_and_without_the_shared_filter(spark, monkeypatch, groups, max_entries):
     texts = ["a b a", "a c", "b a", "c a b zz"]
     monkeypatch.setattr(bloom_lm, "GROUP_BYTES", 1 + sum(map(len, texts)) // groups)
-    rows = bloom_lm.score_texts(docs(spark, texts), F.col("doc_id") == 3, max_entries=1).collect()
+    rows = bloom_lm.score_texts(docs(spark, texts), F.col("doc_id") == 3, max_entries=max_entries).collect()
     trained = [[*t.split(), "."] for t in [*texts[:3], *(t or "" for _, t, _ in ODD)]]
     words = Counter(w for t in trained for w in t)
     pairs = Counter(p for t in trained for p in zip([".", *t], t))
     scale = sum(words.values()) + 0.1 * (len(words) + 1)
-    share = lambda a, b: 0.5 * pairs[a, b] / max(1, words[a]) + 0.5 * (words[b] + 0.1) / scale
+    alone = lambda b: (words[b] + 0.1) / scale
+    share = lambda a, b: 0.5 * pairs[a, b] / words[a] + 0.5 * alone(b) if words[a] else alone(b)
     by_id = {r.doc_id: r.score for r in rows}
     for i, text in enumerate(texts):
         t = [*text.split(), "."]
         assert math.isclose(by_id[i], sum(math.log10(share(*p)) for p in zip([".", *t], t)))
 
 
+def test_probabilities_of_all_next_words_sum_to_one(spark):
+    texts = ["a b a", "a c", "b a", "c a b b c"]
+    vocabulary = ["a", "b", "c", "unseen"]
+    after = ["b", "unseen"]
+    # a text's last words differ by one word, so scores differ by the probability of what follows
+    asked = [f"{a} {w}" for a in after for w in vocabulary]
+    rows = bloom_lm.score_texts(docs(spark, texts + asked, []), F.col("doc_id") >= len(texts)).collect()
+    trained = [[*t.split(), "."] for t in texts]
+    words = Counter(w for t in trained for w in t)
+    pairs = Counter(p for t in trained for p in zip([".", *t], t))
+    scale = sum(words.values()) + 0.1 * (len(words) + 1)
+    single = lambda w: (words[w] + 0.1) / scale
+    link = lambda a, b: 0.5 * pairs[a, b] / words[a] + 0.5 * single(b) if words[a] else single(b)
+    by_id = {r.doc_id: 10**r.score for r in rows}
+    for i, a in enumerate(after):
+        follows = sum(by_id[len(texts) + i * 4 + k] / link(".", a) / link(w, ".") for k, w in enumerate(vocabulary))
+        assert math.isclose(follows + link(a, "."), 1)
+
+
 def test_classifier_finds_unseen_spellings():
     rng = random.Random(0)
     word = lambda: "".join(rng.choices(["ta", "ri", "mo", "len", "su", "ka"], k=rng.randint(1, 4)))

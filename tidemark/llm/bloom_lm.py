@@ -1,11 +1,11 @@
-"""Language-model scores from n-gram counts in a log-frequency Bloom filter.
+"""Language-model scores from n-gram counts in log-frequency Bloom filters.
 
 A filter entry is a word pair together with a level of its count on a log scale, so a
-count is read by probing level after level until one is missing.  The filter holds
-the pairs that make up at least one part in ``max_entries`` of the corpus; there can
-be no more than ``max_entries`` of them, whatever the corpus size.  All words and
-pairs keep exact counts in a distributed table, in groups by hash; texts ask it for
-those that are not at hand.
+count is read by probing level after level until one is missing.  Every pair's count is
+rounded to such a level, whatever the corpus size.  Frequent pairs are in a filter that
+every worker has; as each makes up at least one part in ``max_entries`` of the corpus,
+there are no more than ``max_entries``.  The others are in one filter for each range of
+hashes, and texts send their probes there.  Words keep exact counts.
 """
 
 from __future__ import annotations
@@ -27,7 +27,7 @@ END = 0x5851F42D4C957F2D
 CHUNK_TOKENS = 1_000_000
 GROUP_BYTES = 4_000_000
 CACHED_WORDS = 250_000
-BASE = 2.0**0.5
+LEVELS = np.unique(np.round(2.0 ** (np.arange(126) / 2)))  # the smallest count of each level
 
 
 class WordHashes(dict):
@@ -110,11 +110,12 @@ def chunks(batches: Iterator[pd.DataFrame]) -> Iterator[tuple[pd.DataFrame, list
                 start, size, tokens = i + 1, 0, []
 
 
-def count_ngrams(texts: DataFrame, edges: np.ndarray) -> DataFrame:
-    """Exact counts of all words (size 1) and word pairs (size 2).
+def count_ngrams(texts: DataFrame, edges: np.ndarray, least: int) -> DataFrame:
+    """Counts of all words (size 1) and word pairs (size 2).
 
     One row per size and group of hashes: the hashes in order and their counts, both
-    packed, and how many there are (distinct, total).
+    packed, and how many there are (distinct, total).  Pairs that occur fewer than
+    ``least`` times are in ``rare``, a filter, instead.
     """
 
     def summed(parts: list[np.ndarray]) -> Iterator[pd.DataFrame]:
@@ -139,27 +140,47 @@ def count_ngrams(texts: DataFrame, edges: np.ndarray) -> DataFrame:
     def add(rows: pd.DataFrame) -> pd.DataFrame:
         keys, place = np.unique(np.concatenate([unpack_hashes(k) for k in rows["keys"]]), return_inverse=True)
         n = np.bincount(place, np.concatenate([unpack(n) for n in rows["n"]])).astype(np.int64)
-        first = rows.iloc[0]
-        return pd.DataFrame([{"part": first["part"], "size": first["size"], "keys": pack_hashes(keys), "n": pack(n), "distinct": len(n), "total": n.sum()}])
+        part, size = rows.iloc[0][["part", "size"]]
+        row = {"part": part, "size": size, "rare": None, "distinct": len(n), "total": n.sum()}
+        if size == 2:
+            often = n >= least
+            row["rare"] = LogFrequencyFilter.holding(keys[~often], n[~often]).bits.tobytes()
+            keys, n = keys[often], n[often]
+        return pd.DataFrame([row | {"keys": pack_hashes(keys), "n": pack(n)}])
 
     schema = "part int, size int, keys binary, n binary"
     counted = texts.mapInPandas(count, schema).groupBy("part", "size")
-    return counted.applyInPandas(add, f"{schema}, distinct long, total long")
+    return counted.applyInPandas(add, f"{schema}, rare binary, distinct long, total long")
+
+
+def level_counts(levels: np.ndarray) -> np.ndarray:
+    """The middle of the counts that share a level; 0 for level 0."""
+    middle = np.append(0.0, (LEVELS[:-1] + LEVELS[1:] - 1) / 2)
+    return middle[levels]
 
 
 class LogFrequencyFilter:
-    """Bloom filter of (n-gram, level) entries; a count's levels start at that of ``least``."""
-
-    def __init__(self, keys: np.ndarray, counts: np.ndarray, least: int, bits_per_entry: int = 12, probes: int = 6):
-        self.first = int(np.log(max(1, least)) / np.log(BASE))
-        self.probes = probes
-        levels = 1 + (np.log(np.maximum(counts, 1)) / np.log(BASE) + 1e-9).astype(int) - self.first
-        self.size = np.uint64(max(64, bits_per_entry * int(levels.sum())))
-        bits = np.zeros(int(self.size), bool)
-        for level in range(1, int(levels.max(initial=0)) + 1):
-            for probe in range(probes):
-                bits[self._place(keys[levels >= level], level, probe)] = True
-        self.bits = np.packbits(bits)
+    """Bloom filter of (n-gram, level) entries: each n-gram with the levels from that of ``least`` to its own."""
+
+    bits_per_entry, probes = 12, 6
+
+    def __init__(self, bits: np.ndarray, least: int = 1):
+        self.bits, self.size = bits, np.uint64(8 * len(bits))
+        self.below = int(np.searchsorted(LEVELS, least, "right")) - 1
+
+    @classmethod
+    def holding(cls, keys: np.ndarray, counts: np.ndarray, least: int = 1) -> LogFrequencyFilter:
+        """A filter of n-grams that all occur at least ``least`` times."""
+        levels, empty = np.searchsorted(LEVELS, counts, "right"), cls(np.zeros(0, np.uint8), least)
+        entries = int((levels - empty.below).sum())
+        new = cls(np.zeros(8 + cls.bits_per_entry * entries // 8, np.uint8), least)
+        flags = np.zeros(int(new.size), bool)
+        for level in range(new.below + 1, int(levels.max(initial=0)) + 1):
+            held = keys[levels >= level]
+            for probe in range(cls.probes):
+                flags[new._place(held, level, probe)] = True
+        new.bits = np.packbits(flags)
+        return new
 
     def _place(self, keys: np.ndarray, level: int, probe: int) -> np.ndarray:
         a = (keys + np.uint64(level)) * np.uint64(0x9E3779B97F4A7C15)
@@ -167,28 +188,29 @@ class LogFrequencyFilter:
         b = (a * np.uint64(0xD6E8FEB86659FD93)) | np.uint64(1)
         return ((a + np.uint64(probe) * b) >> np.uint64(7)) % self.size
 
-    def counts(self, keys: np.ndarray) -> np.ndarray:
-        """Estimated counts; 0 where not even the first level is present."""
-        level, alive = np.zeros(len(keys), int), np.arange(len(keys))
-        depth = 1
-        while len(alive):
-            for i in range(self.probes):
-                place = self._place(keys[alive], depth, i)
+    def levels(self, keys: np.ndarray) -> np.ndarray:
+        """Levels of the n-grams' counts; 0 for those not held."""
+        found, alive = np.zeros(len(keys), int), np.arange(len(keys))
+        for level in range(self.below + 1, len(LEVELS)):
+            for probe in range(self.probes):
+                place = self._place(keys[alive], level, probe)
                 bit = (place & np.uint64(7)).astype(np.uint8)
                 alive = alive[(self.bits[place >> np.uint64(3)] << bit) & 128 > 0]
-            level[alive] = depth
-            depth += 1
-        return np.where(level > 0, BASE ** (self.first + level - 0.5), 0.0)
+            if not len(alive):
+                break
+            found[alive] = level
+        return found
 
 
-def score_texts(docs: DataFrame, held_out, max_entries: int = 1 << 21, pair_weight: float = 0.5) -> DataFrame:
+def score_texts(docs: DataFrame, held_out, max_entries: int = 1 << 23, pair_weight: float = 0.5) -> DataFrame:
     """Score every text (columns doc_id, text) by a model of the rows where ``held_out`` is false.
 
     Words are runs without white space, A-Z lower-cased; one end token closes each
     text, so NULL and empty texts have one token.  Returns one row per input row:
     doc_id, held_out, n_tokens, n_known (tokens seen in training), train_tokens,
     base_score (log10 probability under smoothed word counts) and score (the same,
-    interpolated half and half with the word before).
+    interpolated half and half with the share of the pair among those that begin with
+    the word before; words alone count where that one was never seen in training).
     """
     spark, work = docs.sparkSession, Workspace(docs.sparkSession)
     rows = docs.select(
@@ -196,14 +218,14 @@ def score_texts(docs: DataFrame, held_out, max_entries: int = 1 << 21, pair_weig
         F.col("text").cast("binary").alias("text"),
         F.coalesce(held_out, F.lit(False)).alias("held_out"),
     )
-    edges = group_edges(1 + (rows.agg(F.sum(F.octet_length("text"))).first()[0] or 0) // GROUP_BYTES)
-    ngrams = work.save(count_ngrams(rows.where(~F.col("held_out")).select("text"), edges), "ngrams")
+    size = rows.agg(F.sum(F.coalesce(F.octet_length("text"), F.lit(0)) + 1)).first()[0] or 0  # there are fewer tokens
+    edges, least = group_edges(1 + size // GROUP_BYTES), -(-size // max_entries) or 1
+    ngrams = work.save(count_ngrams(rows.where(~F.col("held_out")).select("text"), edges, least), "ngrams")
     total, distinct = ngrams.where("size = 1").agg(*(F.coalesce(F.sum(c), F.lit(0)) for c in ("total", "distinct"))).first()
     scale = total + 0.1 * (distinct + 1)
-    least = -(-total // max_entries) or 1
 
     def frequent(size: int) -> tuple[np.ndarray, np.ndarray]:
-        """At most total / least entries, in key order."""
+        """The n-grams that occur at least ``least`` times, in key order."""
 
         def select(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
             for batch in batches:
@@ -216,20 +238,20 @@ def score_texts(docs: DataFrame, held_out, max_entries: int = 1 << 21, pair_weig
         order = np.argsort(keys)
         return keys[order], found["n"].to_numpy(np.int64)[order]
 
-    shared = spark.sparkContext.broadcast((*frequent(1), LogFrequencyFilter(*frequent(2), least)))
+    shared = spark.sparkContext.broadcast((*frequent(1), LogFrequencyFilter.holding(*frequent(2), least)))
 
     def at_hand(words: np.ndarray, ids: np.ndarray, sizes: np.ndarray):
-        """Counts of the words, the distinct pairs, their counts and places; and the hashes whose count, -1 here, is not at hand."""
+        """Counts of the words; the distinct pairs, the levels of their counts and their places.  -1: not at hand."""
         keys, counts, held = shared.value
         n_words = _look_up(words, keys, counts, -1)
         found, place = np.unique(pairs(words[ids], sizes), return_inverse=True)
         # a pair is no more frequent than its words
         alone, likely = n_words[ids], np.zeros(len(found), bool)
         likely[place] = (alone > 0) & (preceding(alone, sizes) > 0)
-        n_pairs = np.full(len(found), -1.0)
-        n_pairs[likely] = held.counts(found[likely])
-        n_pairs[n_pairs == 0] = -1
-        return n_words, found, n_pairs, place, np.unique(np.concatenate([words[n_words < 0], found[n_pairs < 0]]))
+        levels = np.full(len(found), -1)
+        levels[likely] = held.levels(found[likely])
+        levels[levels == 0] = -1
+        return n_words, found, levels, place
 
     def ask(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         """For each chunk one row with its tokens, and one for each group of hashes that it asks for."""
@@ -237,9 +259,10 @@ def score_texts(docs: DataFrame, held_out, max_entries: int = 1 << 21, pair_weig
             chunk = f"{TaskContext.get().partitionId()}-{number}"
             sizes = np.array([len(t) for t in tokens])
             words, ids = np.unique(np.concatenate(tokens), return_inverse=True)
-            asked = at_hand(words, ids, sizes)[-1]
+            n_words, found, levels, _ = at_hand(words, ids, sizes)
+            asked = [np.split(a, np.searchsorted(a, edges)) for a in (words[n_words < 0], found[levels < 0])]
             questions = [
-                {"part": i, "keys": pack_hashes(k)} for i, k in enumerate(np.split(asked, np.searchsorted(asked, edges))) if len(k)
+                {"part": i, "keys": pack_hashes(w), "pairs": pack_hashes(p)} for i, (w, p) in enumerate(zip(*asked, strict=True)) if len(w) + len(p)
             ]
             state = {
                 "part": xxhash.xxh3_64_intdigest(chunk) % (len(edges) + 1),  # any will do; they spread evenly
@@ -252,28 +275,31 @@ def score_texts(docs: DataFrame, held_out, max_entries: int = 1 << 21, pair_weig
             yield pd.DataFrame([dict.fromkeys(columns) | {"chunk": chunk} | row for row in (state, *questions)], dtype=object)
 
     def answer(rows: pd.DataFrame) -> pd.DataFrame:
-        """Replace the hashes that chunks ask for by their counts."""
+        """Replace the words that chunks ask for by their counts, and the pairs by their counts' levels."""
         stored = rows["chunk"] == ""
-        keys = _joined([unpack_hashes(k) for k in rows["keys"][stored]], np.uint64)
-        n = _joined([unpack(n) for n in rows["n"][stored]], np.int64)
-        order = np.argsort(keys)
-        keys, n = keys[order], n[order]
+        keys = _joined([unpack_hashes(k) for k in rows["keys"][stored].dropna()], np.uint64)
+        n = _joined([unpack(n) for n in rows["n"][stored].dropna()], np.int64)
+        rare = [LogFrequencyFilter(np.frombuffer(bits, np.uint8)) for bits in rows["pairs"][stored].dropna()]
         rows = rows[~stored].copy()
-        rows["n"] = [None if k is None else pack(_look_up(unpack_hashes(k), keys, n, 0)) for k in rows["keys"]]
+        for i in np.flatnonzero(rows["keys"].notna()):
+            asked = unpack_hashes(rows["pairs"].iat[i])
+            levels = rare[0].levels(asked) if rare else np.zeros(len(asked), int)
+            rows.iloc[i, rows.columns.get_loc("n")] = pack(_look_up(unpack_hashes(rows["keys"].iat[i]), keys, n, 0))
+            rows.iloc[i, rows.columns.get_loc("pairs")] = pack(levels)
         return rows.assign(keys=None)
 
     def score(rows: pd.DataFrame) -> pd.DataFrame:
         state = rows[rows["words"].notna()].iloc[0]
         words, ids, sizes = unpack_hashes(state["words"]), unpack(state["ids"]), unpack(state["sizes"])
-        n_words, found, n_pairs, place, asked = at_hand(words, ids, sizes)
-        told = _joined([unpack(n) for n in rows[rows["words"].isna()].sort_values("part")["n"]], np.int64)
-        for keys, n in ((words, n_words), (found, n_pairs)):
-            n[n < 0] = told[np.searchsorted(asked, keys[n < 0])]
+        n_words, _, levels, place = at_hand(words, ids, sizes)
+        told = rows[rows["words"].isna()].sort_values("part")
+        n_words[n_words < 0] = _joined([unpack(n) for n in told["n"]], np.int64)
+        levels[levels < 0] = _joined([unpack(n) for n in told["pairs"]], np.int64)
         alone = n_words[ids]
         before = preceding(alone, sizes)
-        both = np.minimum(n_pairs[place], np.minimum(before, alone))
+        both = np.minimum(level_counts(levels)[place], np.minimum(before, alone))
         base = (alone + 0.1) / scale
-        mixed = pair_weight * both / np.maximum(before, 1) + (1 - pair_weight) * base
+        mixed = np.where(before > 0, pair_weight * both / np.maximum(before, 1) + (1 - pair_weight) * base, base)
         starts = np.cumsum(sizes) - sizes
         return pd.DataFrame(
             {
@@ -286,9 +312,10 @@ def score_texts(docs: DataFrame, held_out, max_entries: int = 1 << 21, pair_weig
             }
         )
 
-    schema = "chunk string, part int, keys binary, n binary, doc_ids array<string>, held_out array<boolean>, sizes binary, words binary, ids binary"
+    schema = "chunk string, part int, keys binary, n binary, pairs binary, doc_ids array<string>, held_out array<boolean>, sizes binary, words binary, ids binary"
     columns = [c.split()[0] for c in schema.split(", ")]
-    stored = ngrams.select(F.lit("").alias("chunk"), "part", "keys", "n")
+    words_only = (F.when(F.col("size") == 1, F.col(c)).alias(c) for c in ("keys", "n"))
+    stored = ngrams.select(F.lit("").alias("chunk"), "part", *words_only, F.col("rare").alias("pairs"))
     answers = rows.mapInPandas(ask, schema).unionByName(stored, allowMissingColumns=True).groupBy("part").applyInPandas(answer, schema)
     scored = answers.groupBy("chunk").applyInPandas(
         score, "doc_id string, held_out boolean, n_tokens long, n_known long, base_score double, score double"
