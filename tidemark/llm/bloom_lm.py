@@ -281,11 +281,13 @@ def score_texts(docs: DataFrame, held_out, max_entries: int = 1 << 23, pair_weig
         n = _joined([unpack(n) for n in rows["n"][stored].dropna()], np.int64)
         rare = [LogFrequencyFilter(np.frombuffer(bits, np.uint8)) for bits in rows["pairs"][stored].dropna()]
         rows = rows[~stored].copy()
-        for i in np.flatnonzero(rows["keys"].notna()):
-            asked = unpack_hashes(rows["pairs"].iat[i])
-            levels = rare[0].levels(asked) if rare else np.zeros(len(asked), int)
-            rows.iloc[i, rows.columns.get_loc("n")] = pack(_look_up(unpack_hashes(rows["keys"].iat[i]), keys, n, 0))
-            rows.iloc[i, rows.columns.get_loc("pairs")] = pack(levels)
+        rows["n"] = [None if k is None else pack(_look_up(unpack_hashes(k), keys, n, 0)) for k in rows["keys"]]
+        # chunks ask for many pairs in common; each is probed once
+        asked = [unpack_hashes(p) for p in rows["pairs"].dropna()]
+        found, place = np.unique(_joined(asked, np.uint64), return_inverse=True)
+        levels = (rare[0].levels(found) if rare else np.zeros(len(found), int)).astype(np.int8)[place]
+        told = iter(np.split(levels, np.cumsum([len(a) for a in asked])))
+        rows["pairs"] = [None if p is None else pack(next(told).astype(np.int64)) for p in rows["pairs"]]
         return rows.assign(keys=None)
 
     def score(rows: pd.DataFrame) -> pd.DataFrame:
