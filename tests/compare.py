@@ -16,6 +16,7 @@ MAIL_TABLES = [
     "response_store",
     "shipment_sheet",
     "triage_log",
+    "domain_reviews",
     "model_outputs",
 ]
 

@@ -394,3 +394,26 @@ SELECT f.email_id, f.thread_id, f.source, t.response_time_seconds
 FROM found f LEFT JOIN ({fresh_times('filled')}) t USING (thread_id)
 """
 )
+
+# The mail domains of one customer, made up like all data of the mailbox tables.
+EXAMPLE_CUSTOMER = ["ventrix.example.com", "ventrix.example.net", "ventrix.example.org", "ventrix.test", "ventrix.example"]
+
+# Rows per table and id that go when the example customer's mail is erased.
+ERASED_ROWS_SQL = rf"""
+WITH landed AS (
+    SELECT id, lower(regexp_extract(regexp_replace("from".emailAddress.address, '\s+$', ''), '@([^@]+)$', 1)) IN {tuple(EXAMPLE_CUSTOMER)} AS own
+    FROM mail_messages
+), stored AS (
+    SELECT email_id, lower(regexp_extract(regexp_replace(from_email, '\s+$', ''), '@([^@]+)$', 1)) IN {tuple(EXAMPLE_CUSTOMER)} AS own
+    FROM email_store
+), ids AS (SELECT id FROM landed WHERE own UNION SELECT email_id FROM stored WHERE own), removed AS (
+    SELECT 'mail_messages' AS table_name, id FROM landed WHERE id IN (FROM ids WHERE id IS NOT NULL) OR (id IS NULL AND own)
+    UNION ALL SELECT 'email_store', email_id FROM stored WHERE email_id IN (FROM ids WHERE id IS NOT NULL)
+    UNION ALL SELECT 'triage_log', message_id FROM triage_log WHERE message_id IN (FROM ids WHERE id IS NOT NULL)
+    UNION ALL SELECT 'domain_reviews', message_id FROM domain_reviews WHERE message_id IN (FROM ids WHERE id IS NOT NULL)
+    UNION ALL SELECT 'model_outputs', message_id FROM model_outputs WHERE message_id IN (FROM ids WHERE id IS NOT NULL)
+    UNION ALL SELECT 'response_store', thread_id FROM response_store
+    WHERE lower(regexp_extract(regexp_replace(from_email, '\s+$', ''), '@([^@]+)$', 1)) IN {tuple(EXAMPLE_CUSTOMER)}
+)
+SELECT table_name, id, count(*) AS removed_rows FROM removed GROUP BY ALL
+"""

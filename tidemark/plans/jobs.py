@@ -19,6 +19,7 @@ from tidemark.operators import domain_model as dm
 from tidemark.operators import landing as ld
 from tidemark.operators import mailbox as mb
 from tidemark.operators import model_outputs as mo
+from tidemark.operators import notices as nt
 from tidemark.operators import threads as th
 from tidemark.operators import totals as tot
 from tidemark.operators import triage as tr
@@ -218,6 +219,22 @@ def queue_outbox(spark: SparkSession, decisions: DataFrame, store: MailStore, fo
     return staged
 
 
+def send_update_notices(spark: SparkSession, landed: DataFrame, sheet: DataFrame, log: DataFrame, store: MailStore) -> DataFrame:
+    """Queue one message for each notice of a newer sheet row that the outbox lacks; return the new notices.
+
+    A message is named after its customer, sheet row and update, so a rerun on an
+    unchanged sheet queues nothing.
+    """
+    use_utc(spark)
+    name = F.sha2(F.to_json(F.struct("to_address", "sheet_row_no", "updated_at")), 256)
+    notices = nt.update_notices(log, landed, read_reference_sheet(sheet)).withColumn("id", F.concat(F.lit("notice-"), name))
+    pending = notices.join(store.read_outbox(spark).select("id"), "id", "left_anti")
+    staged = stage(pending, store.run_path("notices", new_run_id()))
+    subject, kind = F.lit("Shipment update").alias("subject"), F.lit("Text").alias("content_type")
+    staged.select("id", "to_address", subject, kind, "content").write.mode("append").parquet(store.outbox)
+    return staged.drop("id")
+
+
 def triage_todo(
     spark: SparkSession, landed: DataFrame, directory: DataFrame, log: DataFrame, store: MailStore, max_messages: int | None = None
 ) -> DataFrame:

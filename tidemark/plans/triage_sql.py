@@ -452,3 +452,23 @@ SELECT m.message_id, m.entity_id, coalesce(n.candidates, 0) AS candidates, n.row
 FROM missing m LEFT JOIN near n USING (entity)
 """
 )
+
+UPDATE_NOTICES_SQL = r"""
+WITH sheet AS (
+    SELECT row_no,
+           CASE WHEN regexp_full_match(last_update, '\d{4}-\d\d-\d\d \d\d:\d\d')
+           THEN try_strptime(last_update, '%Y-%m-%d %H:%M') END::TIMESTAMPTZ AS updated_at,
+           'Latest details - ' || concat_ws('; ', 'ID: ' || coalesce(ID, ''), 'eta: ' || coalesce(eta, ''),
+               'last_update: ' || coalesce(last_update, ''), 'notes: ' || coalesce(notes, ''), 'port: ' || coalesce(port, ''),
+               'status: ' || coalesce(status, ''), 'vessel: ' || coalesce(vessel, '')) AS content
+    FROM shipment_sheet
+), senders AS (
+    SELECT id, lower("from".emailAddress.address) AS address FROM mail_messages WHERE id IS NOT NULL
+    QUALIFY row_number() OVER (PARTITION BY id ORDER BY fetched_at, folder_id, page_no, pos) = 1
+)
+SELECT address AS to_address, sheet_row_no, max(decided_at) AS answered_at, any_value(updated_at) AS updated_at,
+       count(DISTINCT message_id) AS messages, any_value(content) AS content
+FROM triage_log t JOIN sheet s ON s.row_no = t.sheet_row_no JOIN senders m ON m.id = t.message_id
+WHERE action = 'automated' AND address <> ''
+GROUP BY address, sheet_row_no HAVING max(decided_at) < any_value(updated_at)
+"""
