@@ -1,6 +1,7 @@
 """Operators that compare or weigh all rows, against brute force on made-up rows."""
 
 import hashlib
+import math
 import random
 
 import corpus_pipeline
@@ -113,6 +114,23 @@ def test_mix_reaches_its_targets(spark):
     assert mixing.mix_sources(df.limit(0)).count() == 0
 
 
+def test_tilts_equal_a_plain_search(spark):
+    rng = random.Random(6)
+    goal = {"grow": 1.4, "shrink": 0.3, "full": 2.0, "none": 0.0, "same": 1.0, "nearly": 1.999}
+    cells = [(k, rng.choice([0.5, 1.0, 1.5]), size, float(size * rng.randint(1, 9))) for k in goal for size in rng.sample(range(1, 20_000), 40)]
+    tokens = {k: sum(c[3] for c in cells if c[0] == k) for k in goal}
+    targets = spark.createDataFrame([(k, tokens[k], share * tokens[k]) for k, share in goal.items()], "key string, tokens double, target double")
+    found = mixing.balance(spark.createDataFrame(cells, "key string, base double, size long, tokens double"), targets, Workspace(spark), 2.0)
+    tilts = {r.key: r.tilt for r in found.collect()}
+    rate = lambda tilt, base, size: min(2.0, base * math.exp(min(700.0, tilt * size)))
+    for k, share in goal.items():
+        mine, low, high = [c[1:] for c in cells if c[0] == k], -700.0, 700.0
+        for _ in range(200):
+            middle = (low + high) / 2
+            low, high = (middle, high) if sum(t * rate(middle, b, s) for b, s, t in mine) < share * tokens[k] else (low, middle)
+        assert all(abs(rate(tilts[k], b, s) - rate(high, b, s)) < 1e-5 for b, s, _ in mine), k
+
+
 def test_pipeline_stages_keep_the_columns(spark, data_root):
     tables = f"{data_root}/sf0.001"
     docs = spark.read.parquet(f"{tables}/documents.parquet")

@@ -2,9 +2,10 @@
 
 Among all document rates that give each source its target number of tokens, the
 balanced ones stay closest, in relative entropy, to the documents' base rates.
-They have the form ``min(max_copies, base * multiplier[source])``, where the
-logarithms of the multipliers solve the convex dual problem.  Rates are then
-rounded to whole copies so that each source's sum stays at its target.
+They are exponentially tilted by size, ``min(max_copies, base * exp(tilt[source] * size))``,
+where the tilts solve the convex dual problem: sources that must grow repeat their long
+documents first, those that must shrink drop them first.  Rates are then rounded to
+whole copies so that each source's sum stays at its target.
 """
 
 from __future__ import annotations
@@ -52,35 +53,54 @@ def share_targets(sources: DataFrame, work: Workspace, weights: list[float], tot
         level = raised
 
 
+def tilted_rate(max_copies: float) -> Column:
+    """Copies that a document of ``size`` words and rate ``base`` gets under its source's ``tilt``."""
+    return F.least(F.col("base") * F.exp(F.col("tilt") * F.col("size")), F.lit(float(max_copies)))
+
+
 def balance(cells: DataFrame, targets: DataFrame, work: Workspace, max_copies: float, tolerance: float = 1e-9) -> DataFrame:
-    """Newton iterations on the dual: add ``multiplier`` to ``targets`` (key, target).
+    """Newton iterations on the dual: add ``tilt`` to ``targets`` (key, tokens, target).
 
-    ``cells`` (key, base, tokens) sums the documents of equal source and base rate.
-    The tokens reached are concave in the multiplier, so steps that start below the
-    solution approach it from one side and need no damping.
+    ``cells`` (key, base, size, tokens) sums the documents of equal source, base rate and
+    size.  The words reached grow with the tilt, so each step also narrows the range
+    that holds the solution; a Newton step that leaves it is replaced by its middle.
     """
-    duals = targets.withColumn("multiplier", F.lit(0.0))
-    rate = F.col("base") * F.col("multiplier")
+    smallest = F.min("size")
+    ranges = cells.groupBy("key").agg(
+        (F.greatest(F.max(F.log(max_copies / F.col("base")) / F.col("size")), F.lit(0.0)) * 1.000001).alias("high"),
+        smallest.alias("smallest"),
+        F.sum(F.col("tokens") * F.col("base")).alias("start"),
+    )
+    low = F.least(F.log(F.greatest("target", F.lit(1e-300)) / F.col("start")) / F.col("smallest"), F.lit(0.0))
+    full = F.col("target") >= max_copies * F.col("tokens") * (1 - tolerance)
+    duals = targets.join(ranges, "key", "left").select(
+        *targets.columns, low.alias("low"), "high", F.when(full, F.col("high")).otherwise(0.0).alias("tilt")
+    )
+    duals = work.save(duals, "duals")
+    rate = tilted_rate(max_copies)
     while True:
         sums = (
-            cells.join(duals.select("key", "multiplier"), "key")
+            cells.join(duals.select("key", "tilt"), "key")
             .groupBy("key")
             .agg(
-                F.sum(F.col("tokens") * F.least(rate, F.lit(max_copies))).alias("reached"),
-                F.sum(F.when(rate < max_copies, F.col("tokens") * F.col("base")).otherwise(0.0)).alias("slope"),
+                F.sum(F.col("tokens") * rate).alias("reached"),
+                F.sum(F.when(rate < max_copies, F.col("tokens") * F.col("size") * rate).otherwise(0.0)).alias("slope"),
             )
         )
         gap = F.col("target") - F.col("reached")
-        moves = (F.col("slope") > 0) & (gap > tolerance * F.col("target"))
-        stepped = duals.join(sums, "key", "left").select(
-            *duals.columns[:-1],
-            (F.col("multiplier") + F.when(moves, gap / F.col("slope")).otherwise(0.0)).alias("multiplier"),
-            F.coalesce(moves, F.lit(False)).alias("moved"),
+        newton, middle = F.col("tilt") + F.try_divide(gap, F.col("slope")), (F.col("low") + F.col("high")) / 2
+        stepped = (
+            duals.join(sums, "key", "left")
+            .withColumns({"low": F.when(gap > 0, F.col("tilt")).otherwise(F.col("low")), "high": F.when(gap < 0, F.col("tilt")).otherwise(F.col("high"))})
+            .withColumn("next", F.when((newton > F.col("low")) & (newton < F.col("high")), newton).otherwise(middle))
+            .withColumn("moved", F.coalesce((F.abs(gap) > tolerance * F.col("tokens")) & (F.col("next") != F.col("tilt")), F.lit(False)))
+            .withColumn("tilt", F.when(F.col("moved"), F.col("next")).otherwise(F.coalesce("tilt", F.lit(0.0))))
+            .select(*duals.columns, "moved")
         )
         stepped = work.save(stepped, "duals")
         duals = stepped.drop("moved")
         if not stepped.agg(F.max("moved")).first()[0]:
-            return duals
+            return duals.drop("low", "high")
 
 
 def mix_sources(
@@ -99,14 +119,14 @@ def mix_sources(
     Returns one row per input row: ``row`` (the input columns), ``size`` (words of
     the text), ``source_size``, ``target`` (words wanted of its source) and
     ``copies``, 0 to ``max_copies``.  ``base_rate`` favours documents inside their
-    source (a positive number, 1 by default).
+    source (1 by default and for NULL; anything under 0.001 counts as that).
 
     Copies depend on ids and sizes alone, so reruns agree, and rows that share an
     id and a text share their copies.  NULL and empty texts have size 0 and get
     the copies of their source's rate; a NULL source is a source of its own.
     """
     work = Workspace(docs.sparkSession)
-    base = F.lit(1.0) if base_rate is None else base_rate.cast("double")
+    base = F.lit(1.0) if base_rate is None else F.greatest(F.coalesce(base_rate.cast("double"), F.lit(1.0)), F.lit(0.001))
     rows = docs.select(
         F.struct("*").alias("row"),
         source_key(F.col(source_col)).alias("key"),
@@ -117,17 +137,17 @@ def mix_sources(
     sizes = work.save(rows.select("key", "size", "base", "seed", F.col("row").getField(source_col).alias("source")), "sizes")
     sources = sizes.groupBy("key").agg(F.first("source").alias("source"), F.sum("size").alias("tokens"))
     targets = share_targets(sources, work, list(weights), total, float(max_copies))
-    cells = sizes.groupBy("key", "base").agg(F.sum("size").alias("tokens")).where("tokens > 0")
+    cells = sizes.groupBy("key", "base", "size").agg(F.sum("size").alias("tokens")).where("tokens > 0")
     plan = balance(work.save(cells, "cells"), targets, work, float(max_copies))
 
     # Whole copies first; then one more for documents in a random order that favours
     # large remainders, as long as the source stays within its target.  Each further
     # round fills what the last one left, with documents small enough to fit.
-    rate = F.least(F.col("base") * F.col("multiplier"), F.lit(float(max_copies)))
+    rate = tilted_rate(max_copies)
     whole = F.floor(rate + 1e-9)
     extra = F.lit(False)
     plan = plan.join(
-        sizes.join(plan.select("key", "multiplier"), "key").groupBy("key").agg(F.sum(whole * F.col("size")).alias("whole")), "key"
+        sizes.join(plan.select("key", "tilt"), "key").groupBy("key").agg(F.sum(whole * F.col("size")).alias("whole")), "key"
     ).withColumn("left0", F.col("target") - F.col("whole"))
     plan = work.save(plan.drop("whole", "weight"), "plan")
     for n in range(rounds):
