@@ -76,6 +76,41 @@ def test_cover_tree_keeps_every_close_pair():
     assert len(pairs) < len(tree.centres) * (len(tree.centres) + 1) // 2
 
 
+def test_vectors_travel_once_per_region_whatever_the_number_of_leaves():
+    rng = np.random.default_rng(4)
+    size = rng.integers(0, 40, 300)
+    size[7] = 2500
+    close = rng.random((300, 300)) < 0.3
+    close |= close.T | np.eye(300, dtype=bool)
+    regions = cover_tree.Regions(8, np.cumsum(size) - size, size, close)
+    sent = {}
+    for leaf, region, task, second in regions.tasks():
+        assert second == (task // 8 < region)
+        sent.setdefault((leaf, region), []).append(task)
+    assert max(map(len, sent.values())) <= 8 and all(len(set(t)) == len(t) for t in sent.values())
+    of_leaf = {}
+    for leaf, region in sent:
+        of_leaf.setdefault(leaf, []).append(region)
+    assert len(of_leaf[7]) > 2
+    meet = [set(sent[a, r]) & set(sent[b, q]) for a, b in np.argwhere(close) if size[a] and size[b] for r in of_leaf[a] for q in of_leaf[b]]
+    assert meet and all(meet)
+
+
+def test_near_vectors_in_regions_of_split_leaves_equal_brute_force(spark, monkeypatch):
+    monkeypatch.setattr(cover_tree, "LEAF_ROWS", 30)
+    monkeypatch.setattr(cover_tree, "REGION_NUMBERS", 400)
+    rng = np.random.default_rng(6)
+    x = (rng.normal(size=(9, 8))[rng.integers(0, 9, 400)] + rng.normal(scale=0.3, size=(400, 8))).astype(np.float32)
+    x[:150] = x[0] + rng.normal(scale=0.01, size=(150, 8))
+    x[390:] = x[380:390]
+    unit = cover_tree.unit_rows(x)
+    linked = np.argwhere(np.triu(unit @ unit.T >= 0.95, 1)).tolist()
+    vectors = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(x)], "vec_id long, embedding array<float>")
+    got = {r.vec_id: r for r in cover_tree.near_vectors(vectors).collect()}
+    assert [got[i].component_id for i in range(400)] == roots(400, linked)
+    assert [got[i].n_links for i in range(400)] == np.bincount(np.array(linked).ravel(), minlength=400).tolist()
+
+
 def test_components_of_a_long_chain(spark):
     edges = spark.range(200).select(F.col("id").alias("a"), (F.col("id") + 1).alias("b"))
     found = graph.components(edges.unionByName(spark.createDataFrame([(500, 400)], "a long, b long")), Workspace(spark))

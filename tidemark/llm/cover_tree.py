@@ -3,6 +3,9 @@
 The tree's levels are nested sets of centres whose covering radii halve.  A pair of
 nodes is dropped, with everything below, when the distance of their centres exceeds
 both radii plus the search distance; pairs of leaves that remain are compared exactly.
+
+Neighbouring leaves are packed into a few regions of equal size, and one task compares
+two regions.  Each vector thus travels once per region, not once per leaf.
 """
 
 from __future__ import annotations
@@ -12,19 +15,24 @@ from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, FloatType
 
-from tidemark.llm.graph import components, sorted_groups, summarise_links
+from tidemark.llm.graph import components
 from tidemark.llm.workspace import Workspace
 
 LEAF_ROWS = 2000
 MAX_LEAVES = 1024
 SAMPLE_PER_LEAF = 8
+# regions of smaller tables; larger ones get more, so that no region outgrows a task's memory
+REGIONS = 16
+REGION_NUMBERS = 3_200_000
 
 
-def unit_rows(vectors: list) -> np.ndarray:
-    x = np.array([np.asarray(v, np.float64) for v in vectors])
+def unit_rows(vectors: list | np.ndarray) -> np.ndarray:
+    x = np.asarray(vectors, np.float64)
     return x / np.linalg.norm(x, axis=1, keepdims=True)
 
 
@@ -71,6 +79,13 @@ class CoverTree:
             )
         return sorted(pairs)
 
+    def leaf_order(self) -> np.ndarray:
+        """The leaves so that those below one node stand together."""
+        above = [np.arange(len(self.centres))]
+        for low, high in zip(self.levels[-2::-1], self.levels[:0:-1], strict=True):
+            above.append(distances(self.centres[:high], self.centres[:low]).argmin(axis=1)[above[-1]])
+        return np.lexsort(above)
+
     def _near(self, pairs: set, radius: np.ndarray, reach: float) -> set:
         if not pairs:
             return pairs
@@ -80,6 +95,101 @@ class CoverTree:
         return set(zip(a[near].tolist(), b[near].tolist(), strict=True))
 
 
+@dataclass
+class Regions:
+    """Runs of leaves with equally many rows; a large leaf may span several."""
+
+    count: int
+    start: np.ndarray
+    size: np.ndarray
+    close: np.ndarray
+
+    def bounds(self) -> list[tuple[int, int, int]]:
+        """Each leaf that holds rows, the number of rows in front of it and its own."""
+        return [(leaf, int(self.start[leaf]), int(self.size[leaf])) for leaf in np.flatnonzero(self.size).tolist()]
+
+    def tasks(self) -> list[tuple[int, int, int, bool]]:
+        """Where the rows of each leaf and region go: task, and whether as its second region.
+
+        Task ``a * count + b`` compares the regions a <= b.
+        """
+        total, spans = int(self.size.sum()), {}
+        member = np.zeros((len(self.size), self.count), np.float32)
+        for leaf, start, size in self.bounds():
+            spans[leaf] = range(start * self.count // total, (start + size - 1) * self.count // total + 1)
+            member[leaf, spans[leaf]] = 1
+        wanted = self.close.astype(np.float32) @ member > 0
+        return [
+            (leaf, own, min(own, other) * self.count + max(own, other), own > other)
+            for leaf, span in spans.items()
+            for own in span
+            for other in np.flatnonzero(wanted[leaf]).tolist()
+        ]
+
+
+class Links:
+    """Links found so far among the rows of one task."""
+
+    def __init__(self, copies: np.ndarray):
+        self.copies, self.count, self.root = copies, np.zeros(len(copies), np.int64), np.arange(len(copies))
+
+    def add(self, i: np.ndarray, j: np.ndarray) -> None:
+        np.add.at(self.count, i, self.copies[j])
+        np.add.at(self.count, j, self.copies[i])
+        while True:
+            a, b = self.root[i], self.root[j]
+            apart = a != b
+            if not apart.any():
+                return
+            i, j, a, b = i[apart], j[apart], a[apart], b[apart]
+            np.minimum.at(self.root, np.maximum(a, b), np.minimum(a, b))
+            while (self.root[self.root] != self.root).any():
+                self.root = self.root[self.root]
+
+
+def linked_rows(x: np.ndarray, leaf: np.ndarray, split: int | None, close: np.ndarray, threshold: float) -> Iterator[tuple]:
+    """Pairs of rows (i < j) with a cosine of at least ``threshold``, each once, in parts.
+
+    Rows before ``split`` are compared with those from there on, or all with each other
+    without one.  Both sides are sorted by ``leaf``; only leaves that are ``close`` are
+    compared.  Single precision finds candidates, double precision decides.
+    """
+    unit = unit_rows(x).astype(np.float32)
+    # no rounding error of a product in single precision is larger
+    low = threshold - (x.shape[1] + 4) * 1.2e-7
+    first, others = (len(x), np.arange(len(x))) if split is None else (split, np.arange(split, len(x)))
+    cuts = [0, *(np.flatnonzero(np.diff(leaf[:first])) + 1).tolist(), first]
+    for start, end in ((s, min(s + LEAF_ROWS, b)) for a, b in zip(cuts, cuts[1:]) for s in range(a, b, LEAF_ROWS)):
+        partners = others[close[leaf[start]][leaf[others]] & (others > start)]
+        for at in range(0, len(partners), LEAF_ROWS):
+            part = partners[at : at + LEAF_ROWS]
+            near = unit[start:end] @ unit[part].T >= low
+            if part[0] < end:
+                near &= part > np.arange(start, end)[:, None]
+            a, b = np.flatnonzero(near.any(axis=1)), np.flatnonzero(near.any(axis=0))
+            if len(a):
+                linked = unit_rows(x[start + a]) @ unit_rows(x[part[b]]).T >= threshold
+                i, j = np.nonzero(linked & near[np.ix_(a, b)])
+                yield start + a[i], part[b[j]]
+
+
+def task_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
+    """The rows of each task, from rows sorted by ``task``."""
+    held, last = [], None
+    for batch in batches:
+        task = batch.column("task").to_numpy()
+        cuts = [0, *(np.flatnonzero(np.diff(task)) + 1).tolist(), len(task)]
+        for start, end in zip(cuts, cuts[1:]):
+            if start < end:
+                if held and task[start] != last:
+                    yield pa.Table.from_batches(held)
+                    held = []
+                held.append(batch.slice(start, end - start))
+                last = task[start]
+    if held:
+        yield pa.Table.from_batches(held)
+
+
 def near_vectors(vectors: DataFrame, threshold: float = 0.95) -> DataFrame:
     """Groups of vectors (columns vec_id, embedding) linked by their cosine.
 
@@ -93,7 +203,9 @@ def near_vectors(vectors: DataFrame, threshold: float = 0.95) -> DataFrame:
     """
     work = Workspace(vectors.sparkSession)
     norm = F.aggregate("embedding", F.lit(0.0), lambda total, x: total + x.cast("double") * x.cast("double"))
-    rows = vectors.select("vec_id", F.col("embedding").cast("array<double>").alias("embedding"))
+    single_precision = vectors.schema["embedding"].dataType in (ArrayType(FloatType(), True), ArrayType(FloatType(), False))
+    numbers = "array<float>" if single_precision else "array<double>"
+    rows = vectors.select("vec_id", F.col("embedding").cast(numbers).alias("embedding"))
     usable = F.coalesce((norm > 0) & (norm < float("inf")) & ~F.isnan(norm) & F.col("vec_id").isNotNull(), F.lit(False))
     rows = rows.select("vec_id", F.when(usable, F.col("embedding")).alias("embedding"), F.size("embedding").alias("dim"))
     key = [F.xxhash64("embedding").alias("k1"), F.xxhash64(F.lit(1), "embedding").alias("k2")]
@@ -136,36 +248,47 @@ def _links(single: DataFrame, count: int, threshold: float, work: Workspace) ->
                 leaf = gap.argmin(axis=1)
                 yield batch.assign(leaf=leaf, gap=gap[np.arange(len(batch)), leaf])
 
+    numbers = single.schema["embedding"].dataType.simpleString()
     placed = single.select("id", "copies", "embedding").mapInPandas(
-        assign, "id long, copies long, embedding array<double>, leaf int, gap double"
+        assign, f"id long, copies long, embedding {numbers}, leaf int, gap double"
     )
     placed = work.save(placed, "placed")
-    sizes = {r.leaf: r for r in placed.groupBy("leaf").agg(F.count("*").alias("n"), F.max("gap").alias("radius")).collect()}
-    radius = np.array([sizes[k].radius if k in sizes else 0.0 for k in range(len(tree.centres))])
-    blocks = {k: -(-r.n // LEAF_ROWS) for k, r in sizes.items()}
-    # every leaf with the leaves it is compared with, at most MAX_LEAVES squared rows
-    pairs = [(a, b) for a, b in tree.close_leaves(radius, np.sqrt(2 - 2 * threshold)) if a in sizes and b in sizes]
-    pairs = [(a, blocks[a], b, blocks[b]) for a, b in {*pairs, *((b, a) for a, b in pairs)}]
-    partners = work.spark.createDataFrame(pairs, "leaf int, own_blocks int, partner int, partner_blocks int")
-    own = F.struct("leaf", F.pmod(F.xxhash64("id"), "own_blocks").cast("int").alias("block"))
-    other = F.struct(F.col("partner").alias("leaf"), F.col("other").alias("block"))
+    size, radius = np.zeros(len(tree.centres), np.int64), np.zeros(len(tree.centres))
+    for r in placed.groupBy("leaf").agg(F.count("*").alias("n"), F.max("gap").alias("radius")).collect():
+        size[r.leaf], radius[r.leaf] = r.n, r.radius
+    close = np.zeros((len(size), len(size)), bool)
+    for a, b in tree.close_leaves(radius, np.sqrt(2 - 2 * threshold)):
+        close[a, b] = close[b, a] = True
+
+    order = tree.leaf_order()
+    start = np.zeros_like(size)
+    start[order] = np.cumsum(size[order]) - size[order]
+    dim = len(sample["embedding"].iloc[0])
+    regions = Regions(max(min(REGIONS, leaves), -(-count * dim // REGION_NUMBERS)), start, size, close)
+    bounds = work.spark.createDataFrame(regions.bounds(), "leaf int, start long, size long")
+    tasks = regions.tasks()
+    partners = work.spark.createDataFrame(tasks, "leaf int, region long, task int, second boolean")
+    region = F.expr(f"(start + pmod(xxhash64(id), size)) * {regions.count} div {count}")
     spread = (
-        placed.join(F.broadcast(partners), "leaf")
-        .select("*", F.explode(F.sequence(F.lit(0), F.col("partner_blocks") - 1)).alias("other"))
-        .select("id", "copies", "embedding", (own <= other).alias("first"), F.least(own, other).alias("a"), F.greatest(own, other).alias("b"))
-        .select("a.leaf", "a.block", F.col("b.leaf").alias("leaf2"), F.col("b.block").alias("block2"), "first", "id", "copies", "embedding")
+        placed.join(F.broadcast(bounds), "leaf")
+        .withColumn("region", region)
+        .join(F.broadcast(partners), ["leaf", "region"])
+        .select("task", "second", "leaf", "id", "copies", "embedding")
     )
-    keys = ["leaf", "block", "leaf2", "block2"]
-
-    def compare(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for group in sorted_groups(batches, keys):
-            x, side = unit_rows(group["embedding"].tolist()), group["first"].to_numpy()
-            linked = x @ x.T >= threshold
-            np.fill_diagonal(linked, False)
-            if not side.all():
-                linked &= side[:, None] != side[None, :]
-            if linked.any():
-                yield summarise_links(group["id"].to_numpy(), group["copies"].to_numpy(), linked)
-
-    spread = spread.repartition(*keys).sortWithinPartitions(*keys)
-    return work.save(spread.mapInPandas(compare, "id long, links long, root long"), "links")
+
+    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for rows in task_rows(batches):
+            task, second, leaf, ids, copies = (rows[c].to_numpy() for c in ("task", "second", "leaf", "id", "copies"))
+            x = np.concatenate([c.flatten().to_numpy() for c in rows["embedding"].chunks]).reshape(len(ids), -1)
+            order = np.lexsort((leaf, second))
+            one, other = divmod(int(task[0]), regions.count)
+            split = None if one == other else int((~second).sum())
+            links, ids = Links(copies[order]), ids[order]
+            for i, j in linked_rows(x[order], leaf[order], split, close, threshold):
+                links.add(i, j)
+            some = np.flatnonzero(links.count)
+            yield pa.RecordBatch.from_arrays([pa.array(v) for v in (ids[some], links.count[some], ids[links.root[some]])], ["id", "links", "root"])
+
+    # twice as many partitions as tasks, as hashing puts some tasks together
+    spread = spread.repartition(2 * len({t[2] for t in tasks}), "task").sortWithinPartitions("task")
+    return work.save(spread.mapInArrow(compare, "id long, links long, root long"), "links")
