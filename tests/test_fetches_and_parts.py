@@ -12,6 +12,7 @@ from tidemark.plans import jobs
 from tidemark.sources import parts
 from tidemark.sources.store import MailStore
 from tidemark.streaming import close_last_fetch, start_mail_ingest
+from tidemark.streaming.fetches import complete_fetches
 
 
 def trigger(spark, store, scratch, **options):
@@ -32,6 +33,18 @@ def test_fetch_split_over_two_triggers_is_one_fetch(spark, scratch):
     assert store.read_emails(spark).count() == 3
 
 
+def test_only_the_open_fetch_is_kept_and_a_retry_gets_the_same_rows(spark, scratch):
+    store = MailStore(f"{scratch}/store")
+    days = [spark.sql(f"SELECT timestamp'2025-03-0{d}' AS fetched_at, {d} AS n") for d in range(1, 5)]
+    for run, batch in (("a", days[0]), ("b", days[1].union(days[2])), ("c", days[3])):
+        want = {"a": [], "b": [1, 2], "c": [3]}[run]
+        for _ in range(2):
+            closed = complete_fetches(batch, batch, store, "mail", run)
+            assert sorted(r.n for r in closed.collect()) == want
+    assert parts.list_children(spark, store.root) == ["open_fetch"]
+    assert len(parts.list_children(spark, store.open_fetch("mail"))) == 3
+
+
 @pytest.mark.parametrize("seed", range(2))
 def test_any_split_of_files_gives_the_same_tables_and_feed(spark, scratch, seed):
     rng, results = random.Random(seed), []
