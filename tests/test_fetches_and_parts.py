@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from rows import ROOT, SUPPORT, directory_df, landing, responses_df, watched_df
 from test_jobs_and_streams import as_dict, expected, fail, fetches, seeded, write_fetch
 
+from tidemark.operators import totals
 from tidemark.operators.totals import MEASURES
 from tidemark.plans import jobs
 from tidemark.sources import parts
@@ -92,6 +93,23 @@ def test_totals_follow_refreshes_and_compaction(spark, scratch):
     check_totals(spark, store)
 
 
+def test_totals_join_only_the_days_of_changed_threads(spark, scratch, monkeypatch):
+    store = seeded(spark, f"{scratch}/store")
+    jobs.refresh_report_totals(spark, store)
+    changed = store.read_emails(spark).where("thread_id IS NOT NULL").first().thread_id
+    store.write_responses(spark.createDataFrame([(changed, "a@b.example", "Inbox", 5.0)], store.read_responses(spark).schema))
+    joined, with_times = set(), totals.with_times
+
+    def recorded(days, responses):
+        joined.update(r.thread_id for r in days.collect())
+        return with_times(days, responses)
+
+    monkeypatch.setattr(totals, "with_times", recorded)
+    jobs.refresh_report_totals(spark, store)
+    assert joined == {changed}
+    check_totals(spark, store)
+
+
 def test_rows_that_a_stream_changes_during_a_refresh_stay(spark, scratch, monkeypatch):
     store = seeded(spark, f"{scratch}/store")
     write = MailStore.write_responses
